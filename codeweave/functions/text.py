@@ -62,9 +62,13 @@ def strip_accents(col: Column) -> Column:
     return F.when(out.rlike(klass), expanded).otherwise(out)
 
 
+# Every character Python's str.isspace() accepts; Spark's plain trim drops only spaces.
+WHITESPACE = "".join(chr(c) for c in range(0x3001) if chr(c).isspace())
+
+
 def trim_ws(col: Column) -> Column:
-    """Remove leading and trailing Unicode white space (Spark's trim only drops spaces)."""
-    return F.regexp_replace(col, r"(?U)^\s+|\s+$", "")
+    """Remove leading and trailing white space of any kind (no regex)."""
+    return F.btrim(col, F.lit(WHITESPACE))
 
 
 def collapse_ws(col: Column) -> Column:
