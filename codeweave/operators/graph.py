@@ -327,30 +327,32 @@ def _best_neighbours(edges, membership, degree, m) -> DataFrame:
     return cut_lineage(best)
 
 
+def _pointers(best: DataFrame) -> DataFrame:
+    """``(c, b, bb)``: each community, its best neighbour and that neighbour's best."""
+    onward = best.select(F.col("c").alias("b"), F.col("best").alias("bb"))
+    return best.select("c", F.col("best").alias("b")).join(onward, "b", "left")
+
+
 def _merge_trees(membership: DataFrame, best: DataFrame) -> DataFrame:
     """Follow best-neighbour pointers to tree roots; a mutual pair's root is its smaller id."""
-    back = best.select(F.col("best").alias("c"), F.col("c").alias("back"))
-    ptr = (best.join(back, "c", "left")
-           .select("c", F.when((F.col("back") == F.col("best")) & (F.col("c") < F.col("best")), F.col("c"))
-                   .otherwise(F.col("best")).alias("p")))
-    ptr = cut_lineage(ptr)
+    ptr = cut_lineage(_pointers(best).select(
+        "c", F.when((F.col("bb") == F.col("c")) & (F.col("c") < F.col("b")), F.col("c"))
+        .otherwise(F.col("b")).alias("p")))
     while True:
         hop = (ptr.alias("x").join(ptr.alias("y"), F.col("x.p") == F.col("y.c"), "left")
                .select(F.col("x.c").alias("c"), F.coalesce(F.col("y.p"), F.col("x.p")).alias("p"),
                        (F.col("y.p").isNotNull() & (F.col("y.p") != F.col("x.p"))).alias("moved")))
         hop = cut_lineage(hop)
+        ptr = hop.select("c", "p")
         if hop.filter("moved").isEmpty():
-            ptr = hop.select("c", "p")
             break
-        ptr = hop.select("c", "p")
     return _relabel(membership, ptr)
 
 
 def _merge_mutual(membership: DataFrame, best: DataFrame) -> DataFrame:
     """Merge only the pairs that chose each other, into the smaller id."""
-    back = best.select(F.col("best").alias("c"), F.col("c").alias("back"))
-    pairs = (best.join(back, "c").filter(F.col("back") == F.col("best"))
-             .select("c", F.least("c", "best").alias("p")))
+    pairs = (_pointers(best).filter(F.col("bb") == F.col("c"))
+             .select("c", F.least("c", "b").alias("p")))
     return _relabel(membership, pairs)
 
 
