@@ -103,12 +103,21 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
                  files_per_trigger: int | None = None) -> DataFrame:
     """Read one raw table as a file stream with its declared schema.
 
-    New files dropped into the table folder arrive as new micro-batches.
+    A table folder streams every Parquet file that lands in it.  A table stored
+    as one file streams its folder filtered to that file name.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        raise MissingInputError(f"input table {name} not found under {data_dir}")
+    if fs.getFileStatus(hpath).isFile():
+        return reader.option("pathGlobFilter", hpath.getName()).parquet(hpath.getParent().toString())
+    return reader.parquet(path)
 
 
 def stop_words(spark: SparkSession, data_dir: str, lista: str) -> DataFrame:
