@@ -52,12 +52,18 @@ def accent_tables() -> tuple[str, str, str, tuple[tuple[str, str], ...]]:
 
 
 def strip_accents(col: Column) -> Column:
-    """NFKD decomposition with combining marks removed."""
+    """NFKD decomposition with combining marks removed.
+
+    One-to-one and deleted characters go through a single ``translate``.  The few
+    hundred characters that expand to several (ligatures, fractions, enclosed
+    numbers) are looked up, per character, in a constant map, and only on rows
+    that contain one of them.
+    """
     src, dst, dele, multi = accent_tables()
     out = F.translate(col, src + dele, dst)
-    expanded = out
-    for c, d in multi:
-        expanded = F.replace(expanded, F.lit(c), F.lit(d))
+    expansions = F.create_map(*[F.lit(x) for pair in multi for x in pair])
+    expanded = F.array_join(F.transform(F.split(out, ""),
+                                        lambda ch: F.coalesce(F.try_element_at(expansions, ch), ch)), "")
     klass = "[" + "".join(re.escape(c) for c, _ in multi) + "]"
     return F.when(out.rlike(klass), expanded).otherwise(out)
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..domain import CODE_PATTERN
+from ..session import cut_lineage
 from ..functions.text import (
     clean_code, is_valid_code, normalize_sentence, trim_ws, with_bigrams, word_pieces, word_terms,
 )
@@ -322,8 +323,9 @@ def tfidf_fit(docs: DataFrame, keys: list[str], text_col: str, stop: list[str] |
     """
     stop = stop or []
     mult = F.col(weight_col) if weight_col else F.lit(1)
-    base = docs.select(*keys, mult.cast("bigint").alias("_m"),
-                       term_counts(analyzer(F.col(text_col), stop, bigrams)).alias("tc"))
+    # Term counts feed N, the document frequencies and the weights: compute them once.
+    base = cut_lineage(docs.select(*keys, mult.cast("bigint").alias("_m"),
+                                   term_counts(analyzer(F.col(text_col), stop, bigrams)).alias("tc")))
     n_docs = base.select(F.sum("_m")).scalar()
     tf = base.select(*keys, "_m", F.explode("tc").alias("t")).select(*keys, "_m", "t.term", "t.tf")
     stats = tf.groupBy("term").agg(F.sum("_m").alias("df"), F.sum(F.col("tf") * F.col("_m")).alias("cnt"))
