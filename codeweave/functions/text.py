@@ -11,7 +11,6 @@ CJK and Arabic compatibility forms) are left as they are.
 
 from __future__ import annotations
 
-import re
 import unicodedata
 from functools import lru_cache
 
@@ -64,8 +63,9 @@ def strip_accents(col: Column) -> Column:
     expansions = F.create_map(*[F.lit(x) for pair in multi for x in pair])
     expanded = F.array_join(F.transform(F.split(out, ""),
                                         lambda ch: F.coalesce(F.try_element_at(expansions, ch), ch)), "")
-    klass = "[" + "".join(re.escape(c) for c, _ in multi) + "]"
-    return F.when(out.rlike(klass), expanded).otherwise(out)
+    # A row needs the lookup when deleting the expanding characters shortens it.
+    has_multi = F.length(F.translate(out, "".join(c for c, _ in multi), "")) < F.length(out)
+    return F.when(has_multi, expanded).otherwise(out)
 
 
 # Every character Python's str.isspace() accepts; Spark's plain trim drops only spaces.

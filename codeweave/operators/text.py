@@ -203,16 +203,10 @@ def phrase_provenance(mentions: DataFrame) -> DataFrame:
 
 
 def token_postings(catalog: DataFrame) -> DataFrame:
-    """``(token, phrase_hash, n)``: white-space tokens of each phrase and their counts.
-
-    Counting happens inside each phrase row; no shuffle is needed.
-    """
+    """``(token, phrase_hash, n)``: white-space tokens of each phrase and their counts."""
     toks = F.filter(F.split(F.col("sentence_norm"), r"\s+"), lambda t: t != "")
-    counted = F.transform(F.array_distinct(toks),
-                          lambda t: F.struct(t.alias("token"),
-                                             F.size(F.filter(toks, lambda x: x == t)).alias("n")))
-    return (catalog.select("phrase_hash", F.explode(counted).alias("t"))
-            .select("t.token", "phrase_hash", F.col("t.n").cast("bigint").alias("n")))
+    return (count_terms(catalog, ["phrase_hash"], toks)
+            .select(F.col("term").alias("token"), "phrase_hash", F.col("tf").cast("bigint").alias("n")))
 
 
 def text_by_code(catalog: DataFrame) -> DataFrame:
@@ -297,12 +291,26 @@ def approx_distinct_by_code(mentions: DataFrame, rsd: float = 0.01, exact_below:
 # ---------------------------------------------------------------- TF-IDF
 
 def term_counts(terms: Column) -> Column:
-    """``array<struct<term, tf>>`` of the distinct terms of an array, counted in the row."""
+    """``array<struct<term, tf>>`` of the distinct terms of a short array, counted in the row.
+
+    Meant for short texts such as questions; document collections use
+    :func:`count_terms`, which aggregates instead.
+    """
     return F.transform(F.array_distinct(terms),
                        lambda t: F.struct(t.alias("term"),
                                           F.size(F.filter(terms, lambda x: x == t)).alias("tf")))
 
 
+def count_terms(rows: DataFrame, keys: list[str], terms: Column) -> DataFrame:
+    """``(*keys, term, tf)``: occurrences of each term per document.
+
+    The terms of a document sit in one partition, so the partial aggregate before
+    the shuffle already reduces them to one row per (document, term).
+    """
+    return (rows.select(*keys, F.explode(terms).alias("term"))
+            .groupBy(*keys, "term").agg(F.count(F.lit(1)).alias("tf")))
+
+
 def analyzer(text: Column, stop: list[str], bigrams: bool = True) -> Column:
     """Terms of a text: lower-case runs of two or more word characters, minus stop
     words, then bigrams of the remaining neighbours."""
@@ -323,11 +331,10 @@ def tfidf_fit(docs: DataFrame, keys: list[str], text_col: str, stop: list[str] |
     """
     stop = stop or []
     mult = F.col(weight_col) if weight_col else F.lit(1)
-    # Term counts feed N, the document frequencies and the weights: compute them once.
-    base = cut_lineage(docs.select(*keys, mult.cast("bigint").alias("_m"),
-                                   term_counts(analyzer(F.col(text_col), stop, bigrams)).alias("tc")))
-    n_docs = base.select(F.sum("_m")).scalar()
-    tf = base.select(*keys, "_m", F.explode("tc").alias("t")).select(*keys, "_m", "t.term", "t.tf")
+    n_docs = docs.select(F.sum(mult)).scalar()
+    # Term counts feed the document frequencies and the weights: compute them once.
+    tf = cut_lineage(count_terms(docs.select(*keys, mult.cast("bigint").alias("_m"), F.col(text_col)),
+                                 keys + ["_m"], analyzer(F.col(text_col), stop, bigrams)))
     stats = tf.groupBy("term").agg(F.sum("_m").alias("df"), F.sum(F.col("tf") * F.col("_m")).alias("cnt"))
     kept = stats.filter((F.col("df") >= min_df) & (F.col("df") <= F.lit(max_df) * n_docs))
     if max_features:
@@ -377,9 +384,7 @@ def top_terms_by_code(phrases: DataFrame, max_features: int = 50) -> DataFrame:
     Each code is its own corpus (N = its phrases); unigrams of two or more word
     characters; the ``max_features`` terms with the largest total count are kept.
     """
-    base = phrases.select("cie10_code", "phrase_hash",
-                          F.explode(term_counts(word_terms(F.col("sentence_norm")))).alias("t"))
-    tf = base.select("cie10_code", "phrase_hash", "t.term", "t.tf")
+    tf = count_terms(phrases, ["cie10_code", "phrase_hash"], word_terms(F.col("sentence_norm")))
     n_per_code = phrases.groupBy("cie10_code").agg(F.count(F.lit(1)).alias("N"))
     stats = tf.groupBy("cie10_code", "term").agg(F.count(F.lit(1)).alias("df"), F.sum("tf").alias("cnt"))
     by_count = Window.partitionBy("cie10_code").orderBy(F.col("cnt").desc(), "term")
