@@ -117,7 +117,7 @@ def read_corpus(spark: SparkSession, path: str) -> DataFrame:
     the file path, stable across runs.  Each file is one task's work, so very large
     corpora should be stored as many files.
     """
-    raw = spark.read.option("wholetext", True).text(path).select(
+    raw = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("archivo"), F.col("value"))
     return raw.select(
         F.xxhash64("archivo").bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)).alias("doc_id"), "archivo",
