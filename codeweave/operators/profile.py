@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..domain import CODE_PATTERN, DEATHS, VISITS
-from ..functions.text import clean_code, is_valid_code, trim_ws
+from ..functions.text import clean_code, is_valid_code, normalize_label, trim_ws
 from .common import side_by_side
 
 
@@ -158,3 +158,26 @@ def profile_mentions(mentions: DataFrame, pattern: str = CODE_PATTERN) -> DataFr
                       F.coalesce(F.sum("blank"), F.lit(0)).cast("bigint").alias("blank_sentences"),
                       F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).cast("bigint").alias("dup_rows"),
                       F.coalesce(F.sum("invalid"), F.lit(0)).cast("bigint").alias("invalid_codes"))
+
+
+def spelling_variants(values: DataFrame, col: str) -> DataFrame:
+    """Raw spellings that share one normalized key (accents stripped, lower case,
+    white space collapsed), with rows per spelling; only keys with two or more spellings."""
+    key = normalize_label(F.lower(F.col(col)))
+    per = (values.filter(F.col(col).isNotNull()).groupBy(key.alias("clave"), F.col(col).alias("variante"))
+           .agg(F.count(F.lit(1)).alias("n_rows")))
+    n_var = F.count(F.lit(1)).over(Window.partitionBy("clave"))
+    return per.withColumn("n_variantes", n_var).filter(F.col("n_variantes") > 1)
+
+
+def late_arrivals(visits: DataFrame, days: int = 365) -> DataFrame:
+    """Per visit year: distinct records, those loaded more than ``days`` after the
+    visit, and their share; records without a visit date are counted apart."""
+    rec = visits.dropDuplicates(["registro_id"]).select(
+        F.coalesce(F.col("anio"), F.year("fecha_atencion")).alias("anio"),
+        F.datediff(F.to_date("cargado_en"), F.col("fecha_atencion")).alias("retraso"))
+    return (rec.groupBy("anio").agg(
+        F.count(F.lit(1)).alias("registros"),
+        F.count_if(F.col("retraso") > days).alias("tardios"),
+        F.count_if(F.col("retraso").isNull()).alias("sin_fecha"))
+        .withColumn("pct_tardios", F.round(F.try_divide(F.col("tardios") * F.lit(100.0), F.col("registros")), 2)))

@@ -164,3 +164,15 @@ def duplicate_key_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def sex_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return pf.value_distribution({DEATHS: raw(spark, data_dir, "defunciones_raw"),
                                   VISITS: raw(spark, data_dir, "urgencias_raw")}, "sexo")
+
+
+def state_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State spellings that differ only in case, accents or spacing, across both raw sources."""
+    names = (raw(spark, data_dir, "urgencias_raw").select(F.col("entidad").alias("entidad"))
+             .unionByName(raw(spark, data_dir, "defunciones_raw").select(F.col("entidad_defuncion").alias("entidad"))))
+    return pf.spelling_variants(names, "entidad")
+
+
+def late_arrivals_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visit records per year loaded more than a year after the visit."""
+    return pf.late_arrivals(raw(spark, data_dir, "urgencias_raw"))
