@@ -121,14 +121,24 @@ def visit_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def distinct_records(visits: DataFrame) -> DataFrame:
-    """One row per ``registro_id``; re-sent copies are identical, so any copy will do."""
-    return visits.dropDuplicates(["registro_id"])
+RECORD_COLUMNS = ["registro_id", "anio", "entidad", "edad_quinquenal", "sexo", "cie10", "valor",
+                  "fecha_atencion", "cargado_en"]
+
+
+def distinct_records(raw: DataFrame) -> DataFrame:
+    """One raw row per ``registro_id``.
+
+    Re-sent copies are identical, so a hash ``distinct`` over the record's columns
+    keeps one per id: copies meet in one partition (the row hash includes the id,
+    so no value of another column can make a partition hot) and are already
+    combined map-side.  Free-text notes are not carried.
+    """
+    return raw.select(*RECORD_COLUMNS).distinct()
 
 
 def standardize_visit_rows(raw: DataFrame, pattern: str = CODE_PATTERN) -> DataFrame:
     """One conformed row per distinct record with a valid code; null years are kept."""
-    rows = distinct_records(visit_rows(raw))
+    rows = visit_rows(distinct_records(raw))
     return (rows.filter(is_valid_code(F.col("cie10_code"), pattern))
             .select("registro_id", "anio", "entidad_norm", "edad_quinquenal", "sexo",
                     "cie10_code", "valor", "fuente"))
@@ -147,7 +157,7 @@ def fact_deaths(deaths_raw: DataFrame) -> DataFrame:
 
 def fact_visits(visits_raw: DataFrame, pattern: str = CODE_PATTERN) -> DataFrame:
     """Long visit facts, one row per key, each record counted once."""
-    rows = distinct_records(visit_rows(visits_raw))
+    rows = visit_rows(distinct_records(visits_raw))
     return aggregate_facts(rows.filter(is_valid_code(F.col("cie10_code"), pattern)).select(*FACT_COLUMNS))
 
 
@@ -163,7 +173,7 @@ def quarantine_visits(visits_raw: DataFrame, pattern: str = CODE_PATTERN) -> Dat
     ``null_year`` wins over ``bad_code`` when a record fails both.  Null counts are
     not a reason: they become 0.
     """
-    rows = distinct_records(visit_rows(visits_raw))
+    rows = visit_rows(distinct_records(visits_raw))
     reason = (F.when(F.col("anio").isNull(), F.lit("null_year"))
               .when(~is_valid_code(F.col("cie10_code"), pattern), F.lit("bad_code")))
     return (rows.select("registro_id", reason.alias("reason"), F.col("cie10_code").alias("cie10"),
@@ -194,7 +204,7 @@ def cleaning_audit(deaths_raw: DataFrame, visits_raw: DataFrame,
              F.lit(0).cast("bigint").alias("dropped_bad_code"), "rows_after")
 
     visits_long = visit_rows(visits_raw)
-    records = distinct_records(visits_long)
+    records = visit_rows(distinct_records(visits_raw))
     visits = side_by_side(
         visits_long.agg(F.count(F.lit(1)).alias("rows_before")),
         _dup_rows(visits_long, DIMENSIONS).withColumnRenamed("dup", "dup_rows_before"),
