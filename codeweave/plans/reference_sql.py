@@ -12,6 +12,7 @@ from pathlib import Path
 
 HERE = Path(__file__).parent / "sql"
 USES = {
+    "_text_mentions.sql": ("sentences", "raw_tags", "clean_mentions", "phrases"),
     "_fact_rows.sql": ("fact_rows", "visit_records", "death_rows", "death_values", "clean_deaths"),
     "_code_graph.sql": ("nodes_clean", "edges_clean", "kept_edges", "undirected", "root_codes",
                         "subtype_pairs", "related_pairs"),

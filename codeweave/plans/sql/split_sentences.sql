@@ -1,7 +1 @@
-SELECT doc_id, CAST(generate_subscripts(parts, 1) - 1 AS BIGINT) AS sent_id, trim(unnest(parts)) AS sentence
-FROM (SELECT doc_id,
-             string_split(regexp_replace(
-               replace(regexp_replace(regexp_replace(texto, '^\s+|\s+$', '', 'g'), '\s*\n\s*', ' ', 'g'),
-                       chr(65533), ''),
-               '([.!?;:])\s+([A-ZÁÉÍÓÚÑ])', '\1' || chr(31) || '\2', 'g'), chr(31)) AS parts
-      FROM corpus_docs WHERE regexp_matches(replace(texto, chr(65533), ''), '\S'))
+SELECT doc_id, sent_id, sentence FROM sentences
