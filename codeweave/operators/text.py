@@ -367,6 +367,12 @@ def cosine_scores(qvec: DataFrame, key: str, postings: DataFrame, doc_keys: list
             .groupBy(key, *doc_keys).agg(F.sum(F.col("wq") * F.col("weight")).alias("score")))
 
 
+def ranked_score(digits: int = 9) -> Column:
+    """The score for ranking: rounded, so that sums taken in a different order
+    still tie and the stated tie-breaker decides."""
+    return F.round(F.col("score"), digits)
+
+
 def top_k(scores: DataFrame, key: str, order: list[Column], k: int) -> DataFrame:
     """Best ``k`` rows per ``key`` with a positive score, ranked from 1.
 
@@ -395,5 +401,5 @@ def top_terms_by_code(phrases: DataFrame, max_features: int = 50) -> DataFrame:
                                                       (F.col("tf") * F.col("idf")).alias("w"))
     normed = l2_normalize(w, ["cie10_code", "phrase_hash"])
     scores = normed.groupBy("cie10_code", "term").agg(F.sum("weight").alias("score"))
-    rank = Window.partitionBy("cie10_code").orderBy(F.col("score").desc(), "term")
+    rank = Window.partitionBy("cie10_code").orderBy(ranked_score().desc(), "term")
     return scores.select("cie10_code", "term", "score", F.row_number().over(rank).alias("rank"))

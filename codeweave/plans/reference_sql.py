@@ -16,8 +16,12 @@ USES = {
     "_fact_rows.sql": ("fact_rows", "visit_records", "death_rows", "death_values", "clean_deaths"),
     "_code_graph.sql": ("nodes_clean", "edges_clean", "kept_edges", "undirected", "root_codes",
                         "subtype_pairs", "related_pairs"),
+    "_tfidf.sql": ("index_stop", "sentence_terms", "sentence_tf", "sentence_vocab", "sentence_postings"),
 }
 
+# Shared steps that build on other shared steps.
+DEPENDS = {"_tfidf.sql": ("_text_mentions.sql",)}
+
 
 def _needs(body: str, names: tuple[str, ...]) -> bool:
     return any(n in body for n in names)
@@ -31,7 +35,9 @@ def reference_queries() -> dict[str, str]:
         if path.name.startswith("_"):
             continue
         body = path.read_text().strip()
-        ctes = [shared[f] for f, names in USES.items() if _needs(body, names)]
+        wanted = {f for f, names in USES.items() if _needs(body, names)}
+        wanted |= {d for f in wanted for d in DEPENDS.get(f, ())}
+        ctes = [shared[f] for f in USES if f in wanted]
         if ctes:
             if body.upper().startswith("WITH "):
                 body = "WITH " + ",\n".join(ctes) + ",\n" + body[5:]

@@ -110,7 +110,7 @@ def search_sentences(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
     questions = raw(spark, data_dir, "preguntas")
     qv = tx.query_vectors(questions, "question_id", "pregunta", vocab, stop)
     scores = tx.cosine_scores(qv, "question_id", postings, ["doc_id", "sent_id"])
-    top = tx.top_k(scores, "question_id", [F.col("score").desc(), "doc_id", "sent_id"], k)
+    top = tx.top_k(scores, "question_id", [tx.ranked_score().desc(), "doc_id", "sent_id"], k)
     sent = sentences(spark, data_dir)
     return (top.join(sent, ["doc_id", "sent_id"])
             .select("question_id", F.col("rank").cast("int"), "doc_id", "sent_id", "sentence", "score"))
