@@ -29,6 +29,7 @@ REPLACEMENT_CHAR = "�"
 
 # Small lookup tables (lexicon, stop words) are turned into expressions only up to this size.
 MAX_INLINE_LEXICON = 5000
+MAX_BROADCAST_LEXICON = 1_000_000
 MAX_INLINE_WORDS = 100_000
 
 
@@ -53,8 +54,14 @@ def split_sentences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 # ---------------------------------------------------------------- tagging
 
 def _lexicon_rows(lexicon: DataFrame, clean: bool) -> list[tuple[int, str, str]]:
-    """Lexicon as ``(priority, keyword, code)`` in priority order, size-checked."""
+    """Lexicon as ``(priority, keyword, code)`` in priority order, size-checked.
+
+    An empty list means the lexicon is too large to inline and is joined instead;
+    beyond ``MAX_BROADCAST_LEXICON`` entries it is refused.
+    """
     n = lexicon.count()
+    if n > MAX_BROADCAST_LEXICON:
+        raise ValueError(f"lexicon has {n} keywords; at most {MAX_BROADCAST_LEXICON} are supported")
     if n > MAX_INLINE_LEXICON:
         return []
     code = clean_code(F.col("code")) if clean else F.col("code")
@@ -89,8 +96,9 @@ def _mention_array(sentence: Column, entries: list[tuple[int, str, str]]) -> Col
 def _tag_by_join(sentences: DataFrame, lexicon: DataFrame, clean: bool) -> DataFrame:
     """Tagging for a lexicon too large to inline: a broadcast substring join.
 
-    Each sentence meets each keyword once; the best keyword per code then comes
-    from a map-side partial ``min_by``.
+    The lexicon has at most ``MAX_BROADCAST_LEXICON`` entries (checked by the
+    caller), so broadcasting it is bounded.  Each sentence meets each keyword once;
+    the best keyword per code then comes from a map-side partial ``min_by``.
     """
     code = clean_code(F.col("code")) if clean else F.col("code")
     lex = F.broadcast(lexicon.select("priority", "keyword", code.alias("cie10")))

@@ -263,3 +263,15 @@ def test_approx_distinct_is_exact_for_small_codes(spark):
     m = spark.createDataFrame(rows, "doc_id long, sent_id long, sentence_norm string, cie10_code string")
     got = {r["cie10_code"]: r["n_distinct"] for r in tx.approx_distinct_by_code(m).collect()}
     assert got == {"F10": 37.0, "F11": 80.0}
+
+
+def test_large_lexicon_takes_the_join_path(spark, monkeypatch):
+    sents = spark.createDataFrame([(1, 0, "Usa METANFETAMINA con cerveza y alcohol"), (1, 1, "Alcohol y tabaco.")],
+                                  "doc_id long, sent_id long, sentence string")
+    inline = {tuple(r) for r in tx.tag_mentions(sents, lexicon(spark)).collect()}
+    monkeypatch.setattr(tx, "MAX_INLINE_LEXICON", 1)
+    joined = {tuple(r) for r in tx.tag_mentions(sents, lexicon(spark)).collect()}
+    assert inline == joined
+    monkeypatch.setattr(tx, "MAX_BROADCAST_LEXICON", 2)
+    with pytest.raises(ValueError):
+        tx.tag_mentions(sents, lexicon(spark))
