@@ -10,27 +10,27 @@ from ..operators import analytics as an
 from ..operators import facts as fx
 from ..operators import profile as pf
 from ..operators import views as vw
-from ..sources.sinks import output_root, write_table
+from ..sources import warehouse as wh
+from ..sources.sinks import output_root
 from .inputs import facts, raw
 
 
 # ---------------------------------------------------------------- cleaning
 
-def clean_wide_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed wide death rows with integer counts per root code and parsed dates."""
-    return fx.clean_wide_deaths(raw(spark, data_dir, "defunciones_raw"))
+def clean_wide_deaths(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write typed wide death rows (integer counts per root code, parsed dates); return them.
 
-
-def write_clean_wide_deaths(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the cleaned wide table; return the per-code totals read from it."""
+    Each run publishes a new version of the table under the output folder; the
+    per-code totals are :func:`wide_code_totals`.
+    """
     root = output_root(spark, out_dir, "defunciones_clean")
-    written = write_table(clean_wide_deaths(spark, data_dir), f"{root}/defunciones_clean")
-    return fx.wide_code_totals(written)
+    version = wh.publish(spark, root, {"defunciones_clean": fx.clean_wide_deaths(raw(spark, data_dir, "defunciones_raw"))})
+    return wh.read(spark, version, "defunciones_clean")
 
 
 def wide_code_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total deaths per root code column, largest first."""
-    return fx.wide_code_totals(clean_wide_deaths(spark, data_dir))
+    return fx.wide_code_totals(fx.clean_wide_deaths(raw(spark, data_dir, "defunciones_raw")))
 
 
 def unpivot_wide_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,18 +43,21 @@ def standardize_visit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return fx.standardize_visit_rows(raw(spark, data_dir, "urgencias_raw"))
 
 
-def build_fact_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Long fact rows of both sources, one per source and five-part key."""
-    return facts(spark, data_dir)
-
+def build_fact_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write ``fact_defunciones`` and ``fact_urgencias``; return both, told apart by ``fuente``.
 
-def write_fact_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write ``fact_defunciones`` and ``fact_urgencias``; return the cleaning audit."""
+    Each run publishes a new complete version under the output folder, so a rerun
+    replaces the tables for readers without touching earlier files.  Rows dropped
+    for a null year or an invalid code are counted by :func:`cleaning_audit`.
+    """
     root = output_root(spark, out_dir, "facts")
     f = facts(spark, data_dir)
-    for fuente in (DEATHS, VISITS):
-        write_table(f.filter(F.col("fuente") == fuente), f"{root}/fact_{fuente}")
-    return cleaning_audit(spark, data_dir)
+    names = {fuente: f"fact_{fuente}" for fuente in (DEATHS, VISITS)}
+    version = wh.publish(spark, root, {n: f.filter(F.col("fuente") == fu) for fu, n in names.items()},
+                         partition_by={n: ["anio"] for n in names.values()},
+                         sort_by={n: ["cie10_code"] for n in names.values()})
+    tables = [wh.read(spark, version, n).select(*fx.FACT_COLUMNS) for n in names.values()]
+    return tables[0].unionByName(tables[1])
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,15 +65,12 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return fx.cleaning_audit(raw(spark, data_dir, "defunciones_raw"), raw(spark, data_dir, "urgencias_raw"))
 
 
-def quarantine_bad_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Visit records the fact build drops, one per record id, with the reason."""
-    return fx.quarantine_visits(raw(spark, data_dir, "urgencias_raw"))
-
-
-def write_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write rejected visit records to a quarantine table and return it."""
+def quarantine_bad_visits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the visit records the fact build drops (one per record id, with the reason)
+    to a quarantine table and return it.  A missing declared input column fails the run."""
     root = output_root(spark, out_dir, "quarantine")
-    return write_table(quarantine_bad_visits(spark, data_dir), f"{root}/urgencias_rechazadas")
+    version = wh.publish(spark, root, {"urgencias_rechazadas": fx.quarantine_visits(raw(spark, data_dir, "urgencias_raw"))})
+    return wh.read(spark, version, "urgencias_rechazadas")
 
 
 # ---------------------------------------------------------------- views

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from ..operators import graph as gr
 from ..operators import profile as pf
 from ..operators import views as vw
-from ..sources.sinks import output_root, write_table
+from ..sources import warehouse as wh
+from ..sources.sinks import output_root
 from .inputs import edges, facts, kept, raw, vertices
 
 
@@ -17,23 +18,18 @@ def clean_code_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return vertices(spark, data_dir)
 
 
-def clean_code_graph(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct directed edges, each marked kept or rejected."""
-    return edges(spark, data_dir)
-
-
-def write_code_graph(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the cleaned vertices, the kept edges and the rejected edges as three tables.
-
-    Returns the written edges with their status.
-    """
+def clean_code_graph(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the cleaned vertices, the kept edges and the rejected edges as three tables;
+    return the distinct directed edges, each marked kept or rejected."""
     root = output_root(spark, out_dir, "code_graph")
-    write_table(vertices(spark, data_dir), f"{root}/cie10_nodes")
     e = edges(spark, data_dir)
-    k = write_table(gr.kept_edges(e), f"{root}/cie10_edges")
-    r = write_table(e.filter(F.col("status") == "rejected").drop("status"), f"{root}/cie10_edges_rechazadas")
-    return (k.withColumn("status", F.lit("kept"))
-            .unionByName(r.withColumn("status", F.lit("rejected"))))
+    version = wh.publish(spark, root, {
+        "cie10_nodes": vertices(spark, data_dir),
+        "cie10_edges": gr.kept_edges(e),
+        "cie10_edges_rechazadas": e.filter(F.col("status") == "rejected").drop("status"),
+    })
+    return (wh.read(spark, version, "cie10_edges").withColumn("status", F.lit("kept"))
+            .unionByName(wh.read(spark, version, "cie10_edges_rechazadas").withColumn("status", F.lit("rejected"))))
 
 
 def relations_view(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ from ..operators import graph as gr
 from ..operators import retrieval as rt
 from ..operators import views as vw
 from ..domain import DEATHS, VISITS
-from ..sources.sinks import output_root, write_table
+from ..sources import warehouse as wh
+from ..sources.sinks import output_root
 from .inputs import facts, kept, raw
 from .unified import unified
 
@@ -77,7 +78,8 @@ def answer_hybrid_questions(spark: SparkSession, data_dir: str, out_dir: str | N
     """Retrieve evidence and fact rows, prompt the model and store each answer once."""
     root = output_root(spark, out_dir, "respuestas_hibridas")
     answers = rt.generate_answers(_hybrid_prompts(spark, data_dir), model_fn)
-    return write_table(answers.withColumnRenamed("contexto", "contexto_sql"), f"{root}/respuestas")
+    version = wh.publish(spark, root, {"respuestas": answers.withColumnRenamed("contexto", "contexto_sql")})
+    return wh.read(spark, version, "respuestas")
 
 
 def answer_predictive_questions(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -89,7 +91,8 @@ def answer_predictive_questions(spark: SparkSession, data_dir: str, out_dir: str
     evidence = rt.retrieve_evidence(questions, retrieval_corpus(spark, data_dir), 6)
     prompts = rt.assemble_prompts(questions, evidence, ctx)
     answers = rt.generate_answers(prompts, model_fn)
-    return write_table(answers.withColumnRenamed("contexto", "contexto_sql"), f"{root}/respuestas")
+    version = wh.publish(spark, root, {"respuestas": answers.withColumnRenamed("contexto", "contexto_sql")})
+    return wh.read(spark, version, "respuestas")
 
 
 def parse_model_replies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,8 +107,9 @@ def consolidate_answers(spark: SparkSession, data_dir: str, out_dir: str | None
     """Write the master answer table and the list of accepted files; return the master table."""
     root = output_root(spark, out_dir, "respuestas_consolidadas")
     answers = raw(spark, data_dir, "respuestas")
-    write_table(rt.accepted_files(answers), f"{root}/archivos_aceptados")
-    return write_table(rt.consolidate_answers(answers), f"{root}/respuestas_maestras")
+    version = wh.publish(spark, root, {"archivos_aceptados": rt.accepted_files(answers),
+                                       "respuestas_maestras": rt.consolidate_answers(answers)})
+    return wh.read(spark, version, "respuestas_maestras")
 
 
 def route_model_plans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ..operators import profile as pf
 from ..operators import text as tx
-from ..sources.sinks import output_root, write_table
+from ..sources import warehouse as wh
+from ..sources.sinks import output_root
 from .inputs import catalog, mentions, raw, sentences, stop_list
 
 ALARM_STEMS = ("alarma", "sobredosis", "convuls", "intoxic", "abstinen")
@@ -24,8 +25,10 @@ def tag_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split the corpus, tag it, write the sentence and mention tables; return the mentions."""
     root = output_root(spark, out_dir, "corpus_tags")
-    sent = write_table(sentences(spark, data_dir), f"{root}/sentences")
-    return write_table(tx.tag_mentions(sent, raw(spark, data_dir, "lexico")), f"{root}/texto_matches")
+    sent = sentences(spark, data_dir)
+    version = wh.publish(spark, root, {"sentences": sent,
+                                       "texto_matches": tx.tag_mentions(sent, raw(spark, data_dir, "lexico"))})
+    return wh.read(spark, version, "texto_matches")
 
 
 def dedup_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,9 +39,9 @@ def build_phrase_catalog(spark: SparkSession, data_dir: str, out_dir: str | None
     """Write ``texto_frases`` and ``texto_frases_x_docs``; return the catalog."""
     root = output_root(spark, out_dir, "phrase_catalog")
     m = mentions(spark, data_dir)
-    cat = write_table(tx.phrase_catalog(m), f"{root}/texto_frases")
-    write_table(tx.phrase_provenance(m), f"{root}/texto_frases_x_docs")
-    return cat
+    version = wh.publish(spark, root, {"texto_frases": tx.phrase_catalog(m),
+                                       "texto_frases_x_docs": tx.phrase_provenance(m)})
+    return wh.read(spark, version, "texto_frases")
 
 
 def phrase_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,9 +102,8 @@ def build_sentence_index(spark: SparkSession, data_dir: str, out_dir: str | None
     """Fit the sentence TF-IDF index; write vocabulary and postings; return the vocabulary."""
     root = output_root(spark, out_dir, "sentence_index")
     vocab, postings, _ = _sentence_index(spark, data_dir)
-    v = write_table(vocab, f"{root}/vocab")
-    write_table(postings, f"{root}/postings")
-    return v
+    version = wh.publish(spark, root, {"vocab": vocab, "postings": postings})
+    return wh.read(spark, version, "vocab")
 
 
 def search_sentences(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
