@@ -157,8 +157,12 @@ def degree_centrality(undirected: DataFrame, vertices: DataFrame | None = None)
                       .alias("degree_centrality"))
 
 
+# Upper bound on (source, vertex) state rows per batch of BFS sources.
+MAX_PAIRS_PER_BATCH = 50_000_000
+
+
 def betweenness(undirected: DataFrame, vertices: DataFrame | None = None,
-                source_batches: int = 1) -> DataFrame:
+                source_batches: int | None = None) -> DataFrame:
     """Exact unweighted betweenness (Brandes), normalized over unordered pairs.
 
     All sources expand together, one BFS level per step: ``(s, v, sigma)`` rows of
@@ -166,7 +170,8 @@ def betweenness(undirected: DataFrame, vertices: DataFrame | None = None,
     reached pairs are removed by an anti join.  The backward pass accumulates
     ``delta(s, v) = sum sigma(s, v) / sigma(s, w) * (1 + delta(s, w))`` level by level.
     State grows with sources times vertices, so ``source_batches`` splits the sources
-    into hash batches that run one after another and add up.
+    into hash batches that run one after another and add up; by default enough
+    batches to keep each under ``MAX_PAIRS_PER_BATCH`` pairs.
     """
     adj = cut_lineage(adjacency(undirected))
     reached = adj.select(F.col("u").alias("code"))
@@ -176,6 +181,8 @@ def betweenness(undirected: DataFrame, vertices: DataFrame | None = None,
     n = vertices.count()
     if n <= 2:
         return vertices.select("code", F.lit(0.0).alias("betweenness"))
+    if source_batches is None:
+        source_batches = max(1, -(-n * n // MAX_PAIRS_PER_BATCH))
     partials = []
     for batch in range(source_batches):
         sources = vertices if source_batches == 1 else vertices.filter(
