@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from ..operators import graph as gr
 from ..operators import profile as pf
+from ..operators import text as tx
 from ..operators import views as vw
 from ..sources import warehouse as wh
 from ..sources.sinks import output_root
-from .inputs import edges, facts, kept, raw, vertices
+from .inputs import edges, facts, kept, mentions, raw, vertices
 
 
 def clean_code_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,3 +108,26 @@ def code_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_code_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return pf.profile_graph(raw(spark, data_dir, "nodos_cie10"), raw(spark, data_dir, "aristas_cie10"))
+
+
+def graph_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows before and after cleaning the graph and the text: vertices, edges, phrases.
+
+    One row per table with ``rows_before``, ``rows_after`` and ``rejected`` (edges
+    with an unknown end; 0 elsewhere).
+    """
+    nodes_raw, edges_raw = raw(spark, data_dir, "nodos_cie10"), raw(spark, data_dir, "aristas_cie10")
+    e = edges(spark, data_dir)
+    m = mentions(spark, data_dir)
+    parts = [
+        nodes_raw.agg(F.lit("cie10_nodes").alias("tabla"), F.count(F.lit(1)).alias("rows_before"))
+        .withColumn("rows_after", vertices(spark, data_dir).select(F.count(F.lit(1))).scalar())
+        .withColumn("rejected", F.lit(0).cast("bigint")),
+        edges_raw.agg(F.lit("cie10_edges").alias("tabla"), F.count(F.lit(1)).alias("rows_before"))
+        .withColumn("rows_after", e.select(F.count_if(F.col("status") == "kept")).scalar())
+        .withColumn("rejected", e.select(F.count_if(F.col("status") == "rejected")).scalar()),
+        m.agg(F.lit("texto_frases").alias("tabla"), F.count(F.lit(1)).alias("rows_before"))
+        .withColumn("rows_after", tx.phrase_catalog(m).select(F.count(F.lit(1))).scalar())
+        .withColumn("rejected", F.lit(0).cast("bigint")),
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])

@@ -116,3 +116,10 @@ def search_sentences(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
     sent = sentences(spark, data_dir)
     return (top.join(sent, ["doc_id", "sent_id"])
             .select("question_id", F.col("rank").cast("int"), "doc_id", "sent_id", "sentence", "score"))
+
+
+def most_repeated_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 200 most repeated (code, sentence) pairs among tagged rows, for spotting boilerplate."""
+    tags = tx.tag_mentions(sentences(spark, data_dir), raw(spark, data_dir, "lexico"))
+    g = tags.groupBy("cie10", "sentence").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
+    return g.orderBy(F.col("n").desc(), "cie10", "sentence").limit(200)
