@@ -156,21 +156,22 @@ def dedup_mentions(mentions: DataFrame, one_code_per_sentence: bool = False,
                    pattern: str = CODE_PATTERN) -> DataFrame:
     """Clean any mention table (``doc_id, sent_id, sentence, priority, cie10``).
 
-    Missing document ids become 0 and missing sentence ids the position in the
-    document; sentences are normalized; empty sentences and invalid codes are
-    dropped; one row per (doc, sentence, code) by lowest priority.
+    Missing document ids become 0 and a missing sentence id becomes the row's
+    position among its document's rows in input order; sentences are normalized;
+    empty sentences and invalid codes are dropped; one row per (doc, sentence,
+    code) by lowest priority.
     """
-    pos = Window.partitionBy(F.coalesce("doc_id", F.lit(0))).orderBy(F.col("sent_id").asc_nulls_last())
-    rows = mentions.select(
+    pos = Window.partitionBy(F.coalesce("doc_id", F.lit(0))).orderBy("_in")
+    rows = mentions.withColumn("_in", F.monotonically_increasing_id()).select(
         F.coalesce(F.col("doc_id"), F.lit(0)).cast("bigint").alias("doc_id"),
         F.col("sent_id"), F.col("sentence").alias("sentence_raw"),
         normalize_sentence(F.col("sentence")).alias("sentence_norm"),
-        clean_code(F.col("cie10")).alias("cie10_code"), F.col("priority"),
+        clean_code(F.col("cie10")).alias("cie10_code"), F.col("priority"), "_in",
     )
     if rows.filter(F.col("sent_id").isNull()).limit(1).count():
         rows = rows.withColumn("sent_id", F.coalesce(F.col("sent_id"),
                                                      (F.row_number().over(pos) - 1).cast("bigint")))
-    rows = rows.filter((F.col("sentence_norm") != "") & is_valid_code(F.col("cie10_code"), pattern))
+    rows = rows.drop("_in").filter((F.col("sentence_norm") != "") & is_valid_code(F.col("cie10_code"), pattern))
     key = ["doc_id", "sent_id"] if one_code_per_sentence else ["doc_id", "sent_id", "cie10_code"]
     best = (rows.groupBy(*key)
             .agg(F.min_by(F.struct("sentence_raw", "sentence_norm", "cie10_code", "priority"),

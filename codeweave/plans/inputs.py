@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import facts as fx
 from ..operators import graph as gr
@@ -47,5 +48,5 @@ def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stop_list(spark: SparkSession, data_dir: str, lista: str) -> DataFrame:
-    from pyspark.sql import functions as F
+    """Stop words of one list (``indice`` or ``frecuencias``)."""
     return raw(spark, data_dir, "palabras_vacias").filter(F.col("lista") == lista).select("palabra")

@@ -275,3 +275,23 @@ def test_large_lexicon_takes_the_join_path(spark, monkeypatch):
     monkeypatch.setattr(tx, "MAX_BROADCAST_LEXICON", 2)
     with pytest.raises(ValueError):
         tx.tag_mentions(sents, lexicon(spark))
+
+
+@pytest.mark.parametrize("one_code", [False, True])
+def test_general_dedup_equals_tagging_with_clean_lexicon(spark, sf001, one_code):
+    from codeweave.sources.tables import read_table
+    sents = tx.split_sentences(read_table(spark, sf001, "corpus_docs"))
+    lex = read_table(spark, sf001, "lexico")
+    general = tx.dedup_mentions(tx.tag_mentions(sents, lex), one_code_per_sentence=one_code)
+    fused = tx.clean_mentions(sents, lex, one_code_per_sentence=one_code)
+    cols = ["doc_id", "sent_id", "sentence_raw", "sentence_norm", "cie10_code", "priority"]
+    assert general.select(*cols).exceptAll(fused.select(*cols)).count() == 0
+    assert fused.select(*cols).exceptAll(general.select(*cols)).count() == 0
+
+
+def test_dedup_fills_missing_ids(spark):
+    rows = [(None, None, "Alcohol aquí.", 0, " f10 "), (None, None, "Más tabaco.", 1, "F17"),
+            (5, 0, "", 0, "F10"), (5, 1, "Otra cosa", 0, "F99")]
+    m = spark.createDataFrame(rows, "doc_id long, sent_id long, sentence string, priority int, cie10 string")
+    got = sorted((r["doc_id"], r["sent_id"], r["cie10_code"]) for r in tx.dedup_mentions(m).collect())
+    assert got == [(0, 0, "F10"), (0, 1, "F17")]
