@@ -68,9 +68,16 @@ def assemble_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _hybrid_prompts(spark, data_dir)
 
 
-def generate_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One answer per assembled prompt with the built-in extractive responder."""
-    return rt.generate_answers(_hybrid_prompts(spark, data_dir))
+def generate_answers(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                     model_fn=rt.extractive_model) -> DataFrame:
+    """One completion per assembled prompt, stored once with its question, evidence and context.
+
+    Reading the stored table afterwards means a retried or recomputed task never
+    asks the model twice for a result someone already used.
+    """
+    root = output_root(spark, out_dir, "respuestas_generadas")
+    version = wh.publish(spark, root, {"respuestas": rt.generate_answers(_hybrid_prompts(spark, data_dir), model_fn)})
+    return wh.read(spark, version, "respuestas")
 
 
 def answer_hybrid_questions(spark: SparkSession, data_dir: str, out_dir: str | None = None,
