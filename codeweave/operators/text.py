@@ -412,3 +412,79 @@ def top_terms_by_code(phrases: DataFrame, max_features: int = 50) -> DataFrame:
     scores = normed.groupBy("cie10_code", "term").agg(F.sum("weight").alias("score"))
     rank = Window.partitionBy("cie10_code").orderBy(ranked_score().desc(), "term")
     return scores.select("cie10_code", "term", "score", F.row_number().over(rank).alias("rank"))
+
+
+# ---------------------------------------------------------------- sentences from line corpora
+
+SENTENCE_END = ".!?;:"
+# Lines are handled in buckets of consecutive positions (2**20 of them at most).
+LINE_BUCKET_BITS = 20
+SENTENCE_START = "ABCDEFGHIJKLMNOPQRSTUVWXYZÁÉÍÓÚÑ"
+
+
+def split_sentences_from_lines(lines: DataFrame, doc_col: str = "doc_id", pos_col: str = "pos",
+                               line_col: str = "line") -> DataFrame:
+    """Numbered sentences of documents given as lines, without gathering a document.
+
+    ``lines`` holds one row per line with a position that orders the lines of a
+    document (such as ``monotonically_increasing_id`` of a file read).  The result
+    equals :func:`split_sentences` on the joined document, except that a line made
+    only of U+FFFD leaves no double space behind.  A document may span many
+    partitions and never lands whole in one task:
+
+    1. each line splits at the sentence breaks inside it into fragments;
+    2. a line's first fragment starts a sentence when the previous non-empty line
+       ends with one of ``.!?;:`` and this one starts with an upper-case letter; the
+       previous line is found within the line's group (document and bucket of
+       consecutive positions), and for a group's first line in a small table of
+       group boundaries;
+    3. sentence ids are running counts of sentence starts within the group plus the
+       group's offset, the sum of the counts of the document's earlier groups;
+    4. fragments regroup by (document, sentence id).
+    """
+    frags = F.filter(F.transform(F.split(F.replace(trim_ws(F.col(line_col)), F.lit(REPLACEMENT_CHAR), F.lit("")),
+                                         SENTENCE_BREAK), lambda p: trim_ws(p)), lambda p: p != "")
+    base = (lines.select(F.col(doc_col).alias("doc_id"), F.col(pos_col).alias("pos"), frags.alias("frags"),
+                         F.shiftright(F.col(pos_col).cast("bigint"), LINE_BUCKET_BITS).alias("pid"))
+            .filter(F.size("frags") > 0)
+            .select("doc_id", "pos", "pid", "frags",
+                    F.substring(F.element_at("frags", 1), 1, 1).alias("first_char"),
+                    F.substring(F.element_at("frags", -1), -1, 1).alias("last_char")))
+    base = cut_lineage(base)
+    group = Window.partitionBy("doc_id", "pid").orderBy("pos")
+    local = base.withColumn("prev_last", F.lag("last_char").over(group))
+    bounds = (base.groupBy("doc_id", "pid")
+              .agg(F.min("pos").alias("min_pos"),
+                   F.max_by("last_char", "pos").alias("group_last"),
+                   F.count(F.lit(1)).alias("n_lines"),
+                   F.sum(F.size("frags") - 1).alias("inner_starts"),
+                   F.min_by("first_char", "pos").alias("group_first")))
+    in_doc = Window.partitionBy("doc_id").orderBy("min_pos")
+    bounds = (bounds.withColumn("prev_group_last", F.lag("group_last").over(in_doc))
+              .withColumn("first_starts", F.col("prev_group_last").isNull()
+                          | F.lit(SENTENCE_END).contains(F.col("prev_group_last"))
+                          & F.lit(SENTENCE_START).contains(F.col("group_first"))))
+    # starts within a group: inner breaks, plus line starts that begin a sentence (counted below)
+    starts = (local.withColumn("is_first", F.col("prev_last").isNull())
+              .withColumn("line_starts",
+                          F.when(F.col("is_first"), F.lit(False)).otherwise(
+                              F.lit(SENTENCE_END).contains(F.col("prev_last"))
+                              & F.lit(SENTENCE_START).contains(F.col("first_char")))))
+    group_starts = starts.groupBy("doc_id", "pid").agg(F.count_if("line_starts").alias("line_starts_n"))
+    bounds = (bounds.join(group_starts, ["doc_id", "pid"])
+              .withColumn("group_total", F.col("inner_starts") + F.col("line_starts_n")
+                          + F.col("first_starts").cast("int"))
+              .withColumn("offset", F.coalesce(F.sum("group_total").over(
+                  in_doc.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
+    lines_numbered = (starts.join(bounds.select("doc_id", "pid", "first_starts", "offset"), ["doc_id", "pid"])
+                      .withColumn("new", F.when(F.col("is_first"), F.col("first_starts"))
+                                  .otherwise(F.col("line_starts")).cast("int"))
+                      .withColumn("before", F.coalesce(F.sum(F.col("new") + F.size("frags") - 1).over(
+                          group.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
+    pieces = lines_numbered.select(
+        "doc_id", "pos", F.posexplode("frags").alias("j", "frag"),
+        (F.col("offset") + F.col("before") + F.col("new") - 1).alias("start_id"))
+    pieces = pieces.withColumn("sent_id", (F.col("start_id") + F.col("j")).cast("bigint"))
+    return (pieces.groupBy("doc_id", "sent_id")
+            .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("pos", "j", "frag"))),
+                                          lambda s: s["frag"]), " ").alias("sentence")))

@@ -295,3 +295,28 @@ def test_dedup_fills_missing_ids(spark):
     m = spark.createDataFrame(rows, "doc_id long, sent_id long, sentence string, priority int, cie10 string")
     got = sorted((r["doc_id"], r["sent_id"], r["cie10_code"]) for r in tx.dedup_mentions(m).collect())
     assert got == [(0, 0, "F10"), (0, 1, "F17")]
+
+
+@pytest.mark.parametrize("bucket_bits", [20, 2, 0])
+def test_sentences_from_lines_equal_whole_document_split(spark, sf001, monkeypatch, bucket_bits):
+    from codeweave.sources.tables import read_table
+    monkeypatch.setattr(tx, "LINE_BUCKET_BITS", bucket_bits)  # small buckets cross many group edges
+    docs = read_table(spark, sf001, "corpus_docs").repartition(7)
+    lines = docs.select("doc_id", F.posexplode(F.split("texto", "\n")).alias("pos", "line")).repartition(13)
+    got = tx.split_sentences_from_lines(lines).select("doc_id", "sent_id", "sentence")
+    want = tx.split_sentences(docs)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_corpus_lines_from_files(spark):
+    import os
+    import tempfile
+    from codeweave.sources.files import read_corpus_lines
+    folder = tempfile.mkdtemp(prefix="lines-")
+    text = "Uno dos.\nÉl fue; no más:\n\n  Sí. ¿Qué? Üb.\nFin\nsigue aquí."
+    with open(os.path.join(folder, "nota.txt"), "w", encoding="utf-8") as fh:
+        fh.write(text)
+    got = [r["sentence"] for r in tx.split_sentences_from_lines(read_corpus_lines(spark, folder))
+           .orderBy("sent_id").collect()]
+    assert got == ["Uno dos.", "Él fue; no más:", "Sí. ¿Qué? Üb.", "Fin sigue aquí."]
