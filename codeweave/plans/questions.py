@@ -150,6 +150,8 @@ def route_model_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     questions = raw(spark, data_dir, "preguntas").select(
         "question_id", F.substring(F.upper(F.col("cie10")), 1, 3).alias("root"))
     sql_plans = plans.filter(F.col("tipo") == "sql").join(questions, "question_id", "left")
+    # yearly totals are bounded by root codes times years, so they are broadcast to the plans
+    yearly = F.broadcast(yearly)
     sql_rows = (sql_plans.join(yearly, (sql_plans.root == yearly.root) | sql_plans.root.isNull())
                 .select("reply_id", "question_id", "tipo", F.lit("totales_anuales").alias("plan"),
                         F.concat_ws(":", yearly.root, F.col("anio").cast("string")).alias("item"),

@@ -119,8 +119,8 @@ def profile_sources(spark: SparkSession, data_dir: str, out_dir: str | None = No
         "orphan_codes": (pf.orphan_codes(vertices(spark, data_dir), used)
                          .groupBy("source").agg(F.count(F.lit(1)).alias("n_codes")), ["source"]),
     }
-    root = output_root(spark, out_dir, "profiles")
-    parts = [_long(name, write_table(df, f"{root}/{name}"), items) for name, (df, items) in tables.items()]
+    version = wh.publish(spark, output_root(spark, out_dir, "profiles"), {n: df for n, (df, _) in tables.items()})
+    parts = [_long(name, wh.read(spark, version, name), items) for name, (_, items) in tables.items()]
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -169,7 +169,8 @@ def descriptive_report(spark: SparkSession, data_dir: str, out_dir: str | None =
                                                                   "abstinen"))
          .select("phrase_hash", "cie10_code", "sentence_norm", "n_ocurrencias")),
     ]
-    return _save_results(spark, output_root(spark, out_dir, "descriptive_report"), results)
+    root = f"{output_root(spark, out_dir, 'descriptive_report')}/{wh.new_version()}"
+    return _save_results(spark, root, results)
 
 
 def phrase_multi_code_share(phrases: DataFrame) -> DataFrame:
@@ -199,10 +200,10 @@ def mining_report(spark: SparkSession, data_dir: str, out_dir: str | None = None
         "multicodigo_frases": phrase_multi_code_share(cat),
         "pronostico_f10": an.linear_forecast(f, "F10", 2011, 2016, 2017),
     }
-    root = output_root(spark, out_dir, "mining_report")
+    version = wh.publish(spark, output_root(spark, out_dir, "mining_report"), steps)
     rows = []
-    for name, df in steps.items():
-        stored = write_table(df, f"{root}/{name}")
+    for name in steps:
+        stored = wh.read(spark, version, name)
         n = stored.select(F.count(F.lit(1))).scalar()
         rows.append(stored.limit(1).select(F.lit(name).alias("paso"), n.alias("n_rows"),
                                            F.to_json(F.struct(*stored.columns)).alias("primera_fila")))
