@@ -22,8 +22,9 @@ from ..functions.text import (
     clean_code, is_valid_code, normalize_sentence, trim_ws, with_bigrams, word_pieces, word_terms,
 )
 
-# A sentence ends at white space after . ! ? ; or : when an upper-case letter follows.
-SENTENCE_BREAK = r"(?<=[.!?;:])\s+(?=[A-ZÁÉÍÓÚÑ])"
+# A sentence ends at white space (any Unicode white space) after . ! ? ; or : when an
+# upper-case letter follows.
+SENTENCE_BREAK = r"(?U)(?<=[.!?;:])\s+(?=[A-ZÁÉÍÓÚÑ])"
 LINE_BREAK = r"\r\n|\r|\n"
 REPLACEMENT_CHAR = "�"
 

@@ -320,3 +320,9 @@ def test_corpus_lines_from_files(spark):
     got = [r["sentence"] for r in tx.split_sentences_from_lines(read_corpus_lines(spark, folder))
            .orderBy("sent_id").collect()]
     assert got == ["Uno dos.", "Él fue; no más:", "Sí. ¿Qué? Üb.", "Fin sigue aquí."]
+
+
+def test_unicode_white_space_also_breaks_sentences(spark):
+    docs = spark.createDataFrame([(1, "Uno. Dos. Tres")], "doc_id long, texto string")
+    got = [r["sentence"] for r in tx.split_sentences(docs).orderBy("sent_id").collect()]
+    assert got == ["Uno.", "Dos.", "Tres"]
