@@ -15,6 +15,7 @@ from ..operators import graph as gr
 from ..operators import profile as pf
 from ..operators import text as tx
 from ..operators import views as vw
+from ..session import cut_lineage
 from ..sources import warehouse as wh
 from ..sources.sinks import output_root, write_csv, write_table
 from .inputs import catalog, facts, kept, mentions, raw, stop_list, vertices
@@ -39,7 +40,8 @@ def build_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = No
     f = fx.build_fact_tables(inputs["defunciones_raw"], inputs["urgencias_raw"])
     nodes = gr.clean_nodes(inputs["nodos_cie10"])
     edges = gr.kept_edges(gr.clean_edges(inputs["aristas_cie10"], nodes))
-    m = tx.clean_mentions(tx.split_sentences(inputs["corpus_docs"]), inputs["lexico"])
+    # mentions feed the catalog and its provenance: split and tag once
+    m = cut_lineage(tx.clean_mentions(tx.split_sentences(inputs["corpus_docs"]), inputs["lexico"]))
     tables = {
         f"fact_{DEATHS}": f.filter(F.col("fuente") == DEATHS),
         f"fact_{VISITS}": f.filter(F.col("fuente") == VISITS),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import profile as pf
 from ..operators import text as tx
+from ..session import cut_lineage
 from ..sources import warehouse as wh
 from ..sources.sinks import output_root
 from .inputs import catalog, mentions, raw, sentences, stop_list
@@ -38,7 +39,7 @@ def dedup_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_phrase_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write ``texto_frases`` and ``texto_frases_x_docs``; return the catalog."""
     root = output_root(spark, out_dir, "phrase_catalog")
-    m = mentions(spark, data_dir)
+    m = cut_lineage(mentions(spark, data_dir))  # feeds both tables: split and tag once
     version = wh.publish(spark, root, {"texto_frases": tx.phrase_catalog(m),
                                        "texto_frases_x_docs": tx.phrase_provenance(m)})
     return wh.read(spark, version, "texto_frases")
