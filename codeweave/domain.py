@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
 # Root diagnosis codes of the substance-use chapter: F10 (alcohol) to F19 (several substances).
 ROOT_CODES = ("F10", "F11", "F12", "F13", "F14", "F15", "F16", "F17", "F18", "F19")
 
@@ -15,16 +13,3 @@ UNSPECIFIED_RELATION = "UNSPECIFIED"
 
 DEATHS = "defunciones"
 VISITS = "urgencias"
-
-
-@dataclass(frozen=True)
-class Domain:
-    """Parameters of one code system; the defaults describe F10-F19."""
-
-    roots: tuple[str, ...] = ROOT_CODES
-    code_pattern: str = CODE_PATTERN
-    hierarchy_relation: str = HIERARCHY_RELATION
-    sources: tuple[str, ...] = field(default=(DEATHS, VISITS))
-
-
-DEFAULT = Domain()

@@ -9,7 +9,6 @@ carries.  A missing table or column fails the run before any work starts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 S, I, L = T.StringType(), T.IntegerType(), T.LongType()
@@ -118,10 +117,3 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     if fs.getFileStatus(hpath).isFile():
         return reader.option("pathGlobFilter", hpath.getName()).parquet(hpath.getParent().toString())
     return reader.parquet(path)
-
-
-def stop_words(spark: SparkSession, data_dir: str, lista: str) -> DataFrame:
-    """Distinct stop words of one list (``indice`` or ``frecuencias``)."""
-    return (read_table(spark, data_dir, "palabras_vacias")
-            .filter(F.col("lista") == lista)
-            .select(F.col("palabra")).distinct())
