@@ -33,3 +33,16 @@ def test_unfinished_version_is_not_read(spark, sf001):
     # a later refresh that stopped before its completion mark
     spark.range(3).write.parquet(f"{out}/v99999999999999-stopped/fact_defunciones")
     assert wh.current_version(spark, out) == done
+
+
+def test_missing_input_table_fails_before_writing(spark):
+    import os
+
+    import pytest
+
+    from codeweave.sources.tables import MissingInputError
+    empty = tempfile.mkdtemp(prefix="no-inputs-")
+    out = tempfile.mkdtemp(prefix="no-output-")
+    with pytest.raises(MissingInputError):
+        reports.build_warehouse(spark, empty, out)
+    assert os.listdir(out) == []
