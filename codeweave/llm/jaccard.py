@@ -182,12 +182,14 @@ def ngram_jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     profiles = passed.where("counts is null").drop("counts")
     rank = _rarity(passed.where("counts is not null").select("counts"), scratch)
 
-    entries = source.where("id is not null").select("text").mapInArrow(
-        _prefixes(width, percent, rank), "token long, class long, n int, place int")
+    entries = scratch.save(source.where("id is not null").select("text").mapInArrow(
+        _prefixes(width, percent, rank), "token long, class long, n int, place int"), "entries")
     common = (entries.groupBy("token").agg(F.min("class").alias("lo"), F.max("class").alias("hi"))
               .where("lo < hi").select("token"))
     shared = scratch.save(entries.join(common, "token").distinct(), "shared")
 
+    scratch.drop("entries")
+
     # One text per class that meets another one.
     chosen = (profiles.where("id is not null").join(shared.select("class").distinct(), "class", "left_semi")
               .groupBy("class").agg(F.min(F.struct("id", "text_hash")).alias("one")).select("one.*"))

@@ -7,9 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from ..session import new_run_dir
 
 
+# Lets Spark delete a query's shuffle files when it ends instead of when its driver collects garbage.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 class Scratch:
     """Tables of one run.  A saved table cuts the lineage: tasks lost with an executor
-    read it again instead of repeating the steps before it."""
+    read it again instead of repeating the steps before it, so the shuffle files of
+    those steps are given up as soon as the table is written."""
 
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
@@ -17,7 +22,12 @@ class Scratch:
 
     def save(self, df: DataFrame, name: str) -> DataFrame:
         path = f"{self.root}/{name}"
-        df.write.option("compression", "zstd").parquet(path)
+        before = self.spark.conf.get(_CLEANUP, "false")
+        self.spark.conf.set(_CLEANUP, "true")
+        try:
+            df.write.option("compression", "zstd").parquet(path)
+        finally:
+            self.spark.conf.set(_CLEANUP, before)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def drop(self, *names: str) -> None:
