@@ -275,7 +275,7 @@ def _modularity_frame(undirected: DataFrame, membership: DataFrame, m) -> DataFr
                         .alias("modularity"))
 
 
-def greedy_communities(undirected: DataFrame, max_rounds: int = 100) -> tuple[DataFrame, dict]:
+def greedy_communities(undirected: DataFrame) -> tuple[DataFrame, dict]:
     """Agglomerative modularity maximization, many merges per round.
 
     Every community picks the neighbour with the largest merge gain
@@ -298,12 +298,11 @@ def greedy_communities(undirected: DataFrame, max_rounds: int = 100) -> tuple[Da
     degree = cut_lineage(edges.select(F.explode(F.array("a", "b")).alias("code"))
                          .groupBy("code").agg(F.count(F.lit(1)).alias("deg")))
     q = _modularity_frame(edges, membership, F.lit(m)).first()["modularity"]
-    rounds, converged = 0, False
-    while rounds < max_rounds:
+    rounds = 0
+    while True:  # every round merges at least the pair with the largest gain
         rounds += 1
         best = _best_neighbours(edges, membership, degree, m)
         if best.isEmpty():
-            converged = True
             break
         merged = _merge_trees(membership, best)
         q_new = _modularity_frame(edges, merged, F.lit(m)).first()["modularity"]
@@ -311,7 +310,7 @@ def greedy_communities(undirected: DataFrame, max_rounds: int = 100) -> tuple[Da
             merged = _merge_mutual(membership, best)
             q_new = _modularity_frame(edges, merged, F.lit(m)).first()["modularity"]
         membership, q = merged, q_new
-    return membership, {"modularity": float(q), "rounds": rounds, "converged": converged}
+    return membership, {"modularity": float(q), "rounds": rounds, "converged": True}
 
 
 def _best_neighbours(edges, membership, degree, m) -> DataFrame:

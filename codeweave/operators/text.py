@@ -102,7 +102,7 @@ def _tag_by_join(sentences: DataFrame, lexicon: DataFrame, clean: bool) -> DataF
     the best keyword per code then comes from a map-side partial ``min_by``.
     """
     code = clean_code(F.col("code")) if clean else F.col("code")
-    lex = F.broadcast(lexicon.select("priority", "keyword", code.alias("cie10")))
+    lex = F.broadcast(lexicon.where("keyword != ''").select("priority", "keyword", code.alias("cie10")))
     hits = sentences.join(lex, F.lower(F.col("sentence")).contains(F.col("keyword")))
     return (hits.groupBy("doc_id", "sent_id", "sentence", "cie10")
             .agg(F.min_by(F.struct("keyword", "priority"), "priority").alias("k"))

@@ -57,9 +57,9 @@ def table_context(spark: SparkSession, data_dir: str) -> DataFrame:
 def _hybrid_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     questions = raw(spark, data_dir, "preguntas")
     evidence = retrieve_evidence(spark, data_dir)
-    ctx = rt.render_block(fact_context(spark, data_dir), "question_id",
-                          ["anio", "entidad_norm", "edad_quinquenal", "sexo", "cie10_code"],
-                          ["anio", "entidad_norm", "edad_quinquenal", "sexo", "cie10_code", "valor", "fuente"], 5000)
+    totals = rt.fact_totals(questions, facts(spark, data_dir))
+    ctx = rt.render_block(totals, "question_id", ["anio", "sexo", "cie10_code"],
+                          ["anio", "sexo", "cie10_code", "valor", "fuente"])
     return rt.assemble_prompts(questions, evidence, ctx)
 
 

@@ -32,8 +32,8 @@ def build_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = No
     Writes the two fact tables (partitioned by year, clustered by code so that
     year filters prune folders and code filters skip row groups), the clean graph
     and the phrase catalog with its provenance, then registers the views.  Fails
-    before writing if a required input is missing, and fails after writing if the
-    fact tables hold a repeated key.  Orphan codes are written to ``_qa/orphan_codes``.
+    before writing if a required input is missing.  If the written fact tables hold a
+    repeated key it fails too, and the earlier version stays current.  Orphan codes are written to ``_qa/orphan_codes``.
     """
     inputs = {n: raw(spark, data_dir, n) for n in
               ("defunciones_raw", "urgencias_raw", "nodos_cie10", "aristas_cie10", "corpus_docs", "lexico")}
@@ -52,19 +52,23 @@ def build_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = No
     }
     root = output_root(spark, out_dir, "warehouse")
     facts_layout = {f"fact_{DEATHS}": ["anio"], f"fact_{VISITS}": ["anio"]}
+
+    def check(version: str) -> None:
+        stored = {n: wh.read(spark, version, n) for n in tables}
+        dups = reduce(lambda a, b: a + b, [
+            pf.duplicate_stats(stored[n], ["anio", "entidad_norm", "edad_quinquenal", "sexo", "cie10_code"])
+            .first()["dup_rows"] for n in facts_layout])
+        if dups:
+            raise ValueError(f"fact tables hold {dups} rows with a repeated key")
+        used = (stored["texto_frases"].select(F.lit("texto").alias("source"), "cie10_code")
+                .unionByName(stored[f"fact_{DEATHS}"].select(F.col("fuente").alias("source"), "cie10_code"))
+                .unionByName(stored[f"fact_{VISITS}"].select(F.col("fuente").alias("source"), "cie10_code")))
+        write_table(pf.orphan_codes(stored["cie10_nodes"], used), f"{version}/_qa/orphan_codes")
+
     version = wh.publish(spark, root, tables, partition_by=facts_layout,
-                         sort_by={k: ["cie10_code"] for k in facts_layout})
+                         sort_by={k: ["cie10_code"] for k in facts_layout}, check=check)
     register_views(spark, version)
     stored = {n: wh.read(spark, version, n) for n in tables}
-    dups = reduce(lambda a, b: a + b, [
-        pf.duplicate_stats(stored[n], ["anio", "entidad_norm", "edad_quinquenal", "sexo", "cie10_code"])
-        .first()["dup_rows"] for n in facts_layout])
-    if dups:
-        raise ValueError(f"fact tables hold {dups} rows with a repeated key")
-    used = (stored["texto_frases"].select(F.lit("texto").alias("source"), "cie10_code")
-            .unionByName(stored[f"fact_{DEATHS}"].select(F.col("fuente").alias("source"), "cie10_code"))
-            .unionByName(stored[f"fact_{VISITS}"].select(F.col("fuente").alias("source"), "cie10_code")))
-    write_table(pf.orphan_codes(stored["cie10_nodes"], used), f"{version}/_qa/orphan_codes")
     counts = [s.select(F.lit(n).alias("table_name"), F.count(F.lit(1)).alias("n_rows")) for n, s in stored.items()]
     return reduce(DataFrame.unionByName, counts)
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,14 +25,20 @@ def _fs(spark: SparkSession, path: str):
 
 
 def new_version() -> str:
-    """A version name that sorts by creation time."""
-    return time.strftime("v%Y%m%d%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
+    """A version name that sorts by creation time, to the nanosecond."""
+    now = time.time_ns()
+    return time.strftime("v%Y%m%d%H%M%S", time.gmtime(now // 10**9)) + f"{now % 10**9:09d}-{uuid.uuid4().hex[:8]}"
 
 
 def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame],
             partition_by: dict[str, list[str]] | None = None,
-            sort_by: dict[str, list[str]] | None = None) -> str:
-    """Write every table into a new version folder, then mark the version complete."""
+            sort_by: dict[str, list[str]] | None = None,
+            check: Callable[[str], None] | None = None) -> str:
+    """Write every table into a new version folder, then mark the version complete.
+
+    ``check`` gets the version's path once its tables are written; if it raises, the version is never
+    marked and the one before stays current.
+    """
     version = f"{root.rstrip('/')}/{new_version()}"
     for name, df in tables.items():
         parts = (partition_by or {}).get(name)
@@ -41,6 +48,8 @@ def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame],
         if parts:
             w = w.partitionBy(*parts)
         w.parquet(f"{version}/{name}")
+    if check:
+        check(version)
     spark.range(1).select(F.lit(version).alias("version")).write.mode("errorifexists").parquet(
         f"{version}/{COMPLETE}")
     return version

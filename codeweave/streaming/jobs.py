@@ -39,7 +39,7 @@ def run_tag_stream(docs: DataFrame, lexicon: DataFrame, out: str, checkpoint: st
 def stream_tag_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Tag corpus documents as they arrive, appending mentions to a table."""
     root = output_root(spark, out_dir, "stream_tag_corpus")
-    docs = stream_table(spark, data_dir, "corpus_docs", files_per_trigger=1)
+    docs = stream_table(spark, data_dir, "corpus_docs")
     return run_tag_stream(docs, read_table(spark, data_dir, "lexico"), f"{root}/texto_matches",
                           f"{root}/_checkpoint")
 
@@ -88,5 +88,5 @@ def latest_batch(spark: SparkSession, out: str) -> str:
 def stream_visit_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Visit totals per year and code, maintained as raw visit files arrive."""
     root = output_root(spark, out_dir, "stream_visit_totals")
-    visits = stream_table(spark, data_dir, "urgencias_raw", files_per_trigger=1)
+    visits = stream_table(spark, data_dir, "urgencias_raw")
     return run_visit_totals(visits, f"{root}/totales", f"{root}/_checkpoint")
