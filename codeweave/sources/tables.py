@@ -14,6 +14,11 @@ from pyspark.sql import types as T
 S, I, L = T.StringType(), T.IntegerType(), T.LongType()
 
 SCHEMAS: dict[str, T.StructType] = {
+    # Canonical states and their inhabitants.
+    "entidades": T.StructType([T.StructField("cve_entidad", S), T.StructField("nombre", S)]),
+    "poblacion": T.StructType([
+        T.StructField("cve_entidad", S), T.StructField("anio", I), T.StructField("sexo", S),
+        T.StructField("edad_quinquenal", S), T.StructField("habitantes", L)]),
     # Emergency visits, long form: one row per delivered record.
     "urgencias_raw": T.StructType([
         T.StructField("registro_id", L), T.StructField("anio", I),
