@@ -149,7 +149,9 @@ def benchmark_hits(text: Column, benchmark: DataFrame, item_col: str = "item_id"
     found, as strings), ``spans`` (merged runs of such words) and ``clean`` (the text without them, null
     where nothing was found).  Null texts have no words; null item ids are searched but not listed.
     """
-    return [F.arrow_udf(_search(Phrases(block, width)), FOUND)(text) for block in _blocks(benchmark, item_col, text_col)]
+    # Marked as nondeterministic, so that Spark doesn't search once more for a filter on the result.
+    return [F.arrow_udf(_search(Phrases(block, width)), FOUND).asNondeterministic()(text)
+            for block in _blocks(benchmark, item_col, text_col)]
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 10) -> DataFrame:
