@@ -2,11 +2,9 @@
 
 Spark has no Unicode normalization function.  Accent stripping is therefore a
 ``translate`` table derived from :mod:`unicodedata` (NFKD, then combining marks
-dropped) for every BMP character that maps to one or zero characters, plus native
-replacements, evaluated only on rows that need them, for the few hundred Latin,
-Greek, punctuation, symbol and ligature characters that expand to several.
-Characters outside those ranges with multi-character forms (Hangul syllables,
-CJK and Arabic compatibility forms) are left as they are.
+dropped) for every character that maps to one or zero characters, plus native
+replacements, evaluated only on rows that need them, for the characters that expand
+to several.  Hangul syllables follow from their arithmetic composition.
 """
 
 from __future__ import annotations
@@ -28,13 +26,26 @@ def _strip(ch: str) -> str:
     return "".join(c for c in unicodedata.normalize("NFKD", ch) if not unicodedata.combining(c))
 
 
+# Every Hangul syllable, in order: 19 leads x 21 vowels x 28 tails, the first tail being none.
+HANGUL = "".join(map(chr, range(0xAC00, 0xAC00 + 19 * 21 * 28)))
+LEADS, VOWELS, TAILS = ("".join(map(chr, range(first, first + n))) for first, n in ((0x1100, 19), (0x1161, 21), (0x11A8, 27)))
+
+
+def _syllable(ch: Column) -> Column:
+    """Letters of a Hangul syllable."""
+    i = F.ascii(ch) - ord(HANGUL[0])
+    lead, vowel, tail = F.floor(i / 588), F.floor(i % 588 / 28), i % 28
+    return F.concat(F.substr(F.lit(LEADS), lead.cast("int") + 1, F.lit(1)), F.substr(F.lit(VOWELS), vowel.cast("int") + 1, F.lit(1)),
+                    F.when(tail > 0, F.substr(F.lit(TAILS), tail.cast("int"), F.lit(1))).otherwise(""))
+
+
 @lru_cache(maxsize=1)
 def accent_tables() -> tuple[str, str, str, tuple[tuple[str, str], ...]]:
     """(match, replace, deletions, expansions) for accent stripping."""
     src, dst, dele = [], [], []
     multi = []
-    for cp in range(0x80, 0x10000):
-        if 0xD800 <= cp <= 0xDFFF:
+    for cp in range(0x80, 0x110000):
+        if 0xD800 <= cp <= 0xDFFF or chr(cp) in HANGUL:
             continue
         c = chr(cp)
         d = _strip(c)
@@ -45,7 +56,7 @@ def accent_tables() -> tuple[str, str, str, tuple[tuple[str, str], ...]]:
             dst.append(d)
         elif not d:
             dele.append(c)
-        elif cp < 0x3000 or 0xFB00 <= cp <= 0xFB4F:
+        else:
             multi.append((c, d))
     return "".join(src), "".join(dst), "".join(dele), tuple(multi)
 
@@ -53,8 +64,8 @@ def accent_tables() -> tuple[str, str, str, tuple[tuple[str, str], ...]]:
 def strip_accents(col: Column) -> Column:
     """NFKD decomposition with combining marks removed.
 
-    One-to-one and deleted characters go through a single ``translate``.  The few
-    hundred characters that expand to several (ligatures, fractions, enclosed
+    One-to-one and deleted characters go through a single ``translate``.  The
+    characters that expand to several (ligatures, fractions, enclosed
     numbers) are looked up, per character, in a constant map, and only on rows
     that contain one of them.
     """
@@ -62,9 +73,10 @@ def strip_accents(col: Column) -> Column:
     out = F.translate(col, src + dele, dst)
     expansions = F.create_map(*[F.lit(x) for pair in multi for x in pair])
     expanded = F.array_join(F.transform(F.split(out, ""),
-                                        lambda ch: F.coalesce(F.try_element_at(expansions, ch), ch)), "")
+                                        lambda ch: F.when(ch.between(HANGUL[0], HANGUL[-1]), _syllable(ch))
+                                        .otherwise(F.coalesce(F.try_element_at(expansions, ch), ch))), "")
     # A row needs the lookup when deleting the expanding characters shortens it.
-    has_multi = F.length(F.translate(out, "".join(c for c, _ in multi), "")) < F.length(out)
+    has_multi = F.length(F.translate(out, "".join(c for c, _ in multi) + HANGUL, "")) < F.length(out)
     return F.when(has_multi, expanded).otherwise(out)
 
 

@@ -11,7 +11,7 @@ from ..operators import analytics as an
 from ..operators import graph as gr
 from ..operators import retrieval as rt
 from ..operators import views as vw
-from ..domain import DEATHS, VISITS
+from ..domain import DEATHS, ROOT_CODES, VISITS
 from ..sources import warehouse as wh
 from ..sources.sinks import output_root
 from .inputs import facts, kept, raw
@@ -119,42 +119,77 @@ def consolidate_answers(spark: SparkSession, data_dir: str, out_dir: str | None
     return wh.read(spark, version, "respuestas_maestras")
 
 
-def route_model_plans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run each parsed plan: graph measures by name, and a stored fallback for SQL plans.
-
-    The model's SQL is never executed.  A SQL plan gets the yearly totals of its
-    question's root code over both sources (all roots' totals when the question
-    has no code).  Results are normalized to ``(reply_id, question_id, tipo, plan,
-    item, label, value)`` and de-duplicated.
+# Names a graph plan may use for each measure.
+MEASURES = {
+    "degree_centrality": ("centralidad", "degree_centrality"),
+    "betweenness": ("betweenness", "betweenness_centrality"),
+    "edges": ("aristas", "edges"),
+    "communities": ("comunidades", "communities", "greedy_modularity_communities"),
+}
+
+
+def _measure(name: str, undirected: DataFrame) -> DataFrame:
+    """A graph measure as ``(plan, item, label, value)``."""
+    if name == "degree_centrality":
+        found = gr.degree_centrality(undirected).select(F.col("code").alias("item"), F.lit(None).cast("string").alias("label"),
+                                                        F.col("degree_centrality").alias("value"))
+    elif name == "betweenness":
+        found = gr.betweenness(undirected).select(F.col("code").alias("item"), F.lit(None).cast("string").alias("label"),
+                                                  F.col("betweenness").alias("value"))
+    elif name == "edges":
+        found = undirected.select(F.col("a").alias("item"), F.col("b").alias("label"), F.lit(None).cast("double").alias("value"))
+    else:
+        found = gr.greedy_communities(undirected)[0].select(
+            F.col("code").alias("item"), F.col("community").cast("string").alias("label"), F.lit(None).cast("double").alias("value"))
+    return found.select(F.lit(name).alias("plan"), "*")
+
+
+def run_plans(plans: DataFrame, questions: DataFrame, facts: DataFrame, undirected: DataFrame) -> DataFrame:
+    """Results of parsed model plans: ``(reply_id, question_id, tipo, plan, item, label, value, error)``.
+
+    A graph plan gives the rows of its measure, degree centrality if it names none; only
+    measures that some plan asks for are computed.  The model's SQL is never executed: an
+    SQL plan gets yearly totals per root code over the source, codes and years of its
+    question, each unrestricted where the question leaves it open.  Every other plan, and one
+    without matching facts, gives one row that says why in ``error``.
     """
+    fn = F.coalesce("fn", F.lit("centralidad"))
+    name = F.coalesce(*[F.when(fn.isin(*names), F.lit(m)) for m, names in MEASURES.items()])
+    plans = plans.select("reply_id", "question_id", "tipo", fn.alias("fn"),
+                         F.when(F.col("tipo") == "grafo", name).when(F.col("tipo") == "sql", "yearly_totals").alias("plan"))
+    asked = plans.agg(*[F.coalesce(F.bool_or(F.col("plan") == m), F.lit(False)).alias(m) for m in MEASURES]).first()
+    results = [plans.join(_measure(m, undirected), "plan").select("reply_id", "item", "label", "value")
+               for m in MEASURES if asked[m]]
+
+    prefix = F.upper(F.coalesce("cie10", F.lit("")))
+    scope = questions.select(
+        "question_id", prefix.alias("prefix"), "anio_ini", "anio_fin",
+        F.when(F.col("tabla").isNull(), F.array(F.lit(DEATHS), F.lit(VISITS))).otherwise(F.array("tabla")).alias("sources"))
+    wanted = (plans.where("plan = 'yearly_totals'").join(scope, "question_id", "left")
+              .withColumn("fuente", F.explode(F.coalesce("sources", F.array(F.lit(DEATHS), F.lit(VISITS)))))
+              .withColumn("root", F.explode(F.filter(F.array(*[F.lit(r) for r in ROOT_CODES]), lambda r: r.startswith(
+                  F.substring(F.coalesce("prefix", F.lit("")), 1, 3))))))
+    totals = (facts.groupBy("fuente", F.substring("cie10_code", 1, 3).alias("root"), "cie10_code", "anio")
+              .agg(F.sum("valor").alias("valor")))
+    hits = wanted.join(totals, ["fuente", "root"]).where(
+        F.col("cie10_code").startswith(F.coalesce("prefix", F.lit("")))
+        & F.coalesce(F.col("anio") >= F.col("anio_ini"), F.col("anio_ini").isNull())
+        & F.coalesce(F.col("anio") <= F.col("anio_fin"), F.col("anio_fin").isNull()))
+    results.append(hits.groupBy("reply_id", "root", "anio").agg(F.sum("valor").cast("double").alias("value"))
+                   .select("reply_id", F.concat_ws(":", "root", F.col("anio").cast("string")).alias("item"),
+                           F.lit(None).cast("string").alias("label"), "value"))
+    found = reduce(DataFrame.unionByName, results).withColumn("_found", F.lit(True))
+    error = (F.when(F.col("_found"), F.lit(None)).when(F.col("plan").isNotNull(), F.lit("sin resultados"))
+             .when(F.col("tipo") == "grafo", F.concat(F.lit("medida desconocida: "), "fn"))
+             .otherwise(F.concat(F.lit("tipo desconocido: "), F.coalesce("tipo", F.lit("ninguno")))))
+    return rt.normalize_result(plans.join(found, "reply_id", "left").select(
+        "reply_id", "question_id", "tipo", "plan", "item", "label", "value", error.cast("string").alias("error")))
+
+
+def route_model_plans(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the plan of every model reply and store the normalized results."""
     plans = rt.parse_replies(raw(spark, data_dir, "respuestas_modelo"))
-    und = gr.undirected_edges(kept(spark, data_dir))
-    degree = gr.degree_centrality(und)
-    measures = reduce(DataFrame.unionByName, [
-        degree.select(F.lit("degree_centrality").alias("plan"), F.col("code").alias("item"),
-                      F.lit(None).cast("string").alias("label"), F.col("degree_centrality").alias("value")),
-        gr.betweenness(und).select(F.lit("betweenness").alias("plan"), F.col("code").alias("item"),
-                                   F.lit(None).cast("string").alias("label"), F.col("betweenness").alias("value")),
-        gr.greedy_communities(und)[0].select(F.lit("communities").alias("plan"), F.col("code").alias("item"),
-                                             F.col("community").alias("label"),
-                                             F.lit(None).cast("double").alias("value")),
-    ])
-    graph_plans = plans.filter(F.col("tipo") == "grafo").select(
-        "reply_id", "question_id", "tipo",
-        F.when(F.col("fn").isin("betweenness", "betweenness_centrality"), F.lit("betweenness"))
-        .when(F.col("fn").isin("communities", "greedy_modularity_communities"), F.lit("communities"))
-        .otherwise(F.col("fn")).alias("plan"))
-    graph_rows = graph_plans.join(measures, "plan")
-    yearly = (facts(spark, data_dir).groupBy(F.substring("cie10_code", 1, 3).alias("root"), "anio")
-              .agg(F.sum("valor").cast("double").alias("value")))
-    questions = raw(spark, data_dir, "preguntas").select(
-        "question_id", F.substring(F.upper(F.col("cie10")), 1, 3).alias("root"))
-    sql_plans = plans.filter(F.col("tipo") == "sql").join(questions, "question_id", "left")
-    # yearly totals are bounded by root codes times years, so they are broadcast to the plans
-    yearly = F.broadcast(yearly)
-    sql_rows = (sql_plans.join(yearly, (sql_plans.root == yearly.root) | sql_plans.root.isNull())
-                .select("reply_id", "question_id", "tipo", F.lit("totales_anuales").alias("plan"),
-                        F.concat_ws(":", yearly.root, F.col("anio").cast("string")).alias("item"),
-                        F.lit(None).cast("string").alias("label"), "value"))
-    cols = ["reply_id", "question_id", "tipo", "plan", "item", "label", "value"]
-    return rt.normalize_result(graph_rows.select(*cols).unionByName(sql_rows.select(*cols)))
+    results = run_plans(plans, raw(spark, data_dir, "preguntas"), facts(spark, data_dir),
+                        gr.undirected_edges(kept(spark, data_dir)))
+    version = wh.publish(spark, output_root(spark, out_dir, "planes_ejecutados"), {"resultados": results})
+    return wh.read(spark, version, "resultados")
