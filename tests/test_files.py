@@ -73,3 +73,17 @@ def test_answer_files_first_row_and_no_sidecars(spark):
         fh.write("pregunta,respuesta\nx,y\n")
     rows = read_result_files(spark, folder).collect()
     assert [(r["archivo"], r["pregunta"], r["respuesta"]) for r in rows] == [("rag_1.csv", "¿Qué X?", "línea 1\nlínea 2")]
+
+
+def test_answer_files_with_other_column_orders(spark):
+    folder = tempfile.mkdtemp(prefix="answers-")
+    # Made-up answer files for the test.
+    files = {"a.csv": 'pregunta,respuesta\np1,"r1, ""sí"""\n', "b.csv": '\ufeffrespuesta,fragmentos,pregunta\r\n"r2\n\nfin",f2,p2\r\n',
+             "c.csv": "pregunta,respuesta\n", "otro.csv": "anio,total\n2015,3\n", "a_datos.csv": "anio,total\n2015,3\n", "vacio.csv": ""}
+    for name, text in files.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write(text)
+    rows = read_result_files(spark, folder).select("archivo", "pregunta", "respuesta", "fragmentos").collect()
+    assert sorted(map(tuple, rows)) == [("a.csv", "p1", 'r1, "sí"', None), ("b.csv", "p2", "r2\n\nfin", "f2")]
+    with pytest.raises(MissingInputError):
+        read_result_files(spark, folder, required=("nada",))
