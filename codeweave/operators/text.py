@@ -30,7 +30,7 @@ REPLACEMENT_CHAR = "�"
 
 # Small lookup tables (lexicon, stop words) are turned into expressions only up to this size.
 MAX_INLINE_LEXICON = 5000
-MAX_BROADCAST_LEXICON = 1_000_000
+ANCHOR = 4  # leading characters on which a larger lexicon's keywords meet the sentences
 MAX_INLINE_WORDS = 100_000
 
 
@@ -55,15 +55,11 @@ def split_sentences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 # ---------------------------------------------------------------- tagging
 
 def _lexicon_rows(lexicon: DataFrame, clean: bool) -> list[tuple[int, str, str]]:
-    """Lexicon as ``(priority, keyword, code)`` in priority order, size-checked.
+    """Lexicon as ``(priority, keyword, code)`` in priority order.
 
-    An empty list means the lexicon is too large to inline and is joined instead;
-    beyond ``MAX_BROADCAST_LEXICON`` entries it is refused.
+    An empty list means the lexicon is too large to inline and is joined instead.
     """
-    n = lexicon.count()
-    if n > MAX_BROADCAST_LEXICON:
-        raise ValueError(f"lexicon has {n} keywords; at most {MAX_BROADCAST_LEXICON} are supported")
-    if n > MAX_INLINE_LEXICON:
+    if lexicon.count() > MAX_INLINE_LEXICON:
         return []
     code = clean_code(F.col("code")) if clean else F.col("code")
     rows = (lexicon.filter(F.col("keyword").isNotNull() & (F.col("keyword") != ""))
@@ -95,17 +91,22 @@ def _mention_array(sentence: Column, entries: list[tuple[int, str, str]]) -> Col
 
 
 def _tag_by_join(sentences: DataFrame, lexicon: DataFrame, clean: bool) -> DataFrame:
-    """Tagging for a lexicon too large to inline: a broadcast substring join.
+    """Tagging for a lexicon too large to inline, of any size.
 
-    The lexicon has at most ``MAX_BROADCAST_LEXICON`` entries (checked by the
-    caller), so broadcasting it is bounded.  Each sentence meets each keyword once;
-    the best keyword per code then comes from a map-side partial ``min_by``.
+    Each distinct sentence meets the keywords that start with one of its pieces of up to
+    ``ANCHOR`` characters, an equi-join, before the full substring test.
     """
     code = clean_code(F.col("code")) if clean else F.col("code")
-    lex = F.broadcast(lexicon.where("keyword != ''").select("priority", "keyword", code.alias("cie10")))
-    hits = sentences.join(lex, F.lower(F.col("sentence")).contains(F.col("keyword")))
-    return (hits.groupBy("doc_id", "sent_id", "sentence", "cie10")
-            .agg(F.min_by(F.struct("keyword", "priority"), "priority").alias("k"))
+    lex = lexicon.where("keyword != ''").select("priority", "keyword", code.alias("cie10"),
+                                                F.left("keyword", F.lit(ANCHOR)).alias("_anchor"))
+    low = F.lower("sentence")
+    starts = F.sequence(F.lit(1), F.greatest(F.length(low), F.lit(1)))
+    pieces = F.flatten(F.transform(starts, lambda i: F.array(*[F.substr(low, i, F.lit(n + 1)) for n in range(ANCHOR)])))
+    hits = (sentences.select("sentence").distinct()
+            .select("sentence", F.explode(F.array_distinct(pieces)).alias("_anchor"))
+            .join(lex, "_anchor").where(low.contains(F.col("keyword"))))
+    tags = hits.groupBy("sentence", "cie10").agg(F.min_by(F.struct("keyword", "priority"), "priority").alias("k"))
+    return (sentences.select("doc_id", "sent_id", "sentence").join(tags, "sentence")
             .select("doc_id", "sent_id", "sentence", "k.keyword", "k.priority", "cie10"))
 
 

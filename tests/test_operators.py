@@ -272,9 +272,6 @@ def test_large_lexicon_takes_the_join_path(spark, monkeypatch):
     monkeypatch.setattr(tx, "MAX_INLINE_LEXICON", 1)
     joined = {tuple(r) for r in tx.tag_mentions(sents, lexicon(spark)).collect()}
     assert inline == joined
-    monkeypatch.setattr(tx, "MAX_BROADCAST_LEXICON", 2)
-    with pytest.raises(ValueError):
-        tx.tag_mentions(sents, lexicon(spark))
 
 
 @pytest.mark.parametrize("one_code", [False, True])
