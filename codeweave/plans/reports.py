@@ -141,7 +141,7 @@ def _save_results(spark: SparkSession, root: str, results: list[tuple[int, str,
     rows = []
     for q, name, df in results:
         path = f"{root}/{q:02d}_{name}"
-        write_csv(df.coalesce(1), path)
+        write_csv(df, path)
         rows.append((q, name, path))
     index = spark.createDataFrame(rows, RESULT_SCHEMA)
     counts = reduce(DataFrame.unionByName, [
@@ -153,8 +153,8 @@ def _save_results(spark: SparkSession, root: str, results: list[tuple[int, str,
 def descriptive_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Answer the ten fixed descriptive questions and save one result per question.
 
-    Results are small, bounded by codes, years, states or the top-k of each
-    question, so each is written as a single CSV file.
+    Each result is a folder of CSV files; the phrases with alarm terms grow with the corpus
+    and are written by many tasks.
     """
     f = facts(spark, data_dir)
     cat = catalog(spark, data_dir)

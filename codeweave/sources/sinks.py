@@ -2,7 +2,7 @@
 
 Jobs write into folders they create themselves under an output root (by default
 the shared folder named by ``spark.checkpoint.dir``).  A table is written whole
-by Spark's commit protocol; a rerun writes a new folder, so nothing a job did not
+by Spark's commit protocol; a rerun writes a new version folder below the same root, so nothing a job did not
 create in the same run is ever removed.
 """
 
@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..session import new_run_dir
+from ..session import shared_dir
 
 
 def output_root(spark: SparkSession, out_dir: str | None, name: str) -> str:
-    """``out_dir`` if given, else a fresh folder for this run under the shared folder."""
-    return out_dir.rstrip("/") if out_dir else new_run_dir(spark, name)
+    """``out_dir`` if given, else the folder of this name under the shared folder, the same in every run."""
+    return out_dir.rstrip("/") if out_dir else f"{shared_dir(spark)}/{name}"
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:

@@ -43,7 +43,8 @@ def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame],
     for name, df in tables.items():
         parts = (partition_by or {}).get(name)
         order = (sort_by or {}).get(name)
-        out = df.sortWithinPartitions(*((parts or []) + order)) if order else df
+        out = df.hint("rebalance", *parts) if parts else df  # few files per value, large values split
+        out = out.sortWithinPartitions(*((parts or []) + order)) if order else out
         w = out.write.mode("errorifexists")
         if parts:
             w = w.partitionBy(*parts)

@@ -8,6 +8,8 @@ restarted from the checkpoint without loss or repeats.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,12 @@ from ..sources.sinks import output_root
 from ..sources.tables import read_table, stream_table
 
 
+def _stream_root(spark: SparkSession, out_dir: str | None, job: str, data_dir: str) -> str:
+    """Where a job keeps its output and progress: one folder per job and input, so that the next call resumes."""
+    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return output_root(spark, out_dir, f"{job}-{source}")
+
+
 def tag_stream(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Mentions of a stream of documents; map-only, so each document is tagged once."""
     return tx.tag_mentions(tx.split_sentences(docs), lexicon)
@@ -38,7 +46,7 @@ def run_tag_stream(docs: DataFrame, lexicon: DataFrame, out: str, checkpoint: st
 
 def stream_tag_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Tag corpus documents as they arrive, appending mentions to a table."""
-    root = output_root(spark, out_dir, "stream_tag_corpus")
+    root = _stream_root(spark, out_dir, "stream_tag_corpus", data_dir)
     docs = stream_table(spark, data_dir, "corpus_docs")
     return run_tag_stream(docs, read_table(spark, data_dir, "lexico"), f"{root}/texto_matches",
                           f"{root}/_checkpoint")
@@ -87,6 +95,6 @@ def latest_batch(spark: SparkSession, out: str) -> str:
 
 def stream_visit_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Visit totals per year and code, maintained as raw visit files arrive."""
-    root = output_root(spark, out_dir, "stream_visit_totals")
+    root = _stream_root(spark, out_dir, "stream_visit_totals", data_dir)
     visits = stream_table(spark, data_dir, "urgencias_raw")
     return run_visit_totals(visits, f"{root}/totales", f"{root}/_checkpoint")
