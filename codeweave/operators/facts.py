@@ -167,6 +167,14 @@ def build_fact_tables(deaths_raw: DataFrame, visits_raw: DataFrame,
     return fact_deaths(deaths_raw).unionByName(fact_visits(visits_raw, pattern))
 
 
+def fact_codes(deaths_raw: DataFrame, visits_raw: DataFrame, pattern: str = CODE_PATTERN) -> DataFrame:
+    """Distinct ``(fuente, cie10_code)`` of the fact tables, without building them."""
+    visits = visit_rows(visits_raw).filter(is_valid_code(F.col("cie10_code"), pattern))
+    return (death_rows(clean_wide_deaths(deaths_raw)).select("fuente", "anio", "cie10_code")
+            .unionByName(visits.select("fuente", "anio", "cie10_code"))
+            .filter(F.col("anio").isNotNull()).select("fuente", "cie10_code").distinct())
+
+
 def quarantine_visits(visits_raw: DataFrame, pattern: str = CODE_PATTERN) -> DataFrame:
     """Distinct visit records that the fact build drops, with the reason.
 

@@ -8,7 +8,7 @@ executor only recomputes the last step and plans stay short.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..domain import HIERARCHY_RELATION, UNSPECIFIED_RELATION
@@ -366,3 +366,38 @@ def _relabel(membership: DataFrame, ptr: DataFrame) -> DataFrame:
     out = (membership.join(ptr.withColumnRenamed("c", "community"), "community", "left")
            .select("code", F.coalesce("p", "community").alias("community")))
     return cut_lineage(out)
+
+
+# ---------------------------------------------------------------- attributes and outcomes
+
+def attributed_pairs(edges: DataFrame, vertices: DataFrame) -> DataFrame:
+    """One row per linked pair of codes, with the relation of its last edge and both descriptions."""
+    pairs = (edges.filter(F.col("source") != F.col("target"))
+             .groupBy(F.least("source", "target").alias("code_a"), F.greatest("source", "target").alias("code_b"))
+             .agg(F.max_by(F.struct("rel_type", "evidence"), "fila").alias("edge")))
+    for end in ("a", "b"):
+        names = vertices.select(F.col("code").alias(f"code_{end}"), F.col("descripcion").alias(f"descripcion_{end}"))
+        pairs = pairs.join(names, f"code_{end}", "left")
+    return pairs.select("code_a", "code_b", "edge.rel_type", "edge.evidence", "descripcion_a", "descripcion_b")
+
+
+def centrality_and_deaths(root_codes: DataFrame, degree: DataFrame, between: DataFrame, deaths: DataFrame) -> DataFrame:
+    """Centrality and deaths of every root code, with the rank correlation of both (Spearman's rho).
+
+    ``deaths`` are fact rows; a subtype counts for its root.  Windows span all rows, one per root code.
+    """
+    per_root = (deaths.groupBy(F.substring_index("cie10_code", ".", 1).alias("code")).agg(F.sum("valor").alias("defunciones")))
+    rows = (root_codes.select(F.col("root").alias("code")).join(degree.select("code", "degree"), "code", "left")
+            .join(between.select("code", "betweenness"), "code", "left").join(per_root, "code", "left")
+            .select("code", F.coalesce("degree", F.lit(0)).cast("bigint").alias("degree"),
+                    F.coalesce("betweenness", F.lit(0.0)).alias("betweenness"),
+                    F.coalesce("defunciones", F.lit(0)).cast("bigint").alias("defunciones")))
+
+    def mean_rank(name: str):
+        ties = F.count(F.lit(1)).over(Window.partitionBy(name))
+        return F.rank().over(Window.orderBy(F.col(name).desc())) + (ties - 1) / 2.0
+    ranked = rows.withColumn("rank_degree", mean_rank("degree")).withColumn("rank_deaths", mean_rank("defunciones"))
+    everything = Window.partitionBy()
+    spread = F.stddev_pop("rank_degree").over(everything) * F.stddev_pop("rank_deaths").over(everything)
+    rho = F.try_divide(F.covar_pop("rank_degree", "rank_deaths").over(everything), spread)  # null if a rank never varies
+    return ranked.withColumn("rho", rho).orderBy(F.col("degree").desc(), F.col("betweenness").desc(), "code")

@@ -149,7 +149,8 @@ def clean_mentions(sentences: DataFrame, lexicon: DataFrame, one_code_per_senten
         rows = (sentences.select("doc_id", "sent_id", F.col("sentence").alias("sentence_raw"),
                                  F.explode(found).alias("m"))
                 .select("doc_id", "sent_id", "sentence_raw",
-                        normalize_sentence(F.col("sentence_raw")).alias("sentence_norm"),
+                        # Tied to the mention, so that only tagged sentences are normalized.
+                        F.when(F.col("m").isNotNull(), normalize_sentence(F.col("sentence_raw"))).alias("sentence_norm"),
                         F.col("m.cie10").alias("cie10_code"), F.col("m.priority").alias("priority")))
     return rows.filter((F.col("sentence_norm") != "") & is_valid_code(F.col("cie10_code"), pattern))
 

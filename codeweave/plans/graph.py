@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..domain import DEATHS
+from ..operators import associations as ac
 from ..operators import graph as gr
 from ..operators import profile as pf
 from ..operators import text as tx
 from ..operators import views as vw
 from ..sources import warehouse as wh
 from ..sources.sinks import output_root
-from .inputs import edges, facts, kept, mentions, raw, vertices
+from .inputs import edges, facts, kept, mentions, raw, sentences, vertices
 
 
 def clean_code_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,3 +133,23 @@ def graph_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("rejected", F.lit(0).cast("bigint")),
     ]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def build_code_graph(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the comorbidity graph: linked pairs of codes and the vertices that have links, with their attributes; return the pairs."""
+    k, nodes = kept(spark, data_dir), vertices(spark, data_dir)
+    linked = gr.edge_ends(gr.undirected_edges(k).toDF("source", "target"))
+    version = wh.publish(spark, output_root(spark, out_dir, "comorbidity_graph"), {
+        "aristas": gr.attributed_pairs(k, nodes), "vertices": nodes.join(linked, "code", "left_semi")})
+    return wh.read(spark, version, "aristas")
+
+
+def graph_text_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Substance pairs linked in the graph beside those named together in the notes, to spot emerging combinations."""
+    return ac.graph_and_text_pairs(kept(spark, data_dir), mentions(spark, data_dir), sentences(spark, data_dir))
+
+
+def centrality_vs_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the most central root codes are also those with the most deaths."""
+    return gr.centrality_and_deaths(gr.roots(vertices(spark, data_dir)), degree_centrality(spark, data_dir),
+                                    betweenness_centrality(spark, data_dir), facts(spark, data_dir).where(F.col("fuente") == DEATHS))

@@ -13,7 +13,7 @@ from ..operators import retrieval as rt
 from ..operators import views as vw
 from ..domain import DEATHS, ROOT_CODES, VISITS
 from ..sources import warehouse as wh
-from ..sources.sinks import output_root
+from ..sources.sinks import output_root, write_json
 from .inputs import facts, kept, raw
 from .unified import unified
 
@@ -193,3 +193,28 @@ def route_model_plans(spark: SparkSession, data_dir: str, out_dir: str | None =
                         gr.undirected_edges(kept(spark, data_dir)))
     version = wh.publish(spark, output_root(spark, out_dir, "planes_ejecutados"), {"resultados": results})
     return wh.read(spark, version, "resultados")
+
+
+# Measures that the batch run accepts, by the exact names plans give them.
+ACCEPTED_MEASURES = ("centralidad", "degree_centrality", "betweenness", "aristas", "comunidades", "communities")
+
+
+def model_run_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run all accepted model plans and tell per reply whether its plan ran and how many rows it gave.
+
+    The rows of all results are stored in one table by ``reply_id``, so an empty result leaves nothing behind.  The summary is
+    also written as JSON, where rejected plans carry an error message.
+    """
+    questions = raw(spark, data_dir, "preguntas")
+    plans = rt.parse_replies(raw(spark, data_dir, "respuestas_modelo"), default_fn="centralidad")
+    plans = plans.withColumn("fn", F.when(F.col("tipo") == "grafo", F.col("fn")))
+    accepted = F.coalesce(((F.col("tipo") == "sql") & F.col("codigo_sql").isNotNull()) | F.col("fn").isin(*ACCEPTED_MEASURES), F.lit(False))
+    results = run_plans(plans.where(accepted), questions, facts(spark, data_dir), gr.undirected_edges(kept(spark, data_dir)))
+    version = wh.publish(spark, output_root(spark, out_dir, "corrida_de_planes"), {"resultados": results.where("error is null").drop("error")})
+    rows = wh.read(spark, version, "resultados").groupBy("reply_id").agg(F.count(F.lit(1)).alias("n"))
+    summary = (plans.join(questions.select("question_id", "pregunta"), "question_id", "left").join(rows, "reply_id", "left")
+               .select("reply_id", "question_id", "pregunta", "tipo", "fn", F.when(accepted, "aceptado").otherwise("rechazado").alias("estado"),
+                       F.coalesce("n", F.lit(0)).cast("bigint").alias("n_filas")))
+    message = F.when(F.col("estado") == "rechazado", F.concat(F.lit("plan no admitido: "), F.concat_ws(" ", "tipo", "fn")))
+    write_json(summary.withColumn("error", message), f"{version}/resumen")
+    return summary

@@ -16,6 +16,7 @@ USES = {
     "_fact_rows.sql": ("fact_rows", "visit_records", "death_rows", "death_values", "clean_deaths"),
     "_code_graph.sql": ("nodes_clean", "edges_clean", "kept_edges", "undirected", "root_codes",
                         "subtype_pairs", "related_pairs"),
+    "_states.sql": ("known_states",),
     "_tfidf.sql": ("index_stop", "sentence_terms", "sentence_tf", "sentence_vocab", "sentence_postings"),
 }
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import states as st
+from ..operators import surveillance as sv
 from .graph import _expansion
 from .inputs import facts, raw, vertices
 
@@ -23,3 +24,13 @@ def expanded_totals_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def rates_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deaths and visits per 100,000 inhabitants per state and year."""
     return st.rates(facts(spark, data_dir), raw(spark, data_dir, "entidades"), raw(spark, data_dir, "poblacion"))
+
+
+def endemic_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's visits per state and substance within the range of the five years before."""
+    return sv.endemic_channel(sv.monthly_visits(raw(spark, data_dir, "urgencias_raw"), raw(spark, data_dir, "entidades")))
+
+
+def code_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """States with more deaths or visits per substance than their people's age and sex lead one to expect."""
+    return sv.code_hotspots(facts(spark, data_dir), raw(spark, data_dir, "entidades"), raw(spark, data_dir, "poblacion"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import associations as ac
 from ..operators import profile as pf
 from ..operators import text as tx
 from ..session import cut_lineage
@@ -73,7 +74,8 @@ def alarm_phrases_f16(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mentions_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tx.mentions_by_code(catalog(spark, data_dir))
+    """Text mentions per code, counted as they are tagged."""
+    return tx.mentions_by_code(mentions(spark, data_dir).select("cie10_code", F.lit(1).alias("n_ocurrencias")))
 
 
 def multi_code_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,14 +109,24 @@ def build_sentence_index(spark: SparkSession, data_dir: str, out_dir: str | None
     return wh.read(spark, version, "vocab")
 
 
-def search_sentences(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Top ``k`` corpus sentences per question by TF-IDF cosine."""
-    vocab, postings, stop = _sentence_index(spark, data_dir)
+def search_sentences(spark: SparkSession, data_dir: str, k: int = 10, index_dir: str | None = None) -> DataFrame:
+    """Top ``k`` corpus sentences per question by TF-IDF cosine.
+
+    ``index_dir`` names the output folder of :func:`build_sentence_index`, whose current index is then searched
+    instead of fitting a new one.
+    """
+    version = wh.current_version(spark, index_dir) if index_dir else None
+    if version:
+        vocab, postings = wh.read(spark, version, "vocab"), wh.read(spark, version, "postings")
+        stop = tx._word_list(stop_list(spark, data_dir, "indice"))
+    else:
+        vocab, postings, stop = _sentence_index(spark, data_dir)
     questions = raw(spark, data_dir, "preguntas")
     qv = tx.query_vectors(questions, "question_id", "pregunta", vocab, stop)
     scores = tx.cosine_scores(qv, "question_id", postings, ["doc_id", "sent_id"])
-    top = tx.top_k(scores, "question_id", [tx.ranked_score().desc(), "doc_id", "sent_id"], k)
-    sent = sentences(spark, data_dir)
+    top = cut_lineage(tx.top_k(scores, "question_id", [tx.ranked_score().desc(), "doc_id", "sent_id"], k))
+    found = raw(spark, data_dir, "corpus_docs").join(top.select("doc_id").distinct(), "doc_id", "left_semi")
+    sent = tx.split_sentences(found)
     return (top.join(sent, ["doc_id", "sent_id"])
             .select("question_id", F.col("rank").cast("int"), "doc_id", "sent_id", "sentence", "score"))
 
@@ -124,3 +136,15 @@ def most_repeated_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     tags = tx.tag_mentions(sentences(spark, data_dir), raw(spark, data_dir, "lexico"))
     g = tags.groupBy("cie10", "sentence").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
     return g.orderBy(F.col("n").desc(), "cie10", "sentence").limit(200)
+
+
+def text_code_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of codes tagged in the same sentence, most frequent first."""
+    return (ac.codes_together(mentions(spark, data_dir), F.col("cie10_code"))
+            .orderBy(F.col("n_sentences").desc(), "code_a", "code_b"))
+
+
+def lexicon_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words outside the lexicon that lean most towards a code's sentences, such as slang not yet mapped."""
+    return ac.lexicon_candidates(sentences(spark, data_dir), mentions(spark, data_dir), raw(spark, data_dir, "lexico"),
+                                 stop_list(spark, data_dir, "indice"))

@@ -89,16 +89,18 @@ def read_delimited(spark: SparkSession, paths: list[str] | str, sep: str | None
 
     The delimiter comes from the header line unless given.  The encoding is UTF-8
     unless some line does not decode as UTF-8, in which case it is Latin-1.
-    Quoted fields may hold the delimiter and doubled quotes.
+    Quoted fields may hold the delimiter, doubled quotes and line breaks.  Only files with such line
+    breaks are read whole; all others are split across tasks.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     path = next((p for p in paths if _exists(spark, p)), None)
     if path is None:
         raise MissingInputError(f"none of the inputs exists: {paths}")
     lines = spark.read.text(path)
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    not_utf8, open_quote = lines.agg(F.bool_or(~F.is_valid_utf8(F.col("value"))), F.bool_or(quotes % 2 == 1)).first()
     if encoding is None:
-        bad = lines.filter(~F.is_valid_utf8(F.col("value"))).limit(1).count()
-        encoding = "ISO-8859-1" if bad else "UTF-8"
+        encoding = "ISO-8859-1" if not_utf8 else "UTF-8"
     if sep is None:  # delimiters are ASCII, so the header line counts them in any encoding
         first = lines.first()
         sep = sniff_delimiter(first[0] if first and first[0] else "")
@@ -107,7 +109,7 @@ def read_delimited(spark: SparkSession, paths: list[str] | str, sep: str | None
     # Multi-line parsing decodes the header as UTF-8 whatever the encoding, so the
     # names come from a line-by-line read, which honours it.
     names = reader.csv(path).columns
-    return reader.option("multiLine", True).csv(path).toDF(*names)
+    return reader.option("multiLine", bool(open_quote)).csv(path).toDF(*names)
 
 
 # ---------------------------------------------------------------- text corpora

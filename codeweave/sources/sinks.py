@@ -30,3 +30,8 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 def write_csv(df: DataFrame, path: str) -> None:
     """Headed UTF-8 CSV, for result tables meant for people and spreadsheets."""
     df.write.mode("errorifexists").option("header", True).option("encoding", "UTF-8").csv(path)
+
+
+def write_json(df: DataFrame, path: str) -> None:
+    """One JSON object per line, nulls included."""
+    df.write.mode("errorifexists").option("ignoreNullFields", False).json(path)

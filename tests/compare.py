@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ["urgencias_raw", "defunciones_raw", "nodos_cie10", "aristas_cie10", "lexico", "palabras_vacias",
-          "corpus_docs", "preguntas", "respuestas", "respuestas_modelo"]
+          "corpus_docs", "preguntas", "respuestas", "respuestas_modelo", "entidades", "poblacion"]
 
 
 def data_dir(scale: str) -> str:
