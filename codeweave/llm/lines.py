@@ -12,7 +12,6 @@ from .scratch import Scratch
 # From Thai upwards, where scripts do without spaces, every character starts a shingle.
 SHINGLE = r"(?=(.{1,12}))(?:[!-\u0DFF]{1,8}|\S)\s*"
 BANDS, ROWS = 7, 3
-SLOTS = 1 << 16  # counters of the shingle frequency table, whatever the input
 BLANKS = " \t\r\x0b\x0c\u0085\u00a0\u2028\u2029\u3000"  # trimmed off both ends of a line
 
 
@@ -48,36 +47,11 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
             .where(common >= (F.size("sa") + F.size("sb") - common) * similarity).select("a", "b"))
 
 
-def _second_meetings(sets: DataFrame, groups: DataFrame, similarity: float, scratch: Scratch) -> DataFrame:
-    """Pairs ``(a, b)`` of lines in different groups that may still be similar.
-
-    Lines meet on the rarest of their shingles, as many as no similar pair can miss.  Of the lines that share such a
-    shingle, those outside its largest group meet all that are not in their own group.
-    """
-    def slot(shingle: Column) -> Column:
-        return F.pmod(shingle, F.lit(SLOTS)).cast("int")
-    counts = (sets.select(F.explode("shingles").alias("s")).groupBy(slot(F.col("s")).alias("slot"))
-              .agg(F.least(F.lit(255), F.ceil(F.log2(F.count("*")) * 6)).cast("int").alias("level")))
-    frequency = bytearray(SLOTS)  # one byte per slot, on a logarithmic scale
-    for at, level in counts.collect():
-        frequency[at] = level
-    ordered = F.array_sort(F.transform("shingles", lambda s: F.struct(
-        F.substr(F.lit(frequency), slot(s) + 1, F.lit(1)).alias("level"), s.alias("shingle"))))
-    size = F.size("shingles")
-    needed = F.ceil(size * similarity - 1e-9).cast("int")
-    entries = scratch.save(
-        sets.join(groups, F.col("key") == F.col("member"), "left")
-        .select("key", F.coalesce("root", "key").alias("group"), size.alias("n"), F.posexplode(F.slice(ordered, 1, size - needed + 1)).alias("place", "s"))
-        .select("key", "group", "n", "place", F.col("s.shingle").alias("shingle")), "rare")
-    largest = (entries.groupBy("shingle", "group").count().groupBy("shingle")
-               .agg(F.max(F.struct("count", "group")).alias("top"), F.count("*").alias("groups"))
-               .where("groups > 1").select("shingle", F.col("top.group").alias("main")))
-    mixed = entries.join(largest, "shingle")
-    nx, ny, i, j = F.col("x.n"), F.col("y.n"), F.col("x.place"), F.col("y.place")
-    most = F.least(i, j) + 1 + F.least(nx - i, ny - j) - 1  # common shingles at best
-    return (mixed.where("group != main").alias("x").join(mixed.alias("y"), "shingle")
-            .where((F.col("x.group") != F.col("y.group")) & (most >= (nx + ny - most) * similarity))
-            .select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct())
+def _meetings(entries: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)``: each line of a bucket with the bucket's two leaders, never with all others."""
+    crowded = entries.groupBy("bucket").agg(F.min("key").alias("lo"), F.max("key").alias("hi")).where("lo < hi")
+    return (entries.join(crowded, "bucket").select("key", F.explode(F.array("lo", "hi")).alias("leader")).where("key != leader")
+            .select(F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b")).distinct())
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8) -> DataFrame:
@@ -89,9 +63,10 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     shingles is ``similarity`` or more.  Of all lines linked directly or over others, the first
     one stays: that of the smallest id and lowest line number.
 
-    Candidates come from bands of a MinHash signature; in each bucket every line is first compared with
-    two leaders, never with all others.  Lines that shared a bucket but are still in different groups then meet
-    on their rarest shingles, so no similar pair among them is missed.  Each comparison is exact.  Lines from rows with a null id
+    Candidates come from bands of a MinHash signature; in each bucket every line is compared with
+    two leaders, never with all others.  Lines that only share a common phrase can keep similar ones from
+    meeting there, so lines with company meet again in the narrow buckets of any two bands.  Each comparison is exact.
+    Lines from rows with a null id
     are compared with nothing.
     """
     scratch = Scratch(docs.sparkSession, "lines")
@@ -100,19 +75,16 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     lines = source.withColumn("line", F.btrim("line", F.lit(BLANKS))).where("line != ''").withColumn("key", F.xxhash64("line"))
     signed = scratch.save(with_bands(lines).select("id", "text_hash", "line_no", "key", "bands"), "signed")
 
-    entries = signed.select("key", F.explode("bands").alias("band"))
-    crowded = entries.groupBy("band").agg(F.min("key").alias("lo"), F.max("key").alias("hi")).where("lo < hi")
-    pairs = scratch.save(
-        entries.join(crowded, "band").select("key", F.explode(F.array("lo", "hi")).alias("leader")).where("key != leader")
-        .select(F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b")).distinct(), "pairs")
+    pairs = scratch.save(_meetings(signed.select("key", F.explode("bands").alias("bucket"))), "pairs")
     compared = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    sets = scratch.save(lines.select("key", "line").join(compared, "key", "left_semi").groupBy("key").agg(F.first("line").alias("line"))
-                        .select("key", shingles(F.col("line")).alias("shingles")), "sets")
-    links = scratch.save(_verified(pairs, sets, similarity), "links")
-    rest = _second_meetings(sets, connected_components(links, scratch, "first"), similarity, scratch).join(pairs, ["a", "b"], "left_anti")
-    more = scratch.save(_verified(rest, sets, similarity), "more")
-    groups = connected_components(links.unionByName(more), scratch, "all")
-    scratch.drop("pairs", "sets", "rare")
+    sets = scratch.save(with_bands(lines.select("key", "line").join(compared, "key", "left_semi").groupBy("key").agg(F.first("line").alias("line")))
+                        .select("key", "bands", shingles(F.col("line")).alias("shingles")), "sets")
+    two_bands = F.flatten(F.transform("bands", lambda a, i: F.transform(
+        F.slice("bands", i + 2, F.size("bands")), lambda b: F.xxhash64(a, b))))
+    again = _meetings(sets.select("key", F.explode(two_bands).alias("bucket")))
+    links = scratch.save(_verified(pairs.unionByName(again).distinct(), sets, similarity), "links")
+    groups = connected_components(links, scratch)
+    scratch.drop("pairs", "sets", "links")
 
     here = F.struct("id", "text_hash", "line_no")
     grouped = (signed.select("id", "text_hash", "line_no", "key").join(groups, F.col("key") == F.col("member"), "left")
