@@ -66,8 +66,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Candidates come from bands of a MinHash signature; in each bucket every line is compared with
     two leaders, never with all others.  Lines that only share a common phrase can keep similar ones from
     meeting there, so lines with company meet again in the narrow buckets of any two bands.  Each comparison is exact.
-    Lines from rows with a null id
-    are compared with nothing.
+    Lines from rows with a null id are compared with nothing.
     """
     scratch = Scratch(docs.sparkSession, "lines")
     source = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
