@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from .components import connected_components
 from .scratch import Scratch
 
-# Twelve characters from the start of every word, and from every eighth character of a longer one.
-# From Thai upwards, where scripts do without spaces, every character starts a shingle.
-SHINGLE = r"(?=(.{1,12}))(?:[!-\u0DFF]{1,8}|\S)\s*"
+# Five characters from every position; a shorter line is one shingle.
+SHINGLE = r"(?s)(?=(.{5}|^.{1,4}\z))."
 BANDS, ROWS = 7, 3
 BLANKS = " \t\r\x0b\x0c\u0085\u00a0\u2028\u2029\u3000"  # trimmed off both ends of a line
 
