@@ -11,6 +11,8 @@ from .scratch import Scratch
 # Five characters from every position; a shorter line is one shingle.
 SHINGLE = r"(?s)(?=(.{5}|^.{1,4}\z))."
 BANDS, ROWS = 7, 3
+AGREE = 10  # of the 21 parts of two signatures; a pair at similarity 0.8 has fewer less than once in a thousand times
+BLOCK = 1024  # lines of a bucket that meet another block in one step
 BLANKS = " \t\r\x0b\x0c\u0085\u00a0\u2028\u2029\u3000"  # trimmed off both ends of a line
 
 
@@ -19,38 +21,73 @@ def shingles(line: Column) -> Column:
     return F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(SHINGLE), 1), lambda s: F.xxhash64(s)))
 
 
-def with_bands(lines: DataFrame) -> DataFrame:
-    """Add ``bands``: one hash per band of the line's MinHash signature.
+def with_signature(lines: DataFrame) -> DataFrame:
+    """Add ``signature``: the line's MinHash signature, 32 bits a part.
 
     The signature takes one permutation: the hash range is cut in equal bins, each gives its
     least hash, an empty one null.  Bin edges are sorted in among the hashes, so that the
-    value after an edge is the minimum of its bin.  A band with empty bins only gives no hash.
+    value after an edge is the minimum of its bin.
     """
     bins = BANDS * ROWS
     edges = [-(1 << 63) + i * ((1 << 64) // bins) for i in range(bins)]
     after = [*edges[1:], edges[0]]
     values = F.array(*[F.nullif(F.get("_ordered", F.array_position("_ordered", F.lit(e)).cast("int")), F.lit(n))
                        for e, n in zip(edges, after)])
-    parts = [F.slice("_values", b * ROWS + 1, ROWS) for b in range(BANDS)]
-    bands = F.array(*[F.when(F.array_min(p).isNotNull(), F.xxhash64(F.lit(b), p)) for b, p in enumerate(parts)])
+    short = F.transform("_values", lambda v: (v.bitwiseAND(F.lit((1 << 32) - 1)) - F.lit(1 << 31)).cast("int"))
     # Column by column: each step is used many times by the next and must not be repeated for every use.
     return (lines.withColumn("_ordered", F.sort_array(F.concat(shingles(F.col("line")), F.array(*[F.lit(e) for e in edges]))))
-            .withColumn("_values", values).withColumn("bands", F.array_compact(bands)).drop("_ordered", "_values"))
+            .withColumn("_values", values).withColumn("signature", short).drop("_ordered", "_values"))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+def _buckets() -> Column:
+    """One hash per band of the signature; a band with empty bins only gives none."""
+    parts = [F.slice("signature", b * ROWS + 1, ROWS) for b in range(BANDS)]
+    return F.explode(F.array_compact(F.array(*[F.when(F.array_min(p).isNotNull(), F.xxhash64(F.lit(b), p)) for b, p in enumerate(parts)])))
+
+
+def _agree(x: str, y: str) -> Column:
+    """Whether two signatures have enough in common for an exact comparison."""
+    same = [F.col(x)[i].eqNullSafe(F.col(y)[i]).cast("int") for i in range(BANDS * ROWS)]
+    return sum(same[1:], same[0]) >= AGREE
+
+
+def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """Pairs ``(a, b)`` whose exact similarity reaches the limit."""
+    named = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    texts = lines.select("key", "line").join(named, "key", "left_semi").dropDuplicates(["key"])
     common = F.size(F.array_intersect("sa", "sb"))
-    return (pairs.join(sets.select(F.col("key").alias("a"), F.col("shingles").alias("sa")), "a")
-            .join(sets.select(F.col("key").alias("b"), F.col("shingles").alias("sb")), "b")
+    return (pairs.join(texts.select(F.col("key").alias("a"), F.col("line").alias("la")), "a")
+            .join(texts.select(F.col("key").alias("b"), F.col("line").alias("lb")), "b")
+            .select("a", "b", shingles(F.col("la")).alias("sa"), shingles(F.col("lb")).alias("sb"))
             .where(common >= (F.size("sa") + F.size("sb") - common) * similarity).select("a", "b"))
 
 
-def _meetings(entries: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)``: each line of a bucket with the bucket's two leaders, never with all others."""
+def _meetings(signed: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)``: each line of a bucket with the bucket's two leaders."""
+    entries = signed.select("key", _buckets().alias("bucket"))
     crowded = entries.groupBy("bucket").agg(F.min("key").alias("lo"), F.max("key").alias("hi")).where("lo < hi")
-    return (entries.join(crowded, "bucket").select("key", F.explode(F.array("lo", "hi")).alias("leader")).where("key != leader")
-            .select(F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b")).distinct())
+    pairs = (entries.join(crowded, "bucket").select("key", F.explode(F.array("lo", "hi")).alias("leader")).where("key != leader")
+             .select(F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b")).distinct())
+    return (pairs.join(signed.select(F.col("key").alias("a"), F.col("signature").alias("sa")), "a")
+            .join(signed.select(F.col("key").alias("b"), F.col("signature").alias("sb")), "b").where(_agree("sa", "sb")).select("a", "b"))
+
+
+def _late_meetings(signed: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` of all lines that share a bucket but no group yet.
+
+    A crowded bucket is cut into blocks, and every pair of blocks is a step of its own.
+    """
+    entries = (signed.join(groups, F.col("key") == F.col("member"), "left")
+               .select("key", "signature", F.coalesce("root", "key").alias("group"), _buckets().alias("bucket")))
+    mixed = (entries.groupBy("bucket").agg(F.count("*").alias("lines"), F.min("group").alias("lo"), F.max("group").alias("hi"))
+             .where("lo < hi").select("bucket", F.ceil(F.col("lines") / BLOCK).cast("int").alias("blocks")))
+    placed = (entries.join(mixed, "bucket").withColumn("block", F.pmod(F.xxhash64("key", F.lit(1)), F.col("blocks")).cast("int"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+    x = placed.select("bucket", F.col("block").alias("left"), F.col("other").alias("right"),
+                      F.col("key").alias("a"), F.col("group").alias("ga"), F.col("signature").alias("sa"))
+    y = placed.select("bucket", F.col("other").alias("left"), F.col("block").alias("right"),
+                      F.col("key").alias("b"), F.col("group").alias("gb"), F.col("signature").alias("sb"))
+    return x.join(y, ["bucket", "left", "right"]).where((F.col("a") < F.col("b")) & (F.col("ga") != F.col("gb")) & _agree("sa", "sb")).select("a", "b").distinct()
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8) -> DataFrame:
@@ -62,27 +99,25 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     shingles is ``similarity`` or more.  Of all lines linked directly or over others, the first
     one stays: that of the smallest id and lowest line number.
 
-    Candidates come from bands of a MinHash signature; in each bucket every line is compared with
-    two leaders, never with all others.  Lines that only share a common phrase can keep similar ones from
-    meeting there, so lines with company meet again in the narrow buckets of any two bands.  Each comparison is exact.
+    Candidates come from bands of a MinHash signature.  In each bucket every line is first compared with two
+    leaders; afterwards only lines that are not yet in one group are compared with each other, so a large family of
+    copies never expands into all its pairs.  Each comparison is exact.
     Lines from rows with a null id are compared with nothing.
     """
     scratch = Scratch(docs.sparkSession, "lines")
     source = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.posexplode(F.split(text_col, "\n", -1)).alias("line_no", "line"))
     lines = source.withColumn("line", F.btrim("line", F.lit(BLANKS))).where("line != ''").withColumn("key", F.xxhash64("line"))
-    signed = scratch.save(with_bands(lines).select("id", "text_hash", "line_no", "key", "bands"), "signed")
-
-    pairs = scratch.save(_meetings(signed.select("key", F.explode("bands").alias("bucket"))), "pairs")
-    compared = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    sets = scratch.save(with_bands(lines.select("key", "line").join(compared, "key", "left_semi").groupBy("key").agg(F.first("line").alias("line")))
-                        .select("key", "bands", shingles(F.col("line")).alias("shingles")), "sets")
-    two_bands = F.flatten(F.transform("bands", lambda a, i: F.transform(
-        F.slice("bands", i + 2, F.size("bands")), lambda b: F.xxhash64(a, b))))
-    again = _meetings(sets.select("key", F.explode(two_bands).alias("bucket")))
-    links = scratch.save(_verified(pairs.unionByName(again).distinct(), sets, similarity), "links")
-    groups = connected_components(links, scratch)
-    scratch.drop("pairs", "sets", "links")
+    signed = scratch.save(with_signature(lines).select("id", "text_hash", "line_no", "key", "signature"), "signed")
+    distinct = scratch.save(signed.select("key", "signature").dropDuplicates(["key"]), "distinct")
+
+    pairs = scratch.save(_meetings(distinct), "pairs")
+    links = scratch.save(_verified(pairs, lines, similarity), "links")
+    met = connected_components(links, scratch, "met")
+    late = scratch.save(_late_meetings(distinct, met).join(pairs, ["a", "b"], "left_anti"), "late")
+    more = scratch.save(_verified(late, lines, similarity), "more")
+    groups = connected_components(links.unionByName(more), scratch)
+    scratch.drop("distinct", "pairs", "links", "late", "more")
 
     here = F.struct("id", "text_hash", "line_no")
     grouped = (signed.select("id", "text_hash", "line_no", "key").join(groups, F.col("key") == F.col("member"), "left")
