@@ -1,6 +1,6 @@
 """Jobs over a text collection: each reads its tables under a data folder and returns one result.
 
-Tables: ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality), ``benchmark``
+Tables: ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic), ``benchmark``
 (item_id, text), ``embeddings`` (vec_id, embedding, label).
 """
 
@@ -17,7 +17,10 @@ from .mixing import mix_sources
 from .passages import repeated_passages as passages
 from .personal_data import scan_personal_data
 from .quality import classify_quality
+from .resampling import resample
 from .secrets import scan_secrets
+from .toxicity import classify_toxicity
+from .whitening import whiten
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -72,3 +75,18 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """E-mail and IP addresses, card, phone and account numbers in every document."""
     return scan_personal_data(_table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding in whitened coordinates along the 16 leading principal components."""
+    return whiten(_table(spark, data_dir, "embeddings"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; the labels of a third of them are held out to measure accuracy."""
+    return classify_toxicity(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn in favour of those whose words resemble the benchmark's."""
+    return resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
