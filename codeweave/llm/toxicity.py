@@ -78,18 +78,14 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _distinct_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """(text, feature) of every distinct n-gram feature of every text."""
-    owners, features = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    last = np.empty(1 << BITS, np.int64)
-    for i, text in enumerate(texts):
+def _distinct_features(texts: list[str]) -> Iterator[np.ndarray]:
+    """The distinct n-gram features of each text."""
+    last = np.empty(1 << BITS, np.int32)
+    for text in texts:
         found = np.concatenate([np.zeros(0, np.int32), *[f for *_, f in char_ngrams(pa.array([text]))]])
-        place = np.arange(len(found))
+        place = np.arange(len(found), dtype=np.int32)
         last[found] = place  # one place per feature, that written last
-        found = found[last[found] == place]
-        owners.append(np.full(len(found), i))
-        features.append(found)
-    return np.concatenate(owners), np.concatenate(features)
+        yield found[last[found] == place]
 
 
 def fit(texts: list[str], toxic: np.ndarray, min_docs: int = 3, min_z: float = 3.0, steps: int = 300, rate: float = 0.1,
@@ -100,15 +96,16 @@ def fit(texts: list[str], toxic: np.ndarray, min_docs: int = 3, min_z: float = 3
     documents, or with a ratio less than ``min_z`` standard errors from zero, are left out.  A document's sum is divided
     by the root of its number of features, so that long documents aren't suspicious for their length.
     """
-    doc, feature = _distinct_features(texts)
     n_toxic, n_other = int(toxic.sum()), int((~toxic).sum())
-    with_it = np.bincount(feature[toxic[doc]], minlength=1 << BITS) + 1
-    without = np.bincount(feature[~toxic[doc]], minlength=1 << BITS) + 1
+    with_it, without = np.ones(1 << BITS), np.ones(1 << BITS)
+    for is_toxic, found in zip(toxic, _distinct_features(texts)):
+        (with_it if is_toxic else without)[found] += 1
     ratio = np.log(with_it / (n_toxic + 2)) - np.log(without / (n_other + 2))
     telling = (np.abs(ratio) >= min_z * np.sqrt(1 / with_it + 1 / without)) & (with_it + without >= min_docs + 2)
     features = np.flatnonzero(telling)
-    keep = telling[feature]
-    doc, column = doc[keep], np.searchsorted(features, feature[keep])
+    # Few features tell anything, so a second look at the texts takes less memory than keeping all features of all texts.
+    kept = [np.searchsorted(features, found[telling[found]]) for found in _distinct_features(texts)]
+    doc, column = np.repeat(np.arange(len(texts)), list(map(len, kept))), np.concatenate(kept)
     count = np.bincount(doc, minlength=len(texts))
     x = ratio[features][column] / np.sqrt(count[doc])
     share = np.where(toxic, 0.5 / n_toxic, 0.5 / n_other)
