@@ -14,7 +14,7 @@ from .words import byte_table, slices
 
 WIDTHS = (3, 4, 5, 6)  # characters of an n-gram
 BITS = 20  # n-grams are hashed to 2**BITS features
-SAMPLE_ROWS = 8000  # labelled documents that the model is fitted on, at most about
+SAMPLE_ROWS = 4000  # labelled documents that the model is fitted on, at most about
 SAMPLE_CHARS = 50_000  # longer documents are scored but not learned from, so that the sample stays small
 TOXIC_FROM = 0.7
 _SPACE = byte_table("space")
@@ -88,8 +88,8 @@ def _distinct_features(texts: list[str]) -> Iterator[np.ndarray]:
         yield found[last[found] == place]
 
 
-def fit(texts: list[str], toxic: np.ndarray, min_docs: int = 3, min_z: float = 3.0, steps: int = 300, rate: float = 0.1,
-        ridge: float = 1e-4) -> ToxicityModel:
+def fit(texts: list[str], toxic: np.ndarray, min_docs: int = 3, min_z: float = 3.0, epochs: int = 12, rate: float = 0.1,
+        ridge: float = 1e-4, batch: int = 64, seed: int = 5) -> ToxicityModel:
     """Logistic regression on n-gram presence times log-count ratio, both classes with equal weight.
 
     The ratio compares the shares of toxic and of other documents that hold a feature.  Features in fewer than ``min_docs``
@@ -104,21 +104,25 @@ def fit(texts: list[str], toxic: np.ndarray, min_docs: int = 3, min_z: float = 3
     telling = (np.abs(ratio) >= min_z * np.sqrt(1 / with_it + 1 / without)) & (with_it + without >= min_docs + 2)
     features = np.flatnonzero(telling)
     # Few features tell anything, so a second look at the texts takes less memory than keeping all features of all texts.
-    kept = [np.searchsorted(features, found[telling[found]]) for found in _distinct_features(texts)]
-    doc, column = np.repeat(np.arange(len(texts)), list(map(len, kept))), np.concatenate(kept)
-    count = np.bincount(doc, minlength=len(texts))
-    x = ratio[features][column] / np.sqrt(count[doc])
-    share = np.where(toxic, 0.5 / n_toxic, 0.5 / n_other)
+    columns = [np.searchsorted(features, found[telling[found]]).astype(np.int32) for found in _distinct_features(texts)]
+    share = np.where(toxic, 0.5 / n_toxic, 0.5 / n_other) * len(texts) / batch
+    ratio = ratio[features]
     weights, bias = np.zeros(len(features)), 0.0
-    squares, bias_square = np.full(len(features), 1e-18), 1e-18
-    for _ in range(steps):  # gradient descent with steps scaled per feature
-        error = (_sigmoid(np.bincount(doc, weights=x * weights[column], minlength=len(texts)) + bias) - toxic) * share
-        gradient = np.bincount(column, weights=x * error[doc], minlength=len(features)) + ridge * weights
-        squares += gradient ** 2
-        bias_square += error.sum() ** 2
-        weights -= rate * gradient / np.sqrt(squares)
-        bias -= rate * error.sum() / np.sqrt(bias_square)
-    return ToxicityModel(features, weights * ratio[features], float(bias))
+    squares, bias_square = np.full(len(features), 1e-12), 1e-12
+    rng = np.random.default_rng(seed)
+    for _ in range(epochs):  # stochastic gradient descent with steps scaled per feature
+        for rows in np.array_split(rng.permutation(len(texts)), -(-len(texts) // batch)):
+            count = np.array([len(columns[i]) for i in rows])
+            doc, column = np.repeat(np.arange(len(rows)), count), np.concatenate([columns[i] for i in rows])
+            x = ratio[column] / np.sqrt(count[doc])
+            score = np.bincount(doc, weights=x * weights[column], minlength=len(rows)) + bias
+            error = (_sigmoid(score) - toxic[rows]) * share[rows]
+            gradient = np.bincount(column, weights=x * error[doc], minlength=len(features)) + ridge * weights
+            squares += gradient ** 2
+            bias_square += error.sum() ** 2
+            weights -= rate * gradient / np.sqrt(squares)
+            bias -= rate * error.sum() / np.sqrt(bias_square)
+    return ToxicityModel(features, weights * ratio, float(bias))
 
 
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
