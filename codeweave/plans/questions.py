@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 from ..operators import analytics as an
 from ..operators import graph as gr
 from ..operators import retrieval as rt
+from ..operators import text as tx
 from ..operators import views as vw
 from ..domain import DEATHS, ROOT_CODES, VISITS
+from ..functions.text import normalize_question
+from ..session import cut_lineage
 from ..sources import warehouse as wh
 from ..sources.sinks import output_root, write_json
-from .inputs import facts, kept, raw
+from .inputs import facts, kept, mentions, raw, stop_list
+from .text import ALARM_STEMS
 from .unified import unified
 
 
@@ -34,24 +38,30 @@ def fact_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def saved_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Descriptive result tables as ``(table_name, row_no, line)``, for predictive context."""
-    f = facts(spark, data_dir)
-    tables = {
-        "crecimiento_absoluto": (an.absolute_growth(f), ["cie10_code"]),
-        "crecimiento_relativo": (an.relative_growth(f), ["cie10_code"]),
-        "defunciones_f10_anuales": (an.yearly_series(f, DEATHS, "F10", 2011, 2016), ["anio", "sexo"]),
-        "pronostico_f10": (an.linear_forecast(f), ["modelo"]),
-        "tendencias": (an.trend(f), ["cie10_code"]),
-        "urgencias_por_anio_codigo": (f.filter(F.col("fuente") == VISITS)
-                                      .groupBy("anio", F.substring("cie10_code", 1, 3).alias("cie10_code"))
-                                      .agg(F.sum("valor").alias("total")), ["anio", "cie10_code"]),
-    }
-    return reduce(DataFrame.unionByName, [rt.result_lines(n, df, o) for n, (df, o) in tables.items()])
+    """First rows of the descriptive results over facts and texts, as context for predictive questions."""
+    f = cut_lineage(facts(spark, data_dir))
+    m = cut_lineage(mentions(spark, data_dir))
+    phrases = cut_lineage(tx.phrase_catalog(m))
+    stop = stop_list(spark, data_dir, "frecuencias")
+    return rt.first_rows({
+        "yearly_deaths_f10": an.yearly_series(f, DEATHS, "F10", 2011, 2016),
+        "rank_states_f12_visits": an.rank_dimension(f, VISITS, "entidad_norm", "F12", year=2015),
+        "code_share_f14": an.code_share(f, DEATHS, "F14", 2015),
+        "rank_age_bands_f15_deaths": an.rank_dimension(f, DEATHS, "edad_quinquenal", "F15"),
+        "absolute_growth": an.absolute_growth(f, 2011, 2016, 10),
+        "top_words_f10": tx.word_frequencies(phrases.where("cie10_code = 'F10'"), stop, 15, weighted=True),
+        "top_dependence_words_f11": tx.word_frequencies(tx.filter_phrases(phrases, "F11", ("dependen",)), stop, 20),
+        "mentions_by_code": tx.mentions_by_code(phrases),
+        "multi_code_share": tx.multi_code_share(m),
+        "rank_states_f16_visits": an.rank_dimension(f, VISITS, "entidad_norm", "F16"),
+        "alarm_phrases_f16": tx.filter_phrases(phrases, "F16", ALARM_STEMS)
+        .select("phrase_hash", "cie10_code", "sentence_norm", "n_ocurrencias").orderBy("phrase_hash"),
+    })
 
 
 def table_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """First rows of a saved result table for each predictive question."""
-    return rt.table_context(raw(spark, data_dir, "preguntas"), saved_results(spark, data_dir), 15)
+    return rt.table_context(raw(spark, data_dir, "preguntas"), saved_results(spark, data_dir))
 
 
 def _hybrid_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,17 +101,31 @@ def answer_hybrid_questions(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def answer_predictive_questions(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                 model_fn=rt.extractive_model) -> DataFrame:
-    """Attach saved result tables and evidence to predictive questions and store the answers."""
+    """Attach a saved result table, the earlier answer and text evidence to each predictive question; store the model's answers."""
     root = output_root(spark, out_dir, "respuestas_predictivas")
     questions = raw(spark, data_dir, "preguntas").filter(F.col("estrategia") == "predictiva")
-    ctx = table_context(spark, data_dir).select("question_id", F.col("contexto").alias("block"))
+    tables = rt.table_context(questions, saved_results(spark, data_dir))
+    earlier = rt.stored_answers(raw(spark, data_dir, "respuestas"))
+    ctx = (tables.join(questions.select("question_id", normalize_question(F.col("pregunta")).alias("norm_q")), "question_id")
+           .join(earlier, "norm_q", "left")
+           .select("question_id", F.concat_ws("\n", F.concat("tabla", F.lit(":")), "contexto",
+                                              F.concat(F.lit("Respuesta anterior: "), "respuesta_guardada")).alias("block")))
     evidence = rt.retrieve_evidence(questions, retrieval_corpus(spark, data_dir), 6)
-    prompts = rt.assemble_prompts(questions, evidence, ctx)
-    answers = rt.generate_answers(prompts, model_fn)
+    answers = rt.generate_answers(rt.assemble_prompts(questions, evidence, ctx), model_fn)
     version = wh.publish(spark, root, {"respuestas": answers.withColumnRenamed("contexto", "contexto_sql")})
     return wh.read(spark, version, "respuestas")
 
 
+def answer_open_questions(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                          model_fn=rt.extractive_model) -> DataFrame:
+    """Answer all questions, taking stored answers where there are any and asking the model for each open text once.
+
+    New answers are kept under the output folder, so later runs don't ask for them again.
+    """
+    ledger = f"{output_root(spark, out_dir, 'preguntas_abiertas')}/respuestas_nuevas"
+    return rt.answer_open_questions(raw(spark, data_dir, "preguntas"), raw(spark, data_dir, "respuestas"), ledger, model_fn)
+
+
 def parse_model_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     return rt.parse_replies(raw(spark, data_dir, "respuestas_modelo"))
 

@@ -68,3 +68,48 @@ def test_visit_stream_resumes_without_an_output_folder(spark, sf001):
     first = stream_visit_totals(spark, sf001)
     again = stream_visit_totals(spark, sf001)
     assert first.inputFiles() == again.inputFiles()
+
+
+def test_result_tables_are_dealt_in_turn(spark):
+    """Ids with gaps, other strategies in between, and a table without rows."""
+    def table(n):
+        return spark.createDataFrame([(i, None if i == 2 else f"v{i}") for i in range(n)], "a int, b string").orderBy(F.desc("a"))
+    tables = rt.first_rows({"larga": table(20), "vacia": table(0), "corta": table(3)}, rows=15)
+    questions = spark.createDataFrame([(i, "predictiva" if i % 3 else "hibrida") for i in (9, 40, 7, 3, 100, -5, 8)],
+                                      "question_id long, estrategia string").repartition(4)
+    got = {r.question_id: r for r in rt.table_context(questions, tables).collect()}
+    assert [(i, got[i].tabla, got[i].n_filas) for i in sorted(got)] == [
+        (-5, "larga", 15), (7, "corta", 3), (8, "larga", 15), (40, "corta", 3), (100, "larga", 15)]
+    assert got[7].contexto == "a,b\n2,\n1,v1\n0,v0"
+    assert got[8].contexto.splitlines()[1:] == [f"{i},v{i}" for i in range(19, 4, -1)]
+    none = rt.table_context(questions, tables.limit(0)).collect()
+    assert {(r.tabla, r.n_filas) for r in none} == {(None, 0)} and len(none) == 5
+
+
+def test_only_open_questions_are_asked(spark, tmp_path):
+    asked = str(tmp_path / "asked")
+    ledger = str(tmp_path / "ledger")
+
+    def model(prompts: pd.Series) -> pd.Series:
+        with open(asked, "a") as f:
+            f.writelines(p.split("Consulta: ")[1].split("\n")[0] + "\n" for p in prompts)
+        if prompts.str.contains("falla").any():
+            raise ValueError("refused")
+        return "nueva: " + prompts.str.len().astype(str)
+    questions = [(1, "¿Uno?"), (2, " ¿uno? "), (3, "¿Dos?"), (4, "¿DOS?"), (5, "¿Tres?"), (6, "esto falla")]
+    answers = [("b.csv", "¿uno?", "segunda"), ("a.csv", "¿UNO?", "primera"), ("0.csv", "¿Uno?", "  "), ("c.csv", "¿Tres?", "\n")]
+
+    def run(rows):
+        return {r.question_id: r for r in rt.answer_open_questions(
+            spark.createDataFrame(rows, "question_id long, pregunta string"),
+            spark.createDataFrame(answers, "archivo string, pregunta string, respuesta string"), ledger, model).collect()}
+    got = run(questions)
+    assert [got[i].estado for i in range(1, 7)] == ["guardada"] * 2 + ["nueva"] * 4
+    assert (got[2].archivo, got[2].respuesta_guardada, got[2].respuesta_nueva) == ("a.csv", "primera", None)
+    assert got[3].respuesta_nueva and got[3].respuesta_nueva == got[4].respuesta_nueva and got[5].respuesta_nueva and not got[6].respuesta_nueva
+    first = open(asked).read().splitlines()
+    assert len([q for q in first if "falla" not in q]) == 2
+    again = run(questions + [(7, "¿Cuatro?")])
+    new = open(asked).read().splitlines()[len(first):]
+    assert {q for q in new if "falla" not in q} == {"¿Cuatro?"}
+    assert {i: r for i, r in again.items() if i < 7} == got
