@@ -38,7 +38,8 @@ def parse_count(text: Column) -> Column:
     whole = F.regexp_extract(t, r"^([+-]?)([0-9]*)", 2)
     sign = F.when(F.startswith(t, F.lit("-")), F.lit(-1)).otherwise(F.lit(1))
     value = F.coalesce(F.when(whole == "", F.lit("0")).otherwise(whole).try_cast("bigint"), F.lit(0))
-    return F.when(t.rlike(_DECIMAL), sign * value)
+    # Most counts are plain whole numbers, which a cast reads much faster.
+    return F.coalesce(text.try_cast("bigint"), F.when(t.rlike(_DECIMAL), sign * value))
 
 
 def parse_iso_date(text: Column) -> Column:

@@ -11,6 +11,7 @@ frequencies and search scores.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -67,12 +68,12 @@ def _lexicon_rows(lexicon: DataFrame, clean: bool) -> list[tuple[int, str, str]]
     return [(r["priority"], r["keyword"], r["code"]) for r in rows]
 
 
-def _mention_array(sentence: Column, entries: list[tuple[int, str, str]]) -> Column:
-    """Array of ``(priority, cie10, keyword)``, one per code with a keyword in the sentence.
+def _mention_array(low: Column, entries: list[tuple[int, str, str]]) -> Column:
+    """Array of ``(priority, cie10, keyword)``, one per code with a keyword in the lower-cased sentence ``low``.
 
+    ``low`` should be a plain column: it is used once per keyword.
     Priority comes first so that ``array_min`` picks the lowest-priority mention.
     """
-    low = F.lower(sentence)
     by_code: dict[str, list[tuple[int, str]]] = {}
     for prio, kw, code in entries:
         by_code.setdefault(code, []).append((prio, kw))
@@ -120,8 +121,8 @@ def tag_mentions(sentences: DataFrame, lexicon: DataFrame) -> DataFrame:
     entries = _lexicon_rows(lexicon, clean=False)
     if not entries and lexicon.limit(1).count():
         return _tag_by_join(sentences, lexicon, clean=False)
-    m = sentences.select("doc_id", "sent_id", "sentence",
-                         F.explode(_mention_array(F.col("sentence"), entries)).alias("m"))
+    m = (sentences.withColumn("_low", F.lower("sentence"))
+         .select("doc_id", "sent_id", "sentence", F.explode(_mention_array(F.col("_low"), entries)).alias("m")))
     return m.select("doc_id", "sent_id", "sentence", "m.keyword", "m.priority", "m.cie10")
 
 
@@ -143,15 +144,18 @@ def clean_mentions(sentences: DataFrame, lexicon: DataFrame, one_code_per_senten
             w = Window.partitionBy("doc_id", "sent_id").orderBy("priority")
             rows = rows.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
     else:
-        found = _mention_array(F.col("sentence"), entries)
+        found = _mention_array(F.col("_low"), entries)
         if one_code_per_sentence:
             found = F.filter(F.array(F.array_min(found)), lambda x: x.isNotNull())
-        rows = (sentences.select("doc_id", "sent_id", F.col("sentence").alias("sentence_raw"),
-                                 F.explode(found).alias("m"))
+        rows = (sentences.withColumn("_low", F.lower("sentence"))
+                .select("doc_id", "sent_id", F.col("sentence").alias("sentence_raw"), F.explode(found).alias("m"))
                 .select("doc_id", "sent_id", "sentence_raw",
                         # Tied to the mention, so that only tagged sentences are normalized.
                         F.when(F.col("m").isNotNull(), normalize_sentence(F.col("sentence_raw"))).alias("sentence_norm"),
                         F.col("m.cie10").alias("cie10_code"), F.col("m.priority").alias("priority")))
+        if all(re.search("[A-Za-z0-9]", kw) for _, kw, _ in entries):
+            # A sentence with such a keyword has a normal form, so it need not be computed for a filter as well.
+            return rows.filter(is_valid_code(F.col("cie10_code"), pattern))
     return rows.filter((F.col("sentence_norm") != "") & is_valid_code(F.col("cie10_code"), pattern))
 
 

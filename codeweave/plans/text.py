@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import associations as ac
 from ..operators import profile as pf
+from ..operators import search as se
 from ..operators import text as tx
 from ..session import cut_lineage
 from ..sources import warehouse as wh
@@ -105,7 +106,9 @@ def build_sentence_index(spark: SparkSession, data_dir: str, out_dir: str | None
     """Fit the sentence TF-IDF index; write vocabulary and postings; return the vocabulary."""
     root = output_root(spark, out_dir, "sentence_index")
     vocab, postings, _ = _sentence_index(spark, data_dir)
-    version = wh.publish(spark, root, {"vocab": vocab, "postings": postings})
+    leveled = cut_lineage(postings.withColumn("level", se.weight_level(F.col("weight"))))
+    version = wh.publish(spark, root, {"vocab": vocab, "postings": leveled, "blocks": se.posting_blocks(leveled)},
+                         sort_by={"postings": ["term", "level"]})
     return wh.read(spark, version, "vocab")
 
 
@@ -117,13 +120,14 @@ def search_sentences(spark: SparkSession, data_dir: str, k: int = 10, index_dir:
     """
     version = wh.current_version(spark, index_dir) if index_dir else None
     if version:
-        vocab, postings = wh.read(spark, version, "vocab"), wh.read(spark, version, "postings")
+        vocab, postings, blocks = (wh.read(spark, version, name) for name in ("vocab", "postings", "blocks"))
         stop = tx._word_list(stop_list(spark, data_dir, "indice"))
     else:
         vocab, postings, stop = _sentence_index(spark, data_dir)
+        blocks = None
     questions = raw(spark, data_dir, "preguntas")
     qv = tx.query_vectors(questions, "question_id", "pregunta", vocab, stop)
-    scores = tx.cosine_scores(qv, "question_id", postings, ["doc_id", "sent_id"])
+    scores = se.best_documents(qv, "question_id", postings, ["doc_id", "sent_id"], k, vocab, blocks)
     top = cut_lineage(tx.top_k(scores, "question_id", [tx.ranked_score().desc(), "doc_id", "sent_id"], k))
     found = raw(spark, data_dir, "corpus_docs").join(top.select("doc_id").distinct(), "doc_id", "left_semi")
     sent = tx.split_sentences(found)
