@@ -167,18 +167,23 @@ def dedup_mentions(mentions: DataFrame, one_code_per_sentence: bool = False,
     position among its document's rows in input order; sentences are normalized;
     empty sentences and invalid codes are dropped; one row per (doc, sentence,
     code) by lowest priority.
+
+    Positions are counted per document and input partition and then shifted by the rows of earlier partitions, so
+    that many rows without a document id are no single task's work.
     """
-    pos = Window.partitionBy(F.coalesce("doc_id", F.lit(0))).orderBy("_in")
-    rows = mentions.withColumn("_in", F.monotonically_increasing_id()).select(
-        F.coalesce(F.col("doc_id"), F.lit(0)).cast("bigint").alias("doc_id"),
-        F.col("sent_id"), F.col("sentence").alias("sentence_raw"),
-        normalize_sentence(F.col("sentence")).alias("sentence_norm"),
-        clean_code(F.col("cie10")).alias("cie10_code"), F.col("priority"), "_in",
-    )
-    if rows.filter(F.col("sent_id").isNull()).limit(1).count():
-        rows = rows.withColumn("sent_id", F.coalesce(F.col("sent_id"),
-                                                     (F.row_number().over(pos) - 1).cast("bigint")))
-    rows = rows.drop("_in").filter((F.col("sentence_norm") != "") & is_valid_code(F.col("cie10_code"), pattern))
+    at = F.monotonically_increasing_id()
+    doc = F.coalesce(F.col("doc_id"), F.lit(0)).cast("bigint")
+    rows = cut_lineage(mentions.select(
+        doc.alias("doc_id"), "sent_id", F.col("sentence").alias("sentence_raw"), "cie10", "priority", at.alias("_in"), F.shiftright(at, 33).alias("_part")))
+    sizes = rows.groupBy("doc_id", "_part").agg(F.count("*").alias("_n"), F.count_if(F.col("sent_id").isNull()).alias("_open"))
+    earlier = Window.partitionBy("doc_id").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).where("_open > 0").select("doc_id", "_part", "_before")
+    numbered = (rows.join(offsets, ["doc_id", "_part"])
+                .withColumn("sent_id", F.coalesce("sent_id", F.col("_before") + F.row_number().over(Window.partitionBy("doc_id", "_part").orderBy("_in")) - 1)))
+    rows = (rows.join(offsets, ["doc_id", "_part"], "left_anti").unionByName(numbered.drop("_before"))
+            .select("doc_id", F.col("sent_id").cast("bigint").alias("sent_id"), "sentence_raw", normalize_sentence(F.col("sentence_raw")).alias("sentence_norm"),
+                    clean_code(F.col("cie10")).alias("cie10_code"), "priority"))
+    rows = rows.filter((F.col("sentence_norm") != "") & is_valid_code(F.col("cie10_code"), pattern))
     key = ["doc_id", "sent_id"] if one_code_per_sentence else ["doc_id", "sent_id", "cie10_code"]
     best = (rows.groupBy(*key)
             .agg(F.min_by(F.struct("sentence_raw", "sentence_norm", "cie10_code", "priority"),
@@ -251,11 +256,12 @@ def word_frequencies(phrases: DataFrame, stop_words: DataFrame, k: int,
     non-word characters, minus stop words.  Weighted counts use the phrase's
     ``n_ocurrencias`` (0 or null counts as 1).  Ties by word; rank from 1.
     """
-    words = _drop_words(word_pieces(F.col("sentence_norm")), _word_list(stop_words))
     weight = (F.when(F.coalesce(F.col("n_ocurrencias"), F.lit(0)) == 0, F.lit(1))
               .otherwise(F.col("n_ocurrencias")) if weighted else F.lit(1))
-    counts = (phrases.select(F.explode(words).alias("word"), weight.cast("bigint").alias("w"))
-              .groupBy("word").agg(F.sum("w").cast("bigint").alias("n")))
+    # Stop words leave after counting, when each word is one row: a join of any size.
+    counts = (phrases.select(F.explode(word_pieces(F.col("sentence_norm"))).alias("word"), weight.cast("bigint").alias("w"))
+              .groupBy("word").agg(F.sum("w").cast("bigint").alias("n"))
+              .join(stop_words.select(F.col(stop_words.columns[0]).alias("word")), "word", "left_anti"))
     top = counts.orderBy(F.col("n").desc(), "word").limit(k)
     return (top.select(F.row_number().over(Window.orderBy(F.col("n").desc(), "word")).alias("rank"),
                        "word", "n"))
@@ -434,7 +440,8 @@ def split_sentences_from_lines(lines: DataFrame, doc_col: str = "doc_id", pos_co
     """Numbered sentences of documents given as lines, without gathering a document.
 
     ``lines`` holds one row per line with a position that orders the lines of a
-    document (such as ``monotonically_increasing_id`` of a file read).  The result
+    document.  If it has a column ``block``, the position only orders the lines of a block, and blocks come in the order of
+    that column (see :func:`codeweave.sources.files.read_corpus_lines`).  The result
     equals :func:`split_sentences` on the joined document, except that a line made
     only of U+FFFD leaves no double space behind.  A document may span many
     partitions and never lands whole in one task:
@@ -452,7 +459,8 @@ def split_sentences_from_lines(lines: DataFrame, doc_col: str = "doc_id", pos_co
     frags = F.filter(F.transform(F.split(F.replace(trim_ws(F.col(line_col)), F.lit(REPLACEMENT_CHAR), F.lit("")),
                                          SENTENCE_BREAK), lambda p: trim_ws(p)), lambda p: p != "")
     base = (lines.select(F.col(doc_col).alias("doc_id"), F.col(pos_col).alias("pos"), frags.alias("frags"),
-                         F.shiftright(F.col(pos_col).cast("bigint"), LINE_BUCKET_BITS).alias("pid"))
+                         (F.col("block") if "block" in lines.columns else
+                          F.shiftright(F.col(pos_col).cast("bigint"), LINE_BUCKET_BITS)).alias("pid"))
             .filter(F.size("frags") > 0)
             .select("doc_id", "pos", "pid", "frags",
                     F.substring(F.element_at("frags", 1), 1, 1).alias("first_char"),
@@ -461,12 +469,11 @@ def split_sentences_from_lines(lines: DataFrame, doc_col: str = "doc_id", pos_co
     group = Window.partitionBy("doc_id", "pid").orderBy("pos")
     local = base.withColumn("prev_last", F.lag("last_char").over(group))
     bounds = (base.groupBy("doc_id", "pid")
-              .agg(F.min("pos").alias("min_pos"),
-                   F.max_by("last_char", "pos").alias("group_last"),
+              .agg(F.max_by("last_char", "pos").alias("group_last"),
                    F.count(F.lit(1)).alias("n_lines"),
                    F.sum(F.size("frags") - 1).alias("inner_starts"),
                    F.min_by("first_char", "pos").alias("group_first")))
-    in_doc = Window.partitionBy("doc_id").orderBy("min_pos")
+    in_doc = Window.partitionBy("doc_id").orderBy("pid")
     bounds = (bounds.withColumn("prev_group_last", F.lag("group_last").over(in_doc))
               .withColumn("first_starts", F.col("prev_group_last").isNull()
                           | F.lit(SENTENCE_END).contains(F.col("prev_group_last"))
@@ -489,9 +496,9 @@ def split_sentences_from_lines(lines: DataFrame, doc_col: str = "doc_id", pos_co
                       .withColumn("before", F.coalesce(F.sum(F.col("new") + F.size("frags") - 1).over(
                           group.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
     pieces = lines_numbered.select(
-        "doc_id", "pos", F.posexplode("frags").alias("j", "frag"),
+        "doc_id", "pid", "pos", F.posexplode("frags").alias("j", "frag"),
         (F.col("offset") + F.col("before") + F.col("new") - 1).alias("start_id"))
     pieces = pieces.withColumn("sent_id", (F.col("start_id") + F.col("j")).cast("bigint"))
     return (pieces.groupBy("doc_id", "sent_id")
-            .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("pos", "j", "frag"))),
+            .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("pid", "pos", "j", "frag"))),
                                           lambda s: s["frag"]), " ").alias("sentence")))

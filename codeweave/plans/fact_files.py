@@ -18,12 +18,12 @@ from ..sources.sinks import output_root
 # Other headers under which a column may arrive, in normalized form.
 HEADERS = {
     "registro_id": ["id_registro", "registro"],
-    "anio": ["ano", "anio_defuncion", "ano_defuncion", "ano_atencion"],
-    "entidad": ["estado", "entidad_defuncion", "entidad_federativa"],
+    "anio": ["ano", "anio_defuncion", "ano_defuncion", "ano_atencion", "periodo"],
+    "entidad": ["estado", "entidad_defuncion", "entidad_federativa", "nom_ent"],
     "edad_quinquenal": ["grupo_edad", "grupo_de_edad", "edad"],
     "sexo": ["genero"],
-    "cie10": ["diagnostico", "codigo", "codigo_cie10"],
-    "valor": ["conteo", "casos", "total"],
+    "cie10": ["diagnostico", "codigo", "codigo_cie10", "dx"],
+    "valor": ["conteo", "casos", "total", "cantidad", "frecuencia"],
     "fecha": ["fecha_atencion", "fecha_defuncion"],
 }
 
@@ -32,16 +32,19 @@ def _text(name: str) -> Column:
     return F.nullif(trim_ws(F.col(name)), F.lit(""))
 
 
-def long_rows(table: DataFrame) -> DataFrame:
+def long_rows(table: DataFrame, headers: dict[str, list[str]] | None = None) -> DataFrame:
     """A file's rows in long fact form, before any is dropped.
 
+    ``headers`` adds names under which a column may arrive, such as ``{"valor": ["numero_de_casos"]}``, in normalized form.
+
     A file with a column per root code is wide and unpivoted; any other is long.  Without a count column
     every record counts 1.  Records that repeat their ``registro_id`` count once; without that column every row is a record.
     """
     table = normalize_headers(table)
     codes = {c: c.lower() for c in ROOT_CODES}
     wide = set(codes.values()) <= set(table.columns)
-    known = conform_schema(table, HEADERS | ({c: [] for c in codes.values()} if wide else {}), defaults={"valor": "1"})
+    names = {c: [*(headers or {}).get(c, []), *known] for c, known in HEADERS.items()}
+    known = conform_schema(table, names | ({c: [] for c in codes.values()} if wide else {}), defaults={"valor": "1"})
     none = F.lit(None).cast("string")
     year = _text("anio").try_cast("int")
     if wide:
@@ -52,19 +55,22 @@ def long_rows(table: DataFrame) -> DataFrame:
     records = known.select(
         "registro_id", year.alias("anio"), *[_text(c).alias(c) for c in ("entidad", "edad_quinquenal", "sexo", "cie10")],
         fx.parse_count(F.col("valor")).alias("valor"), fx.parse_iso_date(F.col("fecha")).alias("fecha_atencion"), none.alias("cargado_en"))
-    has_id = {"registro_id", *HEADERS["registro_id"]} & set(table.columns)
+    has_id = {"registro_id", *names["registro_id"]} & set(table.columns)
     return fx.visit_rows(fx.distinct_records(records) if has_id else records).select(*fx.FACT_COLUMNS)
 
 
-def import_fact_files(spark: SparkSession, files: dict[str, str], out_dir: str | None = None) -> DataFrame:
+def import_fact_files(spark: SparkSession, files: dict[str, str], out_dir: str | None = None,
+                      headers: dict[str, list[str]] | None = None) -> DataFrame:
     """Fact rows per file and five-part key, from ``files`` (name: path).
 
+    ``headers`` names further headers per column, see :func:`long_rows`.
+
     Writes one table of facts per file and ``informe``, the rows and repeated keys of each file before and after; returns
     the facts of all files, told apart by ``archivo``.
     """
     tables, report = {}, []
     for name, path in files.items():
-        rows = long_rows(read_delimited(spark, path))
+        rows = long_rows(read_delimited(spark, path), headers)
         found = fx.aggregate_facts(rows.where(is_valid_code(clean_code(F.col("cie10_code")))))
         tables[name] = found.select(F.lit(name).alias("archivo"), *fx.DIMENSIONS, "valor")
         for moment, df in (("antes", rows), ("despues", found)):

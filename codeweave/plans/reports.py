@@ -137,13 +137,18 @@ RESULT_SCHEMA = T.StructType([T.StructField("pregunta", T.IntegerType()), T.Stru
 
 
 def _save_results(spark: SparkSession, root: str, results: list[tuple[int, str, DataFrame]]) -> DataFrame:
-    """Write each result as headed CSV and return ``(pregunta, resultado, ruta, n_rows)``."""
+    """Write each result that has rows as headed CSV and return ``(pregunta, resultado, ruta, n_rows)``."""
     rows = []
     for q, name, df in results:
+        df = cut_lineage(df)
+        if df.isEmpty():
+            continue
         path = f"{root}/{q:02d}_{name}"
         write_csv(df, path)
         rows.append((q, name, path))
     index = spark.createDataFrame(rows, RESULT_SCHEMA)
+    if not rows:
+        return index.withColumn("n_rows", F.lit(0).cast("bigint"))
     counts = reduce(DataFrame.unionByName, [
         spark.read.option("header", True).csv(p).select(F.lit(p).alias("ruta"), F.count(F.lit(1)).alias("n_rows"))
         for _, _, p in rows])

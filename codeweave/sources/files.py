@@ -11,9 +11,10 @@ import re
 import unicodedata
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
 from .tables import MissingInputError
 
 DELIMITERS = [",", ";", "\t", "|"]
@@ -83,33 +84,78 @@ def sniff_delimiter(header: str) -> str:
     return best if counts[best] else ","
 
 
+def _placed_lines(spark: SparkSession, path: str, **options) -> DataFrame:
+    """``(archivo, block, pos, value)``: the lines of every file with the offset of the block they were read in.
+
+    Tasks read whole blocks from their start, so ``pos`` orders the lines of a block, whatever blocks a task gets and in whatever order.
+    """
+    return spark.read.text(path, **options).select(
+        F.col("_metadata.file_path").alias("archivo"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("pos"), "value")
+
+
+def join_quoted_lines(lines: DataFrame) -> DataFrame:
+    """``(archivo, record)``: lines joined where a line break stands inside quotes.
+
+    A line starts inside quotes when the quotes before it in its file are odd in number.  Quotes are summed up per block and then over
+    the file's blocks, so a file is never read by one task.  Only lines of broken records are grouped.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    counted = cut_lineage(lines.withColumn("_quotes", quotes))
+    in_file, in_block = Window.partitionBy("archivo").orderBy("block"), Window.partitionBy("archivo", "block").orderBy("pos")
+    before = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    blocks = counted.groupBy("archivo", "block").agg(F.sum("_quotes").alias("_q")).select(
+        "archivo", "block", F.coalesce(F.sum("_q").over(before), F.lit(0)).alias("_before"))
+    seen = F.coalesce(F.sum("_quotes").over(in_block.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    placed = (counted.withColumn("_seen", seen).join(blocks, ["archivo", "block"])
+              .withColumn("_starts", (F.col("_seen") + F.col("_before")) % 2 == 0))
+    starts = placed.groupBy("archivo", "block").agg(F.count_if("_starts").alias("_n")).select(
+        "archivo", "block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_records"))
+    whole = F.col("_starts") & (F.col("_quotes") % 2 == 0)
+    broken = (placed.withColumn("_no", F.count_if("_starts").over(in_block)).where(~whole).join(starts, ["archivo", "block"])
+              .groupBy("archivo", (F.col("_no") + F.col("_records")).alias("_no"))
+              .agg(F.array_sort(F.collect_list(F.struct("block", "pos", "value"))).alias("_lines"))
+              .select("archivo", F.array_join("_lines.value", "\n").alias("record")))
+    return placed.where(whole).select("archivo", F.col("value").alias("record")).unionByName(broken)
+
+
 def read_delimited(spark: SparkSession, paths: list[str] | str, sep: str | None = None,
                    encoding: str | None = None) -> DataFrame:
     """Read the first existing path as headed delimited text, all columns as strings.
 
-    The delimiter comes from the header line unless given.  The encoding is UTF-8
-    unless some line does not decode as UTF-8, in which case it is Latin-1.
-    Quoted fields may hold the delimiter, doubled quotes and line breaks.  Only files with such line
-    breaks are read whole; all others are split across tasks.
+    The path may hold several files with the same header.  The delimiter comes from the header line unless given.  Without a given
+    encoding, lines are UTF-8, and those that do not decode as UTF-8 are Latin-1, so files of both kinds can lie side by side.
+    Quoted fields may hold the delimiter, doubled quotes and line breaks; files are split across tasks all the same.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     path = next((p for p in paths if _exists(spark, p)), None)
     if path is None:
         raise MissingInputError(f"none of the inputs exists: {paths}")
+    data = F.col("value").cast("binary")
+    text = (F.decode(data, encoding) if encoding else
+            F.when(F.is_valid_utf8("value"), F.col("value")).otherwise(F.decode(data, "ISO-8859-1")))
     lines = spark.read.text(path)
     quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
     not_utf8, open_quote = lines.agg(F.bool_or(~F.is_valid_utf8(F.col("value"))), F.bool_or(quotes % 2 == 1)).first()
-    if encoding is None:
-        encoding = "ISO-8859-1" if not_utf8 else "UTF-8"
-    if sep is None:  # delimiters are ASCII, so the header line counts them in any encoding
-        first = lines.first()
-        sep = sniff_delimiter(first[0] if first and first[0] else "")
-    reader = (spark.read.option("header", True).option("sep", sep).option("encoding", encoding)
-              .option("quote", '"').option("escape", '"'))
-    # Multi-line parsing decodes the header as UTF-8 whatever the encoding, so the
-    # names come from a line-by-line read, which honours it.
-    names = reader.csv(path).columns
-    return reader.option("multiLine", bool(open_quote)).csv(path).toDF(*names)
+    first = lines.select(text).first()
+    header = first[0].removeprefix("\ufeff") if first else ""
+    dialect = {"sep": sep or sniff_delimiter(header), "quote": '"', "escape": '"'}
+    if not open_quote and (encoding or not not_utf8):
+        return spark.read.options(header=True, encoding=encoding or "UTF-8", **dialect).csv(path)
+
+    raw = _placed_lines(spark, path, **({"lineSep": "\n"} if open_quote else {})).withColumn("value", text)
+    records = join_quoted_lines(raw) if open_quote else raw.select(F.col("value").alias("record"))
+    plain = F.regexp_replace(F.regexp_replace("record", "^\ufeff", ""), r"\r\z", "")
+    names = _column_names(next(csv.reader([header], delimiter=dialect["sep"]), []))
+    fields = ", ".join(f"c{i} string" for i in range(len(names)))
+    return (records.select(plain.alias("record")).where((F.col("record") != header) & (F.col("record") != ""))
+            .select(F.from_csv("record", fields, dialect).alias("r")).select("r.*").toDF(*names))
+
+
+def _column_names(header: list[str]) -> list[str]:
+    """Headers as Spark's CSV source names them: empty ones get their position, repeated ones have it added."""
+    low = [h.lower() for h in header]
+    return [f"_c{i}" if not h else f"{h}{i}" if low.count(h.lower()) > 1 else h for i, h in enumerate(header)]
 
 
 # ---------------------------------------------------------------- text corpora
@@ -129,16 +175,15 @@ def read_corpus(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_corpus_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text files as lines: ``(doc_id, archivo, pos, line)``, one document per file.
+    """Text files as lines: ``(doc_id, archivo, block, pos, line)``, one document per file.
 
     Files are read line by line and split across tasks, so a single huge file is
-    spread over the cluster; ``pos`` orders the lines of a file.  Pair it with
+    spread over the cluster; ``block`` (an offset in the file) and ``pos`` order the lines of a file.  Pair it with
     :func:`codeweave.operators.text.split_sentences_from_lines`.
     """
-    raw = spark.read.text(path).select(F.col("_metadata.file_path").alias("archivo"),
-                                       F.monotonically_increasing_id().alias("pos"), F.col("value"))
-    return raw.select(F.xxhash64("archivo").bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)).alias("doc_id"), "archivo", "pos",
-                      F.make_valid_utf8(F.col("value")).alias("line"))
+    return _placed_lines(spark, path).select(
+        F.xxhash64("archivo").bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)).alias("doc_id"), "archivo", "block", "pos",
+        F.make_valid_utf8(F.col("value")).alias("line"))
 
 
 # ---------------------------------------------------------------- answer files

@@ -1,12 +1,17 @@
 """File sources: dialect and encoding detection, corpora and answer files."""
 
+import csv
 import os
+import random
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
+from codeweave.operators import text as tx
+from codeweave.sources import files
 from codeweave.sources.files import (
-    conform_schema, normalize_header, normalize_headers, read_corpus, read_delimited, read_result_files,
+    conform_schema, normalize_header, normalize_headers, read_corpus, read_corpus_lines, read_delimited, read_result_files,
 )
 from codeweave.sources.tables import MissingInputError
 
@@ -87,3 +92,40 @@ def test_answer_files_with_other_column_orders(spark):
     assert sorted(map(tuple, rows)) == [("a.csv", "p1", 'r1, "sí"', None), ("b.csv", "p2", "r2\n\nfin", "f2")]
     with pytest.raises(MissingInputError):
         read_result_files(spark, folder, required=("nada",))
+
+
+@pytest.fixture
+def small_blocks(spark):
+    """Files are split every 300 bytes."""
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+def test_quoted_line_breaks_in_split_files(spark, small_blocks, tmp_path):
+    """Records with line breaks, quotes and delimiters inside, in two files of different encoding."""
+    rng = random.Random(3)
+    pieces = ["línea", "a;b", 'dice "no"', "\n", "\n\n", "x" * 90, "", "ñ"]
+    rows = [[f"{name}{i}", "".join(rng.choices(pieces, k=rng.randrange(0, 9))), str(i)] for name in "ab" for i in range(200)]
+    for name, encoding, end in (("a", "utf-8", "\n"), ("b", "latin-1", "\r\n")):
+        with open(tmp_path / f"{name}.csv", "w", encoding=encoding, newline="") as f:
+            csv.writer(f, delimiter=";", lineterminator=end).writerows([["id", "año", ""], *[r for r in rows if r[0][0] == name]])
+    got = read_delimited(spark, str(tmp_path))
+    assert got.columns == ["id", "año", "_c2"]
+    assert sorted(map(tuple, got.collect())) == sorted((i, text or None, n) for i, text, n in rows)
+    assert files._placed_lines(spark, str(tmp_path), lineSep="\n").select("archivo", "block").distinct().count() > 20
+
+
+def test_lines_of_a_split_file_stay_in_order(spark, small_blocks, tmp_path):
+    rng = random.Random(8)
+    lines = ["".join(rng.choices(["uno ", "Dos. ", "tres; ", "Cuatro ", "ñ "], k=rng.randrange(0, 12))) for _ in range(600)]
+    (tmp_path / "nota.txt").write_text("\n".join(lines), encoding="utf-8")
+    read = read_corpus_lines(spark, str(tmp_path))
+    assert read.select("block").distinct().count() > 20
+    whole = spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, texto string")
+    expected = [r.sentence for r in tx.split_sentences(whole).orderBy("sent_id").collect()]
+    for order in (read, read.orderBy(F.rand(1))):
+        assert [r.sentence for r in tx.split_sentences_from_lines(order).orderBy("sent_id").collect()] == expected
