@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from ..domain import CODE_PATTERN, DEATHS, ROOT_CODES, VISITS
 from ..functions.text import clean_code, is_valid_code, trim_ws
-from .common import side_by_side
 
 FACT_KEY = ["fuente", "anio", "entidad_norm", "edad_quinquenal", "sexo", "cie10_code"]
 FACT_COLUMNS = FACT_KEY + ["valor"]
@@ -190,44 +189,26 @@ def quarantine_visits(visits_raw: DataFrame, pattern: str = CODE_PATTERN) -> Dat
             .filter(F.col("reason").isNotNull()))
 
 
-def _dup_rows(long: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows that share their key with another row (all members), as one count."""
-    groups = long.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    return groups.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("dup"))
-
-
 def cleaning_audit(deaths_raw: DataFrame, visits_raw: DataFrame,
                    pattern: str = CODE_PATTERN) -> DataFrame:
     """Row counts before and after conforming each source, and rows dropped per reason.
 
-    Every figure is a small distributed aggregate; nothing is collected to the driver.
+    Each source is read once and counted per fact key, with ``n`` delivered rows and ``r`` distinct records; all figures are
+    sums over the keys.
     """
-    deaths_long = death_rows(clean_wide_deaths(deaths_raw))
-    deaths = side_by_side(
-        deaths_long.agg(F.count(F.lit(1)).alias("rows_before"),
-                        F.count_if(F.col("anio").isNull()).alias("dropped_null_year")),
-        _dup_rows(deaths_long, DIMENSIONS).withColumnRenamed("dup", "dup_rows_before"),
-        fact_deaths(deaths_raw).agg(F.count(F.lit(1)).alias("rows_after")),
-    ).select(F.lit(DEATHS).alias("fuente"), "rows_before", "dup_rows_before",
-             F.lit(0).cast("bigint").alias("dropped_repeat"), "dropped_null_year",
-             F.lit(0).cast("bigint").alias("dropped_bad_code"), "rows_after")
-
-    visits_long = visit_rows(visits_raw)
-    records = visit_rows(distinct_records(visits_raw))
-    visits = side_by_side(
-        visits_long.agg(F.count(F.lit(1)).alias("rows_before")),
-        _dup_rows(visits_long, DIMENSIONS).withColumnRenamed("dup", "dup_rows_before"),
-        records.agg(
-            F.count(F.lit(1)).alias("n_records"),
-            F.count_if(F.col("anio").isNull()).alias("dropped_null_year"),
-            F.count_if(F.col("anio").isNotNull() & ~is_valid_code(F.col("cie10_code"), pattern))
-            .alias("dropped_bad_code")),
-        fact_visits(visits_raw, pattern).agg(F.count(F.lit(1)).alias("rows_after")),
-    ).select(F.lit(VISITS).alias("fuente"), "rows_before", "dup_rows_before",
-             (F.col("rows_before") - F.col("n_records")).alias("dropped_repeat"),
-             "dropped_null_year", "dropped_bad_code", "rows_after")
-    counts = ["rows_before", "dup_rows_before", "dropped_repeat", "dropped_null_year",
-              "dropped_bad_code", "rows_after"]
-    return (deaths.unionByName(visits)
-            .select("fuente", *[F.col(c).cast("bigint").alias(c) for c in counts],
+    deaths = death_rows(clean_wide_deaths(deaths_raw)).groupBy("fuente", *DIMENSIONS).agg(F.count("*").alias("n")).withColumn("r", F.col("n"))
+    rows = visit_rows(visits_raw)
+    visits = (rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+              .groupBy("fuente", *DIMENSIONS).agg(F.sum("copies").alias("n"), F.count("*").alias("r")))
+    dated, valid = F.col("anio").isNotNull(), (F.col("fuente") == DEATHS) | is_valid_code(F.col("cie10_code"), pattern)
+
+    def total(value, when=None) -> Column:
+        return F.coalesce(F.sum(value if when is None else F.when(when, value)), F.lit(0)).cast("bigint")
+    counts = deaths.unionByName(visits).groupBy("fuente").agg(
+        total(F.col("n")).alias("rows_before"), total(F.col("n"), F.col("n") > 1).alias("dup_rows_before"),
+        total(F.col("n") - F.col("r")).alias("dropped_repeat"), total(F.col("r"), ~dated).alias("dropped_null_year"),
+        total(F.col("r"), dated & ~valid).alias("dropped_bad_code"), total(F.lit(1), dated & valid).alias("rows_after"))
+    sources = deaths_raw.sparkSession.createDataFrame([(DEATHS,), (VISITS,)], "fuente string")
+    return (sources.join(counts, "fuente", "left").na.fill(0)
+            .select("fuente", "rows_before", "dup_rows_before", "dropped_repeat", "dropped_null_year", "dropped_bad_code", "rows_after",
                     F.lit(0).cast("bigint").alias("dup_rows_after")))

@@ -8,6 +8,9 @@ executor only recomputes the last step and plans stay short.
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -173,28 +176,51 @@ def betweenness(undirected: DataFrame, vertices: DataFrame | None = None,
     into hash batches that run one after another and add up; by default enough
     batches to keep each under ``MAX_PAIRS_PER_BATCH`` pairs.
     """
+    adj, vertices = _reachable(undirected, vertices)
+    n = vertices.count()
+    if n <= 2:
+        return vertices.select("code", F.lit(0.0).alias("betweenness"))
+    return _dependency_sums(adj, vertices, vertices, n, source_batches).select(
+        "code", (F.col("delta") / F.lit(float((n - 1) * (n - 2)))).alias("betweenness"))
+
+
+def estimated_betweenness(undirected: DataFrame, sources: int, vertices: DataFrame | None = None, confidence: float = 0.95,
+                          seed: int = 0) -> DataFrame:
+    """Betweenness estimated from the shortest paths of ``sources`` random vertices: ``(code, betweenness, error)``.
+
+    For graphs too large for :func:`betweenness`, as the work grows with the number of sources.  With probability ``confidence`` the exact
+    values of all vertices lie within ``error`` of the estimate (Hoeffding's bound for each vertex, shared out over all of them).  With as
+    many sources as vertices the result is exact and the error 0.
+    """
+    adj, vertices = _reachable(undirected, vertices)
+    n = vertices.count()
+    k = min(sources, n)
+    if n <= 2:
+        return vertices.select("code", F.lit(0.0).alias("betweenness"), F.lit(0.0).alias("error"))
+    drawn = cut_lineage(vertices.orderBy(F.xxhash64("code", F.lit(seed)), "code").limit(k))
+    error = 0.0 if k == n else n / (n - 1) * math.sqrt(math.log(2 * n / (1 - confidence)) / (2 * k))
+    return _dependency_sums(adj, vertices, drawn, n).select(
+        "code", (F.col("delta") * F.lit(n / k / ((n - 1) * (n - 2)))).alias("betweenness"), F.lit(error).alias("error"))
+
+
+def _reachable(undirected: DataFrame, vertices: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """(adjacency, all vertices)."""
     adj = cut_lineage(adjacency(undirected))
     reached = adj.select(F.col("u").alias("code"))
     if vertices is not None:
         reached = reached.unionByName(vertices.select("code"))
-    vertices = cut_lineage(reached.distinct())
-    n = vertices.count()
-    if n <= 2:
-        return vertices.select("code", F.lit(0.0).alias("betweenness"))
-    if source_batches is None:
-        source_batches = max(1, -(-n * n // MAX_PAIRS_PER_BATCH))
-    partials = []
-    for batch in range(source_batches):
-        sources = vertices if source_batches == 1 else vertices.filter(
-            F.pmod(F.xxhash64("code"), F.lit(source_batches)) == batch)
-        partials.append(_brandes_dependencies(adj, sources))
-    deps = partials[0]
-    for p in partials[1:]:
-        deps = deps.unionByName(p)
-    per_vertex = deps.groupBy("v").agg(F.sum("delta").alias("delta"))
-    scale = float((n - 1) * (n - 2))
-    return (vertices.join(per_vertex, vertices.code == per_vertex.v, "left")
-            .select("code", (F.coalesce(F.col("delta"), F.lit(0.0)) / F.lit(scale)).alias("betweenness")))
+    return adj, cut_lineage(reached.distinct())
+
+
+def _dependency_sums(adj: DataFrame, vertices: DataFrame, sources: DataFrame, n: int, batches: int | None = None) -> DataFrame:
+    """``(code, delta)``: how much the shortest paths from all sources depend on each vertex."""
+    if batches is None:
+        batches = max(1, -(-sources.count() * n // MAX_PAIRS_PER_BATCH))
+    deps = reduce(DataFrame.unionByName, [
+        _brandes_dependencies(adj, sources if batches == 1 else sources.filter(F.pmod(F.xxhash64("code"), F.lit(batches)) == batch))
+        for batch in range(batches)])
+    per_vertex = deps.groupBy(F.col("v").alias("code")).agg(F.sum("delta").alias("delta"))
+    return vertices.join(per_vertex, "code", "left").select("code", F.coalesce("delta", F.lit(0.0)).alias("delta"))
 
 
 def _brandes_dependencies(adj: DataFrame, sources: DataFrame) -> DataFrame:

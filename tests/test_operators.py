@@ -208,6 +208,18 @@ def test_betweenness_matches_path_enumeration(spark, edges):
         assert math.isclose(got[v], want[v], abs_tol=1e-9)
 
 
+def test_estimated_betweenness_stays_within_its_error(spark):
+    """A made-up graph of two rings joined by a bridge."""
+    ring = [(f"{r}{i}", f"{r}{(i + 1) % 7}") for r in "ab" for i in range(7)] + [("a0", "b0"), ("a1", "a5")]
+    und = spark.createDataFrame([tuple(sorted(e)) for e in ring], "a string, b string")
+    exact = {r["code"]: r["betweenness"] for r in gr.betweenness(und).collect()}
+    for sources in (9, 1000):
+        got = {r["code"]: (r["betweenness"], r["error"]) for r in gr.estimated_betweenness(und, sources).collect()}
+        assert got.keys() == exact.keys()
+        assert all(abs(value - exact[v]) <= error + 1e-12 for v, (value, error) in got.items())
+    assert {e for _, e in got.values()} == {0.0}
+
+
 def test_betweenness_source_batches_add_up(spark):
     edges = [("a", "b"), ("b", "c"), ("c", "d"), ("a", "d"), ("d", "e")]
     und = gr.undirected_edges(spark.createDataFrame(edges, "source string, target string"))
