@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ..domain import CODE_PATTERN
 from ..session import cut_lineage
 from ..functions.text import (
-    clean_code, is_valid_code, normalize_sentence, trim_ws, with_bigrams, word_pieces, word_terms,
+    WORD, clean_code, is_valid_code, normalize_sentence, trim_ws, with_bigrams, word_pieces, word_terms,
 )
 
 # A sentence ends at white space (any Unicode white space) after . ! ? ; or : when an
@@ -192,6 +192,30 @@ def dedup_mentions(mentions: DataFrame, one_code_per_sentence: bool = False,
     return best.select("doc_id", "sent_id", "b.sentence_raw", "b.sentence_norm", "b.cie10_code", "b.priority")
 
 
+# Words that deny what follows them, if at most five words and no punctuation stand between.
+DENIALS = ("no", "ni", "niega", "nunca", "sin", "descarta")
+_GAP = r"[^\p{L}\p{N}_,.;:?!]+"
+DENIED = rf"(?:^|[^\p{{L}}\p{{N}}_])(?:{'|'.join(DENIALS)})(?:{_GAP}{WORD}+){{0,5}}{_GAP}{WORD}*$"
+
+
+def mention_status(tagged: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Whether each tagged mention is denied: ``(doc_id, sent_id, cie10, estado)``.
+
+    ``negada`` means that every occurrence of every keyword of the code in the sentence follows a denial, as in "niega consumo de
+    alcohol"; anything else is ``afirmada``.
+    """
+    keywords = (lexicon.where("keyword != ''").groupBy(F.col("code").alias("cie10")).agg(F.collect_set("keyword").alias("_keywords")))
+
+    def denied(keyword: Column) -> Column:
+        pieces = F.split(F.col("_low"), F.concat(F.lit(r"\Q"), keyword, F.lit(r"\E")), -1)
+        # The text before an occurrence: all pieces up to it, with the keyword between them.
+        return F.forall(F.sequence(F.lit(1), F.size(pieces) - 1),
+                        lambda i: F.call_function("array_join", F.slice(pieces, 1, i), keyword).rlike(DENIED))
+    present = F.filter("_keywords", lambda k: F.col("_low").contains(k))
+    return (tagged.withColumn("_low", F.lower("sentence")).join(keywords, "cie10")
+            .select("doc_id", "sent_id", "cie10", F.when(F.forall(present, denied), "negada").otherwise("afirmada").alias("estado")))
+
+
 # ---------------------------------------------------------------- phrase catalog
 
 def phrase_hash(code: Column, norm: Column) -> Column:

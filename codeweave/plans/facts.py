@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..domain import DEATHS, VISITS
+from ..functions.text import is_valid_code
 from ..operators import analytics as an
 from ..operators import facts as fx
 from ..operators import profile as pf
+from ..operators import projections as pj
 from ..operators import views as vw
 from ..sources import warehouse as wh
 from ..sources.sinks import output_root
@@ -176,3 +178,9 @@ def state_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrivals_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visit records per year loaded more than a year after the visit."""
     return pf.late_arrivals(raw(spark, data_dir, "urgencias_raw"))
+
+
+def nowcast_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final visit counts of 2010 to 2019 as estimated at the end of 2019, while late records are missing."""
+    visits = fx.visit_rows(fx.distinct_records(raw(spark, data_dir, "urgencias_raw")))
+    return pj.nowcast(visits.where(is_valid_code(F.col("cie10_code"))), 2010, 2019)

@@ -13,10 +13,11 @@ from pathlib import Path
 HERE = Path(__file__).parent / "sql"
 USES = {
     "_text_mentions.sql": ("sentences", "raw_tags", "clean_mentions", "phrases"),
-    "_fact_rows.sql": ("fact_rows", "visit_records", "death_rows", "death_values", "clean_deaths"),
+    "_fact_rows.sql": ("fact_rows", "state_counts", "visit_records", "death_rows", "death_values", "clean_deaths"),
     "_code_graph.sql": ("nodes_clean", "edges_clean", "kept_edges", "undirected", "root_codes",
                         "subtype_pairs", "related_pairs"),
-    "_states.sql": ("known_states",),
+    "_states.sql": ("known_states", "state_counts"),
+    "_state_counts.sql": ("state_counts",),
     "_tfidf.sql": ("index_stop", "sentence_terms", "sentence_tf", "sentence_vocab", "sentence_postings"),
 }
 

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import projections as pj
+from ..operators import release as rl
 from ..operators import states as st
 from ..operators import surveillance as sv
+from ..sources import warehouse as wh
+from ..sources.sinks import output_root
 from .graph import _expansion
 from .inputs import facts, raw, vertices
 
@@ -34,3 +38,15 @@ def endemic_channel(spark: SparkSession, data_dir: str) -> DataFrame:
 def code_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """States with more deaths or visits per substance than their people's age and sex lead one to expect."""
     return sv.code_hotspots(facts(spark, data_dir), raw(spark, data_dir, "entidades"), raw(spark, data_dir, "poblacion"))
+
+
+def publish_safe_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write fact totals for open release, each in the finest detail without counts from 1 to 4; return them."""
+    totals = rl.safe_totals(facts(spark, data_dir), raw(spark, data_dir, "entidades"))
+    version = wh.publish(spark, output_root(spark, out_dir, "totales_publicos"), {"totales": totals})
+    return wh.read(spark, version, "totales")
+
+
+def project_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deaths and visits per substance, state and sex for 2017 to 2026, from those of 2011 to 2016."""
+    return pj.project(facts(spark, data_dir), raw(spark, data_dir, "entidades"))

@@ -25,6 +25,11 @@ def tag_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     return tx.tag_mentions(sentences(spark, data_dir), raw(spark, data_dir, "lexico"))
 
 
+def mention_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a note affirms or denies each substance it mentions."""
+    return tx.mention_status(tag_mentions(spark, data_dir), raw(spark, data_dir, "lexico"))
+
+
 def tag_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split the corpus, tag it, write the sentence and mention tables; return the mentions."""
     root = output_root(spark, out_dir, "corpus_tags")

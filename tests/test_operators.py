@@ -335,3 +335,28 @@ def test_unicode_white_space_also_breaks_sentences(spark):
     docs = spark.createDataFrame([(1, "Uno. Dos. Tres")], "doc_id long, texto string")
     got = [r["sentence"] for r in tx.split_sentences(docs).orderBy("sent_id").collect()]
     assert got == ["Uno.", "Dos.", "Tres"]
+
+
+def test_denied_mentions(spark):
+    """Made-up sentences with the expected status of alcohol (F10) or tobacco (F17)."""
+    lexicon = spark.createDataFrame([(0, "alcohol", "F10"), (1, "cerveza", "F10"), (2, "tabaco", "F17")], "priority int, keyword string, code string")
+    cases = {"Niega consumo de alcohol": "negada", "No fuma, toma alcohol": "afirmada", "Niega alcohol, pero bebe cerveza": "afirmada",
+             "SIN alcohol ni cerveza": "negada", "no uno dos tres cuatro cinco alcohol": "negada", "no uno dos tres cuatro cinco seis alcohol": "afirmada",
+             "Alcohol: no": "afirmada", "nogal con tabaco": "afirmada", "alcohol, nunca alcohol": "afirmada", "no-alcohol": "negada"}
+    rows = spark.createDataFrame([(i, 0, s) for i, s in enumerate(cases)], "doc_id long, sent_id long, sentence string")
+    got = {r.doc_id: r.estado for r in tx.mention_status(tx.tag_mentions(rows, lexicon), lexicon).collect()}
+    assert [got[i] for i in range(len(cases))] == list(cases.values())
+
+
+def test_no_released_count_is_small(spark):
+    from codeweave.operators.release import safe_totals
+    states = spark.createDataFrame([("01", "Norte"), ("02", "Súr")], "cve_entidad string, nombre string")
+    facts = [("norte", "M", "a", 9), ("norte", "f", "A", 7), ("norte", "F", None, 0), ("sur", "M", "a", 2), ("sur", "M", "b", 4), ("sur", None, "b", 8),
+             ("??", "M", "a", 3)]
+    rows = [("d", y, n, a, s, "F10.1", v) for y in (1, 2) for n, s, a, v in facts] + [("d", 3, "sur", "a", "M", "F11", 3), ("d", 4, "sur", "a", "M", "F10", 3), ("d", 4, None, "a", "M", "F10", 2)]
+    df = spark.createDataFrame(rows, "fuente string, anio int, entidad_norm string, edad_quinquenal string, sexo string, cie10_code string, valor long")
+    got = {tuple(r)[1:] for r in safe_totals(df, states).collect()}
+    assert {r for r in got if r[1] == 1} == {
+        ("F10", 1, "01", "detalle", "Masculino", "a", 9), ("F10", 1, "01", "detalle", "Femenino", "a", 7),
+        ("F10", 1, "01", "detalle", "Femenino", "no especificado", 0), ("F10", 1, "02", "sexo", "Masculino", None, 6), ("F10", 1, "02", "sexo", "No especificado", None, 8)}
+    assert {r for r in got if r[1] > 2} == {("F10", 4, None, "resto", None, None, 5)}
