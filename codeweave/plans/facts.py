@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..domain import DEATHS, VISITS
 from ..functions.text import is_valid_code
 from ..operators import analytics as an
+from ..operators import fact_store as fs
 from ..operators import facts as fx
 from ..operators import profile as pf
 from ..operators import projections as pj
@@ -184,3 +185,15 @@ def nowcast_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final visit counts of 2010 to 2019 as estimated at the end of 2019, while late records are missing."""
     visits = fx.visit_rows(fx.distinct_records(raw(spark, data_dir, "urgencias_raw")))
     return pj.nowcast(visits.where(is_valid_code(F.col("cie10_code"))), 2010, 2019)
+
+
+def update_visit_facts(spark: SparkSession, data_dir: str, out_dir: str | None = None, delivered_from: str = "2019-01-01") -> DataFrame:
+    """Store the visit facts of all records loaded before ``delivered_from``, then add the later ones; return the figures that changed.
+
+    Without an output folder every run starts a store of its own.
+    """
+    visits = raw(spark, data_dir, "urgencias_raw")
+    late = F.col("cargado_en") >= F.lit(delivered_from).cast("timestamp")
+    root = out_dir or f"{output_root(spark, None, 'hechos_urgencias')}/{wh.new_version()}"
+    fs.add_delivery(spark, root, visits.where(~late))
+    return fs.add_delivery(spark, root, visits.where(late))

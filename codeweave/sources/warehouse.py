@@ -56,17 +56,19 @@ def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame],
     return version
 
 
-def current_version(spark: SparkSession, root: str) -> str | None:
-    """The newest complete version under ``root``, or None."""
+def complete_versions(spark: SparkSession, root: str) -> list[str]:
+    """All complete versions under ``root``, oldest first."""
     path, fs = _fs(spark, root)
     if not fs.exists(path):
-        return None
-    done = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if name.startswith("v") and fs.exists(st.getPath().suffix(f"/{COMPLETE}")):
-            done.append(name)
-    return f"{root.rstrip('/')}/{max(done)}" if done else None
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(path)
+             if st.getPath().getName().startswith("v") and fs.exists(st.getPath().suffix(f"/{COMPLETE}"))]
+    return [f"{root.rstrip('/')}/{name}" for name in sorted(names)]
+
+
+def current_version(spark: SparkSession, root: str) -> str | None:
+    """The newest complete version under ``root``, or None."""
+    return next(reversed(complete_versions(spark, root)), None)
 
 
 def read(spark: SparkSession, version: str, name: str) -> DataFrame:
