@@ -10,13 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .fm_index import FMIndex
+from .scratch import unused_name
 from .words import Words, byte_table, slices
 
 _ALNUM = byte_table("alnum")
-BLOCK_ITEMS = 50_000  # benchmark items that are searched for in one pass over the documents
-FOUND = "struct<n_words:bigint,n_hit:bigint,items:array<string>,spans:array<struct<first:int,last:int>>,clean:string>"
+BLOCK_ITEMS = 50_000  # benchmark items that are searched for at once
+BLOCK_CHARS = 50_000_000  # and their text, unless a single item is longer
+FOUND = "struct<n_words:bigint,n_hit:bigint,items:array<string>,spans:array<struct<first:int,last:int>>>"
 _FOUND = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string())),
-                    ("spans", pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))), ("clean", pa.string())])
+                    ("spans", pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())])))])
 
 
 class Phrases:
@@ -97,44 +99,50 @@ def _search(phrases: Phrases):
             items: dict[int, set[str]] = {}
             for doc, phrase in np.unique(np.stack((owner, found)), axis=1).T if len(at) else ():
                 items.setdefault(int(doc), set()).update(phrases.items[phrase])
-            raw = texts[words.first_row:words.first_row + len(words.counts)]
             for i, n in enumerate(words.counts):
                 mine = hit[words.bounds[i]:words.bounds[i + 1]]
                 spans = np.flatnonzero(np.diff(np.concatenate(([0], mine.astype(np.int8), [0])))).reshape(-1, 2)
-                clean = None
-                if len(spans):
-                    base = words.start[words.bounds[i]] if n else 0
-                    data = raw[i].as_py().encode()
-                    offset = base - _first_word(data)
-                    clean = _without(data, [(words.start[words.bounds[i] + a] - offset, words.end[words.bounds[i] + b - 1] - offset)
-                                            for a, b in spans])
                 out.append({"n_words": int(n), "n_hit": int(mine.sum()), "items": sorted(items.get(i, ())),
-                            "spans": [{"first": int(a), "last": int(b)} for a, b in spans], "clean": clean})
+                            "spans": [{"first": int(a), "last": int(b)} for a, b in spans]})
         return pa.array(out, _FOUND)
     return run
 
 
-def _first_word(data: bytes) -> int:
-    return int(np.argmax(_ALNUM[np.frombuffer(data, np.uint8)]))
-
-
-def _without(data: bytes, spans: list[tuple[int, int]]) -> str:
-    """Text outside the byte spans."""
-    at, kept = 0, []
-    for start, end in spans:
-        kept.append(data[at:start])
-        at = end
-    return b"".join([*kept, data[at:]]).decode("utf-8", "replace")
+def without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """Each text without its spans of word numbers, which may overlap; null where no word is left, and for null texts."""
+    out = []
+    for words in slices(texts, _ALNUM, lower=True):
+        for i, n in enumerate(words.counts):
+            row, first = words.first_row + i, words.bounds[i]
+            if not texts[row].is_valid:
+                out.append(None)
+                continue
+            merged: list[list[int]] = []
+            for a, b in sorted((s["first"], s["last"]) for s in spans[row].as_py()):
+                if merged and a <= merged[-1][1]:
+                    merged[-1][1] = max(merged[-1][1], b)
+                else:
+                    merged.append([a, b])
+            start, end = words.start[first:first + n] - words.text_bytes[i], words.end[first:first + n] - words.text_bytes[i]
+            data, at, kept = texts[row].as_py().encode(), 0, []
+            for a, b in merged:
+                kept.append(data[at:start[a]])
+                at = end[b - 1]
+            left = n - sum(b - a for a, b in merged)
+            out.append(b"".join([*kept, data[at:]]).decode("utf-8", "replace") if left else None)
+    return pa.array(out, pa.string())
 
 
 def _blocks(benchmark: DataFrame, item_col: str, text_col: str) -> Iterator[list[tuple[str | None, str | None]]]:
     """Benchmark items in blocks of bounded size."""
-    block = []
+    block, size = [], 0
     for row in benchmark.select(F.col(item_col).cast("string"), text_col).toLocalIterator():
-        block.append((row[0], row[1]))
-        if len(block) == BLOCK_ITEMS:
+        length = len(row[1] or "")
+        if block and (len(block) >= BLOCK_ITEMS or size + length > BLOCK_CHARS):
             yield block
-            block = []
+            block, size = [], 0
+        block.append((row[0], row[1]))
+        size += length
     yield block
 
 
@@ -146,8 +154,7 @@ def benchmark_hits(text: Column, benchmark: DataFrame, item_col: str = "item_id"
     A test phrase is any ``width`` consecutive words of an item, or a whole shorter item.
     Each task indexes the texts it reads, a few megabytes at a time, and looks all phrases up
     in that index.  The struct has ``n_words``, ``n_hit`` (words inside any phrase), ``items`` (ids of items
-    found, as strings), ``spans`` (merged runs of such words) and ``clean`` (the text without them, null
-    where nothing was found).  Null texts have no words; null item ids are searched but not listed.
+    found, as strings) and ``spans`` (merged runs of such words).  Null texts have no words; null item ids are searched but not listed.
     """
     # Marked as nondeterministic, so that Spark doesn't search once more for a filter on the result.
     return [F.arrow_udf(_search(Phrases(block, width)), FOUND).asNondeterministic()(text)
@@ -174,11 +181,16 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
 def remove_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", width: int = 10) -> DataFrame:
     """``docs`` without benchmark passages.  A document of which nothing but passages is left goes; all other rows
-    and columns stay."""
-    columns = docs.columns
-    for i, hits in enumerate(benchmark_hits(F.col(text_col), benchmark, width=width)):
-        found = f"_benchmark_hits_{i}"
-        docs = (docs.withColumn(found, hits).withColumn(text_col, F.coalesce(F.col(found)["clean"], F.col(text_col)))
-                .where(F.col(found)["n_hit"].isNull() | (F.col(found)["n_hit"] == 0) | (F.col(found)["n_hit"] < F.col(found)["n_words"]))
-                .select(*columns))
-    return docs
+    and columns stay.
+
+    The original text is searched for all items and cut once, so the result doesn't depend on how many items are searched for at a time.
+    """
+    hits = benchmark_hits(F.col(text_col), benchmark, width=width)
+    names = [unused_name(docs, f"_hits{i}") for i in range(len(hits))]
+    clean, spans = unused_name(docs, "_clean"), F.flatten(F.array(*[F.coalesce(f"{n}.spans", F.array()) for n in names]))
+    found = docs.select("*", *[h.alias(n) for h, n in zip(hits, names)])
+    touched = F.size(spans) > 0
+    cut = F.arrow_udf(without_spans, "string").asNondeterministic()  # so that a filter on its result doesn't repeat it
+    return (found.withColumn(clean, cut(F.when(touched, F.col(text_col)), spans))
+            .where(~touched | F.col(clean).isNotNull())
+            .withColumn(text_col, F.when(touched, F.col(clean)).otherwise(F.col(text_col))).select(*docs.columns))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components
-from .scratch import Scratch
+from .scratch import Scratch, unused_name
 
 # Five characters from every position; a shorter line is one shingle.
 SHINGLE = r"(?s)(?=(.{5}|^.{1,4}\z))."
@@ -139,9 +139,10 @@ def line_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """``docs`` without repeated lines.  A document that loses every line with text goes; all other rows and columns stay."""
+    row_id, text_hash, removed = (unused_name(docs, n) for n in ("_line_id", "_line_hash", "_line_removed"))
     gone = repeated_lines(docs, id_col, text_col, **options).select(
-        F.col("id").alias("_line_id"), F.col("text_hash").alias("_line_hash"), F.col("removed").alias("_line_removed"))
-    kept = F.array_join(F.filter(F.split(text_col, "\n", -1), lambda line, i: ~F.array_contains("_line_removed", i)), "\n")
-    return (docs.join(gone, (F.col(id_col) == F.col("_line_id")) & (F.xxhash64(text_col) == F.col("_line_hash")), "left")
-            .withColumn(text_col, F.when(F.col("_line_removed").isNull(), F.col(text_col)).otherwise(kept))
-            .where(F.col("_line_removed").isNull() | F.col(text_col).rlike(r"\S")).select(*docs.columns))
+        F.col("id").alias(row_id), F.col("text_hash").alias(text_hash), F.col("removed").alias(removed))
+    kept = F.array_join(F.filter(F.split(text_col, "\n", -1), lambda line, i: ~F.array_contains(removed, i)), "\n")
+    return (docs.join(gone, (F.col(id_col) == F.col(row_id)) & (F.xxhash64(text_col) == F.col(text_hash)), "left")
+            .withColumn(text_col, F.when(F.col(removed).isNull(), F.col(text_col)).otherwise(kept))
+            .where(F.col(removed).isNull() | F.col(text_col).rlike(r"\S")).select(*docs.columns))
