@@ -15,7 +15,7 @@ from codeweave.llm.jaccard import ngram_jaccard_groups
 from codeweave.llm.lines import remove_repeated_lines
 from codeweave.llm.mixing import mix_sources
 from codeweave.llm.quality import quality_score, train_quality
-from codeweave.llm.scratch import Scratch
+from codeweave.llm.scratch import Scratch, unused_name
 
 KEEP_FROM = 0.5  # probability of good quality
 
@@ -37,9 +37,19 @@ def distinct_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of similar ones."""
-    copies = ngram_jaccard_groups(docs).where("component_id != doc_id").select(F.col("doc_id").alias("_copy")).distinct()
-    return docs.join(copies, F.col("doc_id") == F.col("_copy"), "left_anti")
+    """One document, that with the smallest id, of each group of similar ones.
+
+    Rows are told apart by id and text, so different texts under one id are judged on their own.  Of repeated rows one stays.
+    Documents without words are like no other and all stay.
+    """
+    key = unused_name(docs, "_key")
+    keyed = docs.withColumn(key, F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text")))
+    groups = ngram_jaccard_groups(keyed, id_col=key).where("n_shingles > 0")
+    copies = groups.where(F.col("component_id") != F.col(key)).select(key).distinct()
+    repeated = groups.groupBy(key).count().where("count > 1").select(key)
+    left = keyed.join(copies, key, "left_anti")
+    return (left.join(repeated, key, "left_anti").unionByName(left.join(repeated, key, "left_semi").dropDuplicates([key]))
+            .select(*docs.columns))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
