@@ -8,53 +8,71 @@ from pyspark.sql import functions as F
 from .components import connected_components
 from .scratch import Scratch, unused_name
 
-# Five characters from every position; a shorter line is one shingle.
-SHINGLE = r"(?s)(?=(.{5}|^.{1,4}\z))."
+WIDTH = 5  # characters of a shingle; one starts at every position
+SHINGLE = "(?s)(?=(" + "." * WIDTH + "))."
 BANDS, ROWS = 7, 3
 AGREE = 10  # of the 21 parts of two signatures; a pair at similarity 0.8 has fewer less than once in a thousand times
+PART_BITS = 9  # of each part kept in a sketch
+PART = (1 << PART_BITS) - 1
+SKETCH = ["sketch0", "sketch1", "sketch2"]
 BLOCK = 1024  # lines of a bucket that meet another block in one step
 BLANKS = " \t\r\x0b\x0c\u0085\u00a0\u2028\u2029\u3000"  # trimmed off both ends of a line
 
 
+def _shingle_hashes(line: Column) -> Column:
+    """Hashes of a line's character shingles, repeats included; a shorter line is one shingle."""
+    many = F.transform(F.regexp_extract_all(line, F.lit(SHINGLE), 1), lambda s: F.xxhash64(s))
+    return F.when(F.length(line) < WIDTH, F.array(F.xxhash64(line))).otherwise(many)
+
+
 def shingles(line: Column) -> Column:
     """Distinct hashes of a line's character shingles."""
-    return F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(SHINGLE), 1), lambda s: F.xxhash64(s)))
+    return F.array_distinct(_shingle_hashes(line))
 
 
 def with_signature(lines: DataFrame) -> DataFrame:
-    """Add ``signature``: the line's MinHash signature, 32 bits a part.
+    """Add what lines meet on: ``buckets``, a hash per band of the MinHash signature, and ``sketch0`` to ``sketch2``.
 
-    The signature takes one permutation: the hash range is cut in equal bins, each gives its
-    least hash, an empty one null.  Bin edges are sorted in among the hashes, so that the
-    value after an edge is the minimum of its bin.
+    The signature takes one permutation: the hash range is cut in equal bins and each gives its
+    least hash.  Bin edges are sorted in among the hashes, so that the value after an edge is the least of its bin.
+    A sketch holds seven parts of the signature, nine bits of each, enough to count equal parts.
+    A band with empty bins only has no bucket.
     """
     bins = BANDS * ROWS
     edges = [-(1 << 63) + i * ((1 << 64) // bins) for i in range(bins)]
-    after = [*edges[1:], edges[0]]
-    values = F.array(*[F.nullif(F.get("_ordered", F.array_position("_ordered", F.lit(e)).cast("int")), F.lit(n))
-                       for e, n in zip(edges, after)])
-    short = F.transform("_values", lambda v: (v.bitwiseAND(F.lit((1 << 32) - 1)) - F.lit(1 << 31)).cast("int"))
-    # Column by column: each step is used many times by the next and must not be repeated for every use.
-    return (lines.withColumn("_ordered", F.sort_array(F.concat(shingles(F.col("line")), F.array(*[F.lit(e) for e in edges]))))
-            .withColumn("_values", values).withColumn("signature", short).drop("_ordered", "_values"))
+    at = F.array(*[F.array_position("_ordered", F.lit(e)).cast("int") for e in edges], F.size("_ordered") + 1)
+    parts = F.array(*[F.when(F.col("_at")[b + 1] > F.col("_at")[b] + 1, F.get("_ordered", F.col("_at")[b])) for b in range(bins)])
+    bands = [[F.col("_parts")[b * ROWS + r] for r in range(ROWS)] for b in range(BANDS)]
+    buckets = F.array_compact(F.array(*[F.when(F.coalesce(*band).isNotNull(), F.xxhash64(F.lit(b), *band))
+                                        for b, band in enumerate(bands)]))
 
+    def sketch(k: int) -> Column:
+        short = [F.coalesce(F.col("_parts")[k * BANDS + i].bitwiseAND(F.lit(PART)), F.lit(PART)) for i in range(BANDS)]
+        return sum((F.shiftleft(v, PART_BITS * i) for i, v in enumerate(short[1:], 1)), short[0])
 
-def _buckets() -> Column:
-    """One hash per band of the signature; a band with empty bins only gives none."""
-    parts = [F.slice("signature", b * ROWS + 1, ROWS) for b in range(BANDS)]
-    return F.explode(F.array_compact(F.array(*[F.when(F.array_min(p).isNotNull(), F.xxhash64(F.lit(b), p)) for b, p in enumerate(parts)])))
+    # Column by column: each step is used many times by the next and must not be repeated for every use.
+    return (lines.withColumn("_ordered", F.sort_array(F.concat(_shingle_hashes(F.col("line")), F.array(*[F.lit(e) for e in edges]))))
+            .withColumn("_at", at).withColumn("_parts", parts)
+            .withColumns({"buckets": buckets} | {name: sketch(k) for k, name in enumerate(SKETCH)})
+            .drop("_ordered", "_at", "_parts"))
 
 
 def _agree(x: str, y: str) -> Column:
-    """Whether two signatures have enough in common for an exact comparison."""
-    same = [F.col(x)[i].eqNullSafe(F.col(y)[i]).cast("int") for i in range(BANDS * ROWS)]
+    """Whether the sketches of two lines, in columns that end in ``x`` and ``y``, have enough in common for an exact comparison."""
+    same = [(F.col(name + x).bitwiseXOR(F.col(name + y)).bitwiseAND(F.lit(PART << (PART_BITS * i))) == 0).cast("int")
+            for name in SKETCH for i in range(BANDS)]
     return sum(same[1:], same[0]) >= AGREE
 
 
+def _sketches(signed: DataFrame, key: str) -> DataFrame:
+    """Sketches under names that end in ``key``, to be joined on the column of that name."""
+    return signed.select(F.col("key").alias(key), *[F.col(name).alias(name + key) for name in SKETCH])
+
+
 def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """Pairs ``(a, b)`` whose exact similarity reaches the limit."""
     named = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    texts = lines.select("key", "line").join(named, "key", "left_semi").dropDuplicates(["key"])
+    texts = lines.select("key", "line").join(named, "key", "left_semi").distinct()
     common = F.size(F.array_intersect("sa", "sb"))
     return (pairs.join(texts.select(F.col("key").alias("a"), F.col("line").alias("la")), "a")
             .join(texts.select(F.col("key").alias("b"), F.col("line").alias("lb")), "b")
@@ -62,32 +80,42 @@ def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFram
             .where(common >= (F.size("sa") + F.size("sb") - common) * similarity).select("a", "b"))
 
 
-def _meetings(signed: DataFrame) -> DataFrame:
+def _crowded(signed: DataFrame) -> DataFrame:
+    """``(bucket, key, lo, hi)`` of all lines that share a bucket with another line, with the bucket's two leaders."""
+    entries = signed.select("key", F.explode("buckets").alias("bucket"))
+    leaders = entries.groupBy("bucket").agg(F.min("key").alias("lo"), F.max("key").alias("hi")).where("lo < hi")
+    return entries.join(leaders, "bucket")
+
+
+def _meetings(crowded: DataFrame, signed: DataFrame) -> DataFrame:
     """Pairs ``(a, b)``: each line of a bucket with the bucket's two leaders."""
-    entries = signed.select("key", _buckets().alias("bucket"))
-    crowded = entries.groupBy("bucket").agg(F.min("key").alias("lo"), F.max("key").alias("hi")).where("lo < hi")
-    pairs = (entries.join(crowded, "bucket").select("key", F.explode(F.array("lo", "hi")).alias("leader")).where("key != leader")
+    pairs = (crowded.select("key", F.explode(F.array("lo", "hi")).alias("leader")).where("key != leader")
              .select(F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b")).distinct())
-    return (pairs.join(signed.select(F.col("key").alias("a"), F.col("signature").alias("sa")), "a")
-            .join(signed.select(F.col("key").alias("b"), F.col("signature").alias("sb")), "b").where(_agree("sa", "sb")).select("a", "b"))
+    return pairs.join(_sketches(signed, "a"), "a").join(_sketches(signed, "b"), "b").where(_agree("a", "b")).select("a", "b")
 
 
-def _late_meetings(signed: DataFrame, groups: DataFrame) -> DataFrame:
+def _late_meetings(crowded: DataFrame, signed: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs ``(a, b)`` of all lines that share a bucket but no group yet.
 
-    A crowded bucket is cut into blocks, and every pair of blocks is a step of its own.
+    Lines outside a bucket's largest group meet all its lines, so the members of that group never meet
+    each other.  A crowded bucket is cut into blocks, and every pair of blocks is a step of its own.
     """
-    entries = (signed.join(groups, F.col("key") == F.col("member"), "left")
-               .select("key", "signature", F.coalesce("root", "key").alias("group"), _buckets().alias("bucket")))
-    mixed = (entries.groupBy("bucket").agg(F.count("*").alias("lines"), F.min("group").alias("lo"), F.max("group").alias("hi"))
-             .where("lo < hi").select("bucket", F.ceil(F.col("lines") / BLOCK).cast("int").alias("blocks")))
-    placed = (entries.join(mixed, "bucket").withColumn("block", F.pmod(F.xxhash64("key", F.lit(1)), F.col("blocks")).cast("int"))
+    entries = (crowded.join(groups, F.col("key") == F.col("member"), "left")
+               .select("bucket", "key", F.coalesce("root", "key").alias("group")))
+    mixed = (entries.groupBy("bucket", "group").agg(F.count("*").alias("n")).groupBy("bucket")
+             .agg(F.sum("n").alias("lines"), F.count("*").alias("groups"), F.max(F.struct("n", "group")).alias("top")).where("groups > 1")
+             .select("bucket", F.col("top.group").alias("main"), F.ceil(F.col("lines") / BLOCK).cast("int").alias("blocks")))
+    placed = (entries.join(mixed, "bucket").join(signed.select("key", *SKETCH), "key")
+              .withColumn("block", F.pmod(F.xxhash64("key", F.lit(1)), F.col("blocks")).cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
-    x = placed.select("bucket", F.col("block").alias("left"), F.col("other").alias("right"),
-                      F.col("key").alias("a"), F.col("group").alias("ga"), F.col("signature").alias("sa"))
-    y = placed.select("bucket", F.col("other").alias("left"), F.col("block").alias("right"),
-                      F.col("key").alias("b"), F.col("group").alias("gb"), F.col("signature").alias("sb"))
-    return x.join(y, ["bucket", "left", "right"]).where((F.col("a") < F.col("b")) & (F.col("ga") != F.col("gb")) & _agree("sa", "sb")).select("a", "b").distinct()
+
+    def side(name: str, block: str, other: str) -> DataFrame:
+        return placed.select("bucket", F.col(block).alias("left"), F.col(other).alias("right"), F.col("key").alias(name),
+                             F.col("group").alias(f"group_{name}"), (F.col("group") == F.col("main")).alias(f"main_{name}"),
+                             *[F.col(s).alias(s + name) for s in SKETCH])
+    met = (side("x", "block", "other").where("not main_x").join(side("y", "other", "block"), ["bucket", "left", "right"])
+           .where((F.col("group_x") != F.col("group_y")) & (F.col("main_y") | (F.col("x") < F.col("y"))) & _agree("x", "y")))
+    return met.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8) -> DataFrame:
@@ -108,19 +136,21 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     source = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.posexplode(F.split(text_col, "\n", -1)).alias("line_no", "line"))
     lines = source.withColumn("line", F.btrim("line", F.lit(BLANKS))).where("line != ''").withColumn("key", F.xxhash64("line"))
-    signed = scratch.save(with_signature(lines).select("id", "text_hash", "line_no", "key", "signature"), "signed")
-    distinct = scratch.save(signed.select("key", "signature").dropDuplicates(["key"]), "distinct")
+    places = scratch.save(lines.select("id", "text_hash", "line_no", "key"), "places")
+    signed = scratch.save(with_signature(lines.select("key", "line").distinct()).select("key", "buckets", *SKETCH), "signed")
+    crowded = scratch.save(_crowded(signed), "crowded")
 
-    pairs = scratch.save(_meetings(distinct), "pairs")
+    pairs = scratch.save(_meetings(crowded, signed), "pairs")
     links = scratch.save(_verified(pairs, lines, similarity), "links")
     met = connected_components(links, scratch, "met")
-    late = scratch.save(_late_meetings(distinct, met).join(pairs, ["a", "b"], "left_anti"), "late")
+    late = scratch.save(_late_meetings(crowded, signed, met).join(pairs, ["a", "b"], "left_anti"), "late")
+    scratch.drop("signed", "crowded", "pairs")
     more = scratch.save(_verified(late, lines, similarity), "more")
     groups = connected_components(links.unionByName(more), scratch)
-    scratch.drop("distinct", "pairs", "links", "late", "more")
+    scratch.drop("links", "late", "more")
 
     here = F.struct("id", "text_hash", "line_no")
-    grouped = (signed.select("id", "text_hash", "line_no", "key").join(groups, F.col("key") == F.col("member"), "left")
+    grouped = (places.join(groups, F.col("key") == F.col("member"), "left")
                .select("id", "text_hash", "line_no", F.coalesce("root", "key").alias("group")))
     first = grouped.groupBy("group").agg(F.min(here).alias("first"), F.max(here).alias("last")).where("first < last").select("group", "first")
     return (grouped.join(first, "group").where(here != F.col("first"))
