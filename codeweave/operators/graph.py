@@ -312,51 +312,67 @@ def greedy_communities(undirected: DataFrame) -> tuple[DataFrame, dict]:
     positive gain.  This follows the same objective as merging one best pair at a
     time but may end in a different partition.
 
-    Returns ``(membership, info)`` with ``membership(code, community)`` and
-    ``info`` holding ``modularity``, ``rounds`` and ``converged``.
+    After each round the graph is contracted: linked communities take the place of linked codes, so
+    later rounds read fewer and fewer rows.
+
+    Returns ``(membership, info)`` with ``membership(code, community)`` and ``info`` holding
+    ``modularity``, ``rounds``, ``converged`` and ``links``, the rows each round started from.
     """
     edges = cut_lineage(undirected)
     m = edges.count()
-    vertices = edges.select(F.explode(F.array("a", "b")).alias("code")).distinct()
-    membership = cut_lineage(vertices.select("code", F.col("code").alias("community")))
+    ends = edges.select(F.explode(F.array("a", "b")).alias("c"))
+    membership = cut_lineage(ends.distinct().select(F.col("c").alias("code"), F.col("c").alias("community")))
     if m == 0:
-        return membership, {"modularity": 0.0, "rounds": 0, "converged": True}
-    degree = cut_lineage(edges.select(F.explode(F.array("a", "b")).alias("code"))
-                         .groupBy("code").agg(F.count(F.lit(1)).alias("deg")))
-    q = _modularity_frame(edges, membership, F.lit(m)).first()["modularity"]
-    rounds = 0
+        return membership, {"modularity": 0.0, "rounds": 0, "converged": True, "links": []}
+    nowhere = membership.select(F.col("code").alias("c"), F.col("code").alias("p")).limit(0)
+    links, totals = _contracted(
+        edges.select(F.col("a").alias("i"), F.col("b").alias("j"), F.lit(1).cast("bigint").alias("e")),
+        ends.groupBy("c").agg(F.lit(0).cast("bigint").alias("inner"), F.count(F.lit(1)).alias("d")), nowhere)
+    q, sizes = _contracted_modularity(totals, m), []
     while True:  # every round merges at least the pair with the largest gain
-        rounds += 1
-        best = _best_neighbours(edges, membership, degree, m)
+        sizes.append(links.count())
+        best = _best_neighbours(links, totals, m)
         if best.isEmpty():
             break
-        merged = _merge_trees(membership, best)
-        q_new = _modularity_frame(edges, merged, F.lit(m)).first()["modularity"]
+        moves = _tree_moves(best)
+        merged = _contracted(links, totals, moves)
+        q_new = _contracted_modularity(merged[1], m)
         if q_new <= q + 1e-12:
-            merged = _merge_mutual(membership, best)
-            q_new = _modularity_frame(edges, merged, F.lit(m)).first()["modularity"]
-        membership, q = merged, q_new
-    return membership, {"modularity": float(q), "rounds": rounds, "converged": True}
+            moves = _mutual_moves(best)
+            merged = _contracted(links, totals, moves)
+            q_new = _contracted_modularity(merged[1], m)
+        (links, totals), q = merged, q_new
+        membership = _relabel(membership, moves)
+    return membership, {"modularity": float(q), "rounds": len(sizes), "converged": True, "links": sizes}
+
+
+def _contracted(links: DataFrame, totals: DataFrame, moves: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The graph after every community ``c`` of ``moves`` became part of ``p``.
+
+    ``links(i, j, e)`` counts the edges between two communities, ``totals(c, inner, d)`` the edges
+    inside one and the degrees of its codes.
+    """
+    to_i, to_j = (moves.select(F.col("c").alias(end), F.col("p").alias(f"p{end}")) for end in ("i", "j"))
+    i, j = F.coalesce("pi", "i"), F.coalesce("pj", "j")
+    moved = cut_lineage(links.join(to_i, "i", "left").join(to_j, "j", "left")
+                        .groupBy(F.least(i, j).alias("i"), F.greatest(i, j).alias("j")).agg(F.sum("e").alias("e")))
+    inside = moved.where("i = j").select(F.col("i").alias("c"), F.col("e").alias("inner"), F.lit(0).cast("bigint").alias("d"))
+    joined = totals.join(moves, "c", "left").select(F.coalesce("p", "c").alias("c"), "inner", "d")
+    return moved.where("i != j"), cut_lineage(joined.unionByName(inside).groupBy("c").agg(F.sum("inner").alias("inner"), F.sum("d").alias("d")))
 
 
-def _best_neighbours(edges, membership, degree, m) -> DataFrame:
+def _contracted_modularity(totals: DataFrame, m: int) -> float:
+    return totals.agg(F.sum(F.col("inner") / m - F.pow(F.col("d") / (2 * m), 2))).first()[0]
+
+
+def _best_neighbours(links: DataFrame, totals: DataFrame, m: int) -> DataFrame:
     """``(c, best)`` for every community with a positive-gain merge."""
-    ca = membership.select(F.col("code").alias("a"), F.col("community").alias("ca"))
-    cb = membership.select(F.col("code").alias("b"), F.col("community").alias("cb"))
-    inter = (edges.join(ca, "a").join(cb, "b").filter(F.col("ca") != F.col("cb"))
-             .select(F.least("ca", "cb").alias("i"), F.greatest("ca", "cb").alias("j"))
-             .groupBy("i", "j").agg(F.count(F.lit(1)).alias("e")))
-    dsum = (membership.join(degree, "code").groupBy("community")
-            .agg(F.sum("deg").alias("d")))
-    di = dsum.select(F.col("community").alias("i"), F.col("d").alias("di"))
-    dj = dsum.select(F.col("community").alias("j"), F.col("d").alias("dj"))
-    scored = (inter.join(di, "i").join(dj, "j")
-              .select("i", "j", (F.lit(2 * m) * F.col("e") - F.col("di") * F.col("dj")).alias("g")))
+    di, dj = (totals.select(F.col("c").alias(end), F.col("d").alias(f"d{end}")) for end in ("i", "j"))
+    scored = (links.join(di, "i").join(dj, "j")
+              .select("i", "j", (F.lit(2 * m) * F.col("e") - F.col("di") * F.col("dj")).alias("g")).where("g > 0"))
     both = scored.select(F.col("i").alias("c"), F.col("j").alias("n"), "g").unionByName(
         scored.select(F.col("j").alias("c"), F.col("i").alias("n"), "g"))
-    best = (both.filter(F.col("g") > 0).groupBy("c")
-            .agg(F.min_by("n", F.struct((-F.col("g")).alias("ng"), F.col("n"))).alias("best")))
-    return cut_lineage(best)
+    return cut_lineage(both.groupBy("c").agg(F.min_by("n", F.struct((-F.col("g")).alias("ng"), F.col("n"))).alias("best")))
 
 
 def _pointers(best: DataFrame) -> DataFrame:
@@ -365,8 +381,8 @@ def _pointers(best: DataFrame) -> DataFrame:
     return best.select("c", F.col("best").alias("b")).join(onward, "b", "left")
 
 
-def _merge_trees(membership: DataFrame, best: DataFrame) -> DataFrame:
-    """Follow best-neighbour pointers to tree roots; a mutual pair's root is its smaller id."""
+def _tree_moves(best: DataFrame) -> DataFrame:
+    """Moves ``(c, p)`` along best-neighbour pointers to tree roots; a mutual pair's root is its smaller id."""
     ptr = cut_lineage(_pointers(best).select(
         "c", F.when((F.col("bb") == F.col("c")) & (F.col("c") < F.col("b")), F.col("c"))
         .otherwise(F.col("b")).alias("p")))
@@ -378,14 +394,13 @@ def _merge_trees(membership: DataFrame, best: DataFrame) -> DataFrame:
         ptr = hop.select("c", "p")
         if hop.filter("moved").isEmpty():
             break
-    return _relabel(membership, ptr)
+    return ptr
 
 
-def _merge_mutual(membership: DataFrame, best: DataFrame) -> DataFrame:
-    """Merge only the pairs that chose each other, into the smaller id."""
-    pairs = (_pointers(best).filter(F.col("bb") == F.col("c"))
-             .select("c", F.least("c", "b").alias("p")))
-    return _relabel(membership, pairs)
+def _mutual_moves(best: DataFrame) -> DataFrame:
+    """Moves ``(c, p)`` of the pairs that chose each other, into the smaller id."""
+    return (_pointers(best).filter(F.col("bb") == F.col("c"))
+            .select("c", F.least("c", "b").alias("p")))
 
 
 def _relabel(membership: DataFrame, ptr: DataFrame) -> DataFrame:

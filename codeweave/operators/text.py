@@ -31,7 +31,7 @@ REPLACEMENT_CHAR = "�"
 
 # Small lookup tables (lexicon, stop words) are turned into expressions only up to this size.
 MAX_INLINE_LEXICON = 5000
-ANCHOR = 4  # leading characters on which a larger lexicon's keywords meet the sentences
+ANCHOR = 4  # characters of the piece on which a larger lexicon's keywords meet the sentences
 MAX_INLINE_WORDS = 100_000
 
 
@@ -91,21 +91,34 @@ def _mention_array(low: Column, entries: list[tuple[int, str, str]]) -> Column:
     return F.filter(F.array(*per_code), lambda x: x.isNotNull())
 
 
-def _tag_by_join(sentences: DataFrame, lexicon: DataFrame, clean: bool) -> DataFrame:
-    """Tagging for a lexicon too large to inline, of any size.
+def _keyword_candidates(sentences: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Distinct sentences, each with the keywords (columns of ``lexicon``) that it may contain.
 
-    Each distinct sentence meets the keywords that start with one of its pieces of up to
-    ``ANCHOR`` characters, an equi-join, before the full substring test.
+    A keyword meets only the sentences with its rarest piece of ``ANCHOR`` characters, all of it if it is
+    shorter, so that keywords with a common beginning ("trastorno por ...") don't meet every sentence with that word.
+    Pieces are counted over all sentences.
     """
+    def pieces(text: Column, sizes: Column) -> Column:
+        return F.array_distinct(F.flatten(F.transform(sizes, lambda n: F.transform(
+            F.sequence(F.lit(1), F.greatest(F.length(text) - n + 1, F.lit(1))), lambda i: F.substr(text, i, n)))))
+
+    entries = lexicon.withColumn("_piece", F.explode(pieces(F.col("keyword"), F.array(F.least(F.length("keyword"), F.lit(ANCHOR))))))
+    known = entries.select("_piece").distinct()
+    found = (sentences.select("sentence").distinct()
+             .withColumn("_piece", F.explode(pieces(F.lower("sentence"), F.array(*[F.lit(n + 1) for n in range(ANCHOR)]))))
+             .join(known, "_piece", "left_semi"))
+    counts = found.groupBy("_piece").agg(F.count(F.lit(1)).alias("_n"))
+    rarest = (entries.join(counts, "_piece", "left").groupBy(*lexicon.columns)
+              .agg(F.min(F.struct(F.coalesce("_n", F.lit(0)).alias("n"), F.col("_piece").alias("piece"))).alias("_rarest"))
+              .where("_rarest.n > 0").withColumn("_piece", F.col("_rarest.piece")).drop("_rarest"))
+    return found.join(rarest, "_piece").drop("_piece")
+
+
+def _tag_by_join(sentences: DataFrame, lexicon: DataFrame, clean: bool) -> DataFrame:
+    """Tagging for a lexicon too large to inline, of any size."""
     code = clean_code(F.col("code")) if clean else F.col("code")
-    lex = lexicon.where("keyword != ''").select("priority", "keyword", code.alias("cie10"),
-                                                F.left("keyword", F.lit(ANCHOR)).alias("_anchor"))
-    low = F.lower("sentence")
-    starts = F.sequence(F.lit(1), F.greatest(F.length(low), F.lit(1)))
-    pieces = F.flatten(F.transform(starts, lambda i: F.array(*[F.substr(low, i, F.lit(n + 1)) for n in range(ANCHOR)])))
-    hits = (sentences.select("sentence").distinct()
-            .select("sentence", F.explode(F.array_distinct(pieces)).alias("_anchor"))
-            .join(lex, "_anchor").where(low.contains(F.col("keyword"))))
+    lex = lexicon.where("keyword != ''").select("priority", "keyword", code.alias("cie10"))
+    hits = _keyword_candidates(sentences, lex).where(F.lower("sentence").contains(F.col("keyword")))
     tags = hits.groupBy("sentence", "cie10").agg(F.min_by(F.struct("keyword", "priority"), "priority").alias("k"))
     return (sentences.select("doc_id", "sent_id", "sentence").join(tags, "sentence")
             .select("doc_id", "sent_id", "sentence", "k.keyword", "k.priority", "cie10"))

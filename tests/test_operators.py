@@ -237,6 +237,7 @@ def test_communities_of_two_stars_joined_by_one_edge(spark):
     assert info["converged"]
     q = gr.modularity(und, membership).first()["modularity"]
     assert math.isclose(q, info["modularity"], abs_tol=1e-12) and q > 0.4
+    assert info["links"][0] == 11 and info["links"] == sorted(set(info["links"]), reverse=True)  # the graph shrinks every round
 
 
 def test_tfidf_rows_have_unit_norm_and_search_matches_brute_force(spark):
@@ -286,6 +287,16 @@ def test_large_lexicon_takes_the_join_path(spark, monkeypatch):
     assert inline == joined
 
 
+def test_keywords_with_a_common_beginning_meet_few_sentences(spark):
+    names = ["alcohol", "tabaco", "solventes", "opio"]
+    sents = spark.createDataFrame([(f"Trastorno por {names[i % 4]} en el caso {i}.",) for i in range(40)] + [("Té",), ("",)], "sentence string")
+    lex = spark.createDataFrame([(i, f"trastorno por {n}", "F1") for i, n in enumerate([*names, "cafeína"])] + [(9, "té", "F2")],
+                                "priority int, keyword string, cie10 string")
+    met = tx._keyword_candidates(sents, lex)
+    assert met.count() == 41  # by their first characters, keywords and sentences would meet 200 times
+    assert met.where(~F.lower("sentence").contains(F.col("keyword"))).isEmpty()
+
+
 @pytest.mark.parametrize("one_code", [False, True])
 def test_general_dedup_equals_tagging_with_clean_lexicon(spark, sf001, one_code):
     from codeweave.sources.tables import read_table
