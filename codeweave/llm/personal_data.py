@@ -6,6 +6,8 @@ nearby raise or lower their score.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +37,8 @@ CONTEXT = {
 }
 AGAINST = r"version|example|sample|isbn|order|serial"
 NEAR = 40  # characters on either side
+_RUN = 256  # matches whose positions are summed up together
+_PIECE = 1024  # characters; words nearby are looked up in pieces of the text, as finding a place in all of it takes longer the later it is
 
 
 def _digits(value: Column) -> Column:
@@ -64,29 +68,52 @@ def _confirmed(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _placed(lengths: Column) -> Column:
+    """Matches ``(start, value)`` from ``(gap, value)``: positions within short runs, then those of the runs."""
+    matches = "array<struct<start:int,value:string>>"
+
+    def run(part: Column) -> Column:
+        empty = F.struct(F.lit(0).alias("at"), F.array().cast(matches).alias("done"))
+        return F.aggregate(part, empty, lambda acc, m: F.struct(
+            (acc["at"] + m["gap"] + F.length(m["value"])).alias("at"),
+            F.concat(acc["done"], F.array(F.struct((acc["at"] + m["gap"]).alias("start"), m["value"].alias("value")))).alias("done")))
+
+    def joined(runs: Column) -> Column:
+        offsets = F.aggregate(runs, F.array(F.lit(0)), lambda acc, r: F.concat(acc, F.array(F.element_at(acc, -1) + r["at"])))
+        return F.flatten(F.zip_with(runs, F.slice(offsets, F.lit(1), F.size(runs)), lambda r, offset: F.transform(
+            r["done"], lambda m: F.struct((offset + m["start"]).alias("start"), m["value"].alias("value")))))
+
+    return _once(lengths, lambda all_of: _once(
+        F.transform(F.sequence(F.lit(1), F.size(all_of), F.lit(_RUN)), lambda i: run(F.slice(all_of, i, F.lit(_RUN)))), joined))
+
+
 def _spans(text: Column, matches: Column, kind: str) -> Column:
     """Confirmed matches with their positions: pieces between matches and matches alternate."""
     gaps = F.split(text, PATTERNS[kind], -1)
     lengths = F.zip_with(F.slice(gaps, F.lit(1), F.size(matches)), matches,
                          lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value")))
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,value:string>>").alias("done"))
-    placed = F.aggregate(
-        lengths, empty,
-        lambda acc, m: F.struct(
-            (acc["at"] + m["gap"] + F.length(m["value"])).alias("at"),
-            F.concat(acc["done"], F.array(F.struct((acc["at"] + m["gap"]).alias("start"), m["value"].alias("value")))).alias("done")),
-        lambda acc: acc["done"])
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PIECE}}}"), F.lit(0))
+
+    def scored(m: Column, pieces: Column) -> Column:
+        def part(start: Column, length: Column) -> Column:
+            at = F.floor(start / _PIECE).cast("int")
+            both = F.concat(F.coalesce(F.get(pieces, at), F.lit("")), F.coalesce(F.get(pieces, at + 1), F.lit("")))
+            return F.substring(both, start % _PIECE + 1, length)
 
-    def scored(m: Column) -> Column:
         end = m["start"] + F.length(m["value"])
-        around = F.lower(F.concat_ws(" ", F.substring(text, F.greatest(m["start"] - NEAR + 1, F.lit(1)),
-                                                      F.least(m["start"], F.lit(NEAR))), F.substring(text, end + 1, F.lit(NEAR))))
+        around = F.lower(F.concat_ws(" ", part(F.greatest(m["start"] - NEAR, F.lit(0)), F.least(m["start"], F.lit(NEAR))), part(end, F.lit(NEAR))))
         score = (F.lit(SCORES[kind]) + F.when(around.rlike(CONTEXT[kind]), 0.2).otherwise(0.0)
                  - F.when(around.rlike(AGAINST), 0.3).otherwise(0.0))
         return F.struct(m["start"].alias("start"), F.lit(KINDS.index(kind)).alias("place"), F.lit(kind).alias("kind"),
                         end.alias("end"), F.least(F.round(score, 2), F.lit(1.0)).alias("score"))
 
-    return F.transform(F.filter(placed, lambda m: _confirmed(kind, m["value"])), scored)
+    confirmed = F.filter(_placed(lengths), lambda m: _confirmed(kind, m["value"]))
+    return _once(pieces, lambda parts: F.transform(confirmed, lambda m: scored(m, parts)))
 
 
 def personal_spans(docs: DataFrame, text_col: str = "text", into: str = "personal_spans") -> DataFrame:
