@@ -130,7 +130,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Candidates come from bands of a MinHash signature.  In each bucket every line is first compared with two
     leaders; afterwards only lines that are not yet in one group are compared with each other, so a large family of
     copies never expands into all its pairs.  Each comparison is exact.
-    Lines from rows with a null id are compared with nothing.
+    Lines from rows with a null id are compared with nothing.  Repeated rows, equal in id and text, all keep and lose the same lines.
     """
     scratch = Scratch(docs.sparkSession, "lines")
     source = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
