@@ -15,6 +15,7 @@ AGREE = 10  # of the 21 parts of two signatures; a pair at similarity 0.8 has fe
 PART_BITS = 9  # of each part kept in a sketch
 PART = (1 << PART_BITS) - 1
 SKETCH = ["sketch0", "sketch1", "sketch2"]
+LEAST = 36  # smallest shingle hashes kept of a line; of two lines at similarity 0.8, nine tenths of them are the same
 BLOCK = 1024  # lines of a bucket that meet another block in one step
 BLANKS = " \t\r\x0b\x0c\u0085\u00a0\u2028\u2029\u3000"  # trimmed off both ends of a line
 
@@ -31,11 +32,12 @@ def shingles(line: Column) -> Column:
 
 
 def with_signature(lines: DataFrame) -> DataFrame:
-    """Add what lines meet on: ``buckets``, a hash per band of the MinHash signature, and ``sketch0`` to ``sketch2``.
+    """Add what lines meet on: ``buckets``, a hash per band of the MinHash signature, ``sketch0`` to ``sketch2`` and ``least``.
 
     The signature takes one permutation: the hash range is cut in equal bins and each gives its
     least hash.  Bin edges are sorted in among the hashes, so that the value after an edge is the least of its bin.
     A sketch holds seven parts of the signature, nine bits of each, enough to count equal parts.
+    ``least`` holds the line's smallest hashes, for a closer look at pairs.
     A band with empty bins only has no bucket.
     """
     bins = BANDS * ROWS
@@ -53,7 +55,7 @@ def with_signature(lines: DataFrame) -> DataFrame:
     # Column by column: each step is used many times by the next and must not be repeated for every use.
     return (lines.withColumn("_ordered", F.sort_array(F.concat(_shingle_hashes(F.col("line")), F.array(*[F.lit(e) for e in edges]))))
             .withColumn("_at", at).withColumn("_parts", parts)
-            .withColumns({"buckets": buckets} | {name: sketch(k) for k, name in enumerate(SKETCH)})
+            .withColumns({"buckets": buckets, "least": F.array_distinct(F.slice("_ordered", 2, LEAST)).cast("array<long>")} | {name: sketch(k) for k, name in enumerate(SKETCH)})
             .drop("_ordered", "_at", "_parts"))
 
 
@@ -69,27 +71,46 @@ def _sketches(signed: DataFrame, key: str) -> DataFrame:
     return signed.select(F.col("key").alias(key), *[F.col(name).alias(name + key) for name in SKETCH])
 
 
-def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """Pairs ``(a, b)`` whose exact similarity reaches the limit."""
-    named = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    texts = lines.select("key", "line").join(named, "key", "left_semi").distinct()
+def _verified(pairs: DataFrame, lines: DataFrame, least: DataFrame, similarity: float, scratch: Scratch, name: str) -> DataFrame:
+    """Pairs ``(a, b)`` whose exact similarity reaches the limit; texts are only read for pairs that share enough of their ``least`` hashes."""
+    shared = F.size(F.array_intersect("ha", "hb"))
+    pairs = scratch.save(
+        pairs.join(least.select(F.col("key").alias("a"), F.col("least").alias("ha")), "a")
+        .join(least.select(F.col("key").alias("b"), F.col("least").alias("hb")), "b")
+        .where(shared >= F.least(F.size("ha"), F.size("hb")) * 0.6).select("a", "b"), f"{name}-near")
+    # Stored first: a short list of keys then goes to the lines, not all lines to the list.
+    named = scratch.save(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), f"{name}-keys")
+    texts = scratch.save(lines.select("key", "line").join(named, "key", "left_semi").dropDuplicates(["key"]), f"{name}-texts")
     common = F.size(F.array_intersect("sa", "sb"))
-    return (pairs.join(texts.select(F.col("key").alias("a"), F.col("line").alias("la")), "a")
-            .join(texts.select(F.col("key").alias("b"), F.col("line").alias("lb")), "b")
-            .select("a", "b", shingles(F.col("la")).alias("sa"), shingles(F.col("lb")).alias("sb"))
-            .where(common >= (F.size("sa") + F.size("sb") - common) * similarity).select("a", "b"))
+    found = scratch.save(
+        pairs.join(texts.select(F.col("key").alias("a"), F.col("line").alias("la")), "a")
+        .join(texts.select(F.col("key").alias("b"), F.col("line").alias("lb")), "b")
+        .select("a", "b", shingles(F.col("la")).alias("sa"), shingles(F.col("lb")).alias("sb"))
+        .where(common >= (F.size("sa") + F.size("sb") - common) * similarity).select("a", "b"), name)
+    scratch.drop(f"{name}-near", f"{name}-keys", f"{name}-texts")
+    return found
 
 
-def _crowded(signed: DataFrame) -> DataFrame:
-    """``(bucket, key, lo, hi)`` of all lines that share a bucket with another line, with the bucket's two leaders."""
+def _crowded(signed: DataFrame, scratch: Scratch) -> DataFrame:
+    """``(bucket, key, n)`` of all lines that share a bucket with another line; it holds ``n`` lines."""
     entries = signed.select("key", F.explode("buckets").alias("bucket"))
-    leaders = entries.groupBy("bucket").agg(F.min("key").alias("lo"), F.max("key").alias("hi")).where("lo < hi")
-    return entries.join(leaders, "bucket")
+    # Stored first, so that the shuffles of the count and of the join are not on disk together.
+    shared = scratch.save(entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "shared")
+    crowded = scratch.save(entries.join(shared, "bucket"), "crowded")
+    scratch.drop("shared")
+    return crowded
 
 
 def _meetings(crowded: DataFrame, signed: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)``: each line of a bucket with the bucket's two leaders."""
-    pairs = (crowded.select("key", F.explode(F.array("lo", "hi")).alias("leader")).where("key != leader")
+    """Pairs ``(a, b)``: each line of a bucket with the bucket's two leaders.
+
+    One leader is the line that shares most buckets with most others: in a family of edited copies that is the original,
+    which is closer to each copy than the copies are to each other.
+    """
+    degree = crowded.groupBy("key").agg(F.sum("n").alias("degree"))
+    leaders = (crowded.join(degree, "key").groupBy("bucket")
+               .agg(F.array(F.max(F.struct("degree", "key"))["key"], F.min("key")).alias("leaders")))
+    pairs = (crowded.join(leaders, "bucket").select("key", F.explode("leaders").alias("leader")).where("key != leader")
              .select(F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b")).distinct())
     return pairs.join(_sketches(signed, "a"), "a").join(_sketches(signed, "b"), "b").where(_agree("a", "b")).select("a", "b")
 
@@ -137,17 +158,17 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.posexplode(F.split(text_col, "\n", -1)).alias("line_no", "line"))
     lines = source.withColumn("line", F.btrim("line", F.lit(BLANKS))).where("line != ''").withColumn("key", F.xxhash64("line"))
     places = scratch.save(lines.select("id", "text_hash", "line_no", "key"), "places")
-    signed = scratch.save(with_signature(lines.select("key", "line").distinct()).select("key", "buckets", *SKETCH), "signed")
-    crowded = scratch.save(_crowded(signed), "crowded")
+    signed = scratch.save(with_signature(lines.select("key", "line").distinct()).select("key", "buckets", "least", *SKETCH), "signed")
+    crowded = _crowded(signed, scratch)
 
     pairs = scratch.save(_meetings(crowded, signed), "pairs")
-    links = scratch.save(_verified(pairs, lines, similarity), "links")
+    links = _verified(pairs, lines, signed, similarity, scratch, "links")
     met = connected_components(links, scratch, "met")
     late = scratch.save(_late_meetings(crowded, signed, met).join(pairs, ["a", "b"], "left_anti"), "late")
-    scratch.drop("signed", "crowded", "pairs")
-    more = scratch.save(_verified(late, lines, similarity), "more")
+    scratch.drop("crowded", "pairs")
+    more = _verified(late, lines, signed, similarity, scratch, "more")
     groups = connected_components(links.unionByName(more), scratch)
-    scratch.drop("links", "late", "more")
+    scratch.drop("signed", "links", "late", "more")
 
     here = F.struct("id", "text_hash", "line_no")
     grouped = (places.join(groups, F.col("key") == F.col("member"), "left")
