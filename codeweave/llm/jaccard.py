@@ -18,6 +18,7 @@ _SPACE = byte_table("space")
 SLOTS = 1 << 18  # counters of the n-gram frequency table: 1 MB, whatever the input
 _SLOT_BITS = np.uint64(18)
 BIT_WORDS = 16  # 64-bit words of the overlap bitmap
+BITS = [f"bits{k}" for k in range(BIT_WORDS)]
 
 
 def _grams(words: Words, width: int) -> Iterator[np.ndarray]:
@@ -106,8 +107,8 @@ def _prefixes(width: int, percent: int, rank: np.ndarray):
     return run
 
 
-def _sets(width: int):
-    """All n-grams of each document, with a bitmap of where they hash to."""
+def _bitmaps(width: int):
+    """Set size of each document and a bitmap of where its n-grams hash to."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in slices(batch["text"], _SPACE, lower=True):
@@ -116,15 +117,31 @@ def _sets(width: int):
                 for row, grams in zip(bits, found):
                     row[(grams % np.uint64(BIT_WORDS * 64)).astype(np.int64)] = 1
                 packed = np.packbits(bits, axis=1, bitorder="little").view(np.int64)
-                offsets = np.concatenate(([0], np.cumsum([len(g) for g in found]))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([_class_of(g) for g in found], pa.int64()),
-                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found).view(np.int64))),
+                    [pa.array([_class_of(g) for g in found], pa.int64()), pa.array([len(g) for g in found], pa.int32()),
                      *[pa.array(packed[:, k].copy()) for k in range(BIT_WORDS)]],
-                    ["class", "grams", *[f"bits{k}" for k in range(BIT_WORDS)]])
+                    ["class", "n", *BITS])
+    return run
+
+
+def _sets(width: int):
+    """Set size and all n-grams of each document, and ``marks``, the distinct values of 16 bits of them."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in slices(batch["text"], _SPACE, lower=True):
+                found = list(_grams(words, width))
+                marks = [np.unique(g.astype(np.uint16)) for g in found]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([_class_of(g) for g in found], pa.int64()), pa.array([len(g) for g in found], pa.int32()),
+                     _lists(marks, np.int16), _lists(found, np.int64)], ["class", "n", "marks", "grams"])
     return run
 
 
+def _lists(parts: list[np.ndarray], kind: type) -> pa.ListArray:
+    offsets = np.concatenate(([0], np.cumsum([len(p) for p in parts]))).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(parts).view(kind)))
+
+
 def _may_link(percent: int) -> Column:
     """Length and positional filters on two prefix entries ``x`` and ``y`` of one n-gram."""
     nx, ny, i, j = F.col("x.n"), F.col("y.n"), F.col("x.place"), F.col("y.place")
@@ -142,13 +159,30 @@ def _bits_allow(percent: int) -> Column:
     return most * (100 + percent) >= (F.col("x.n") + F.col("y.n")) * percent
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``(a, b)`` whose exact similarity reaches the limit."""
-    common = F.size(F.array_intersect("grams_a", "grams_b"))
-    return (pairs.join(sets.select(F.col("class").alias("a"), F.col("grams").alias("grams_a")), "a")
-            .join(sets.select(F.col("class").alias("b"), F.col("grams").alias("grams_b")), "b")
-            .where(common * (100 + percent) >= (F.size("grams_a") + F.size("grams_b")) * percent)
-            .select("a", "b"))
+def _verified(pairs: DataFrame, texts: DataFrame, chosen: DataFrame, width: int, percent: int, scratch: Scratch, name: str) -> DataFrame:
+    """Pairs ``(a, b)`` whose exact similarity reaches the limit.
+
+    N-grams are taken only from the ``texts`` that these pairs need; ``chosen`` names the one text of each class.  Common
+    marks tell how many n-grams two sets share at most, so that whole sets are read only for pairs that can reach the limit.
+    """
+    def keys(pairs: DataFrame) -> DataFrame:
+        return pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
+
+    def both(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        return pairs.join(sets.alias("x"), F.col("a") == F.col("x.class")).join(sets.alias("y"), F.col("b") == F.col("y.class"))
+
+    needed = scratch.save(chosen.join(keys(pairs), "class", "left_semi").select("id", "text_hash"), f"{name}-needed")
+    sets = scratch.save(texts.join(needed, ["id", "text_hash"], "left_semi").dropDuplicates(["id", "text_hash"]).select("text")
+                        .mapInArrow(_sets(width), "class long, n int, marks array<short>, grams array<long>"), f"{name}-sets")
+    limit = (F.col("x.n") + F.col("y.n")) * percent
+    most = F.size(F.array_intersect("x.marks", "y.marks")) + F.least(F.col("x.n") - F.size("x.marks"), F.col("y.n") - F.size("y.marks"))
+    close = scratch.save(both(pairs, sets.select("class", "n", "marks")).where(most * (100 + percent) >= limit).select("a", "b"), f"{name}-close")
+    read = scratch.save(keys(close), f"{name}-read")
+    common = F.size(F.array_intersect("x.grams", "y.grams"))
+    found = scratch.save(both(close, sets.select("class", "n", "grams").join(read, "class", "left_semi"))
+                         .where(common * (100 + percent) >= limit).select("a", "b"), name)
+    scratch.drop(*[f"{name}-{part}" for part in ("needed", "sets", "close", "read")])
+    return found
 
 
 def ngram_jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
@@ -164,7 +198,7 @@ def ngram_jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     frequent by a table of counts over all documents, and documents meet on the rarest
     n-grams of their sets, the shortest prefix that no similar pair can miss.  Length,
     positional and suffix (bitmap) filters drop most meetings before the exact
-    comparison.  Within one n-gram's documents, each is first compared with a few leaders, the best
+    comparison.  Of n-grams that occur in the same documents only one is used.  Within one n-gram's documents, each is first compared with a few leaders, the best
     connected one among them; afterwards only documents that are not yet in one group
     are compared with the others.  So groups are exact, no pair is compared twice, and a
     large family of copies never expands into all its pairs.
@@ -191,38 +225,46 @@ def ngram_jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     scratch.drop("entries")
 
     # One text per class that meets another one.
-    chosen = (profiles.where("id is not null").join(shared.select("class").distinct(), "class", "left_semi")
-              .groupBy("class").agg(F.min(F.struct("id", "text_hash")).alias("one")).select("one.*"))
-    bits = [f"bits{k}" for k in range(BIT_WORDS)]
-    sets = scratch.save(source.join(chosen, ["id", "text_hash"], "left_semi").mapInArrow(
-        _sets(width), "class long, grams array<long>, " + ", ".join(f"{b} long" for b in bits)).dropDuplicates(["class"]), "sets")
+    chosen = scratch.save(profiles.where("id is not null").join(shared.select("class").distinct(), "class", "left_semi")
+                          .groupBy("class").agg(F.min(F.struct("id", "text_hash")).alias("one")).select("class", "one.*"), "chosen")
+    bitmaps = scratch.save(source.join(chosen, ["id", "text_hash"], "left_semi").select("text").mapInArrow(
+        _bitmaps(width), "class long, n int, " + ", ".join(f"{b} long" for b in BITS)).dropDuplicates(["class"]), "bitmaps")
+
+    # N-grams with the same documents bring the same pairs together: one of them is enough.
+    degree = scratch.save(shared.groupBy("class").agg((F.count("*") / F.max("n")).alias("degree")), "degree")
+    telling = (shared.groupBy("token").agg(F.bit_xor(F.xxhash64("class")).alias("members"), F.count("*").alias("size"))
+               .groupBy("members", "size").agg(F.min("token").alias("token")).select("token"))
+    meeting = scratch.save(shared.join(telling, "token"), "meeting")
+    scratch.drop("shared")
 
     # First meetings: with the leaders of each n-gram's documents.
-    degree = shared.groupBy("class").agg((F.count("*") / F.max("n")).alias("degree"))
     entry = F.struct("class", "n", "place")
-    leaders = (shared.join(degree, "class").groupBy("token")
+    leaders = (meeting.join(degree, "class").groupBy("token")
                .agg(F.array(F.max_by(entry, F.struct("degree", "class")), F.max_by(entry, F.xxhash64("class")),
                             F.min_by(entry, F.xxhash64("class"))).alias("leaders"))
                .select("token", F.explode(F.array_distinct("leaders")).alias("y")))
     pair = [F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")]
-    met = scratch.save(shared.select("token", F.struct("class", "n", "place").alias("x")).join(leaders, "token")
-                       .where((F.col("x.class") != F.col("y.class")) & _may_link(percent)).select(*pair).distinct(), "met")
-    links = scratch.save(_verified(met, sets, percent), "links")
+    near = (meeting.select("token", F.struct("class", "n", "place").alias("x")).join(leaders, "token")
+            .where((F.col("x.class") != F.col("y.class")) & _may_link(percent)).select(*pair).distinct())
+    met = scratch.save(near.join(bitmaps.alias("x"), F.col("a") == F.col("x.class")).join(bitmaps.alias("y"), F.col("b") == F.col("y.class"))
+                       .where(_bits_allow(percent)).select("a", "b"), "met")
+    links = _verified(met, source, chosen, width, percent, scratch, "links")
 
     # Second meetings: documents outside the largest group of their n-gram, with all others outside their own group.
     roots = connected_components(links, scratch, "first")
-    grouped = (shared.join(roots, F.col("class") == F.col("member"), "left")
+    grouped = (meeting.join(roots, F.col("class") == F.col("member"), "left")
                .select("token", "class", "n", "place", F.coalesce("root", "class").alias("group")))
     largest = (grouped.groupBy("token", "group").count().groupBy("token")
                .agg(F.max(F.struct("count", "group")).alias("top"), F.count("*").alias("groups"))
                .where("groups > 1").select("token", F.col("top.group").alias("main")))
-    open_entries = scratch.save(grouped.join(largest, "token").join(sets.select("class", *bits), "class"), "open")
-    rest = (open_entries.where("group != main").alias("x").join(open_entries.alias("y"), "token")
-            .where((F.col("x.group") != F.col("y.group")) & _may_link(percent) & _bits_allow(percent))
-            .select(*pair).distinct().join(met, ["a", "b"], "left_anti"))
-    more = scratch.save(_verified(rest, sets, percent), "more")
+    open_entries = scratch.save(grouped.join(largest, "token").join(bitmaps.drop("n"), "class"), "open")
+    rest = scratch.save(
+        open_entries.where("group != main").alias("x").join(open_entries.alias("y"), "token")
+        .where((F.col("x.group") != F.col("y.group")) & _may_link(percent) & _bits_allow(percent))
+        .select(*pair).distinct().join(met, ["a", "b"], "left_anti"), "rest")
+    more = _verified(rest, source, chosen, width, percent, scratch, "more")
     final = connected_components(links.unionByName(more), scratch, "all")
-    scratch.drop("shared", "sets", "met", "open")
+    scratch.drop("meeting", "degree", "chosen", "bitmaps", "met", "open", "rest")
 
     groups = scratch.save(
         profiles.where("id is not null and n > 0").groupBy("class").agg(F.min("id").alias("first"))
