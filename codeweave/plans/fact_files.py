@@ -11,6 +11,7 @@ from ..domain import ROOT_CODES
 from ..functions.text import clean_code, is_valid_code, trim_ws
 from ..operators import facts as fx
 from ..operators import profile as pf
+from ..session import new_run_dir
 from ..sources import warehouse as wh
 from ..sources.files import conform_schema, normalize_headers, read_delimited
 from ..sources.sinks import output_root
@@ -69,8 +70,12 @@ def import_fact_files(spark: SparkSession, files: dict[str, str], out_dir: str |
     the facts of all files, told apart by ``archivo``.
     """
     tables, report = {}, []
+    folder = new_run_dir(spark, "parsed-files")
     for name, path in files.items():
-        rows = long_rows(read_delimited(spark, path), headers)
+        parsed = long_rows(read_delimited(spark, path), headers)
+        # Facts and report all read these rows: stored, each file is parsed once.
+        parsed.write.parquet(f"{folder}/{name}")
+        rows = spark.read.schema(parsed.schema).parquet(f"{folder}/{name}")
         found = fx.aggregate_facts(rows.where(is_valid_code(clean_code(F.col("cie10_code")))))
         tables[name] = found.select(F.lit(name).alias("archivo"), *fx.DIMENSIONS, "valor")
         for moment, df in (("antes", rows), ("despues", found)):
