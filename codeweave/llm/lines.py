@@ -10,11 +10,12 @@ from .scratch import Scratch, unused_name
 
 WIDTH = 5  # characters of a shingle; one starts at every position
 SHINGLE = "(?s)(?=(" + "." * WIDTH + "))."
-BANDS, ROWS = 7, 3
-AGREE = 10  # of the 21 parts of two signatures; a pair at similarity 0.8 has fewer less than once in a thousand times
+BANDS, ROWS = 14, 5
+AGREE = 6  # of the 14 parts of two sketches; a pair at similarity 0.8 has fewer less than once in a thousand times
 PART_BITS = 9  # of each part kept in a sketch
 PART = (1 << PART_BITS) - 1
-SKETCH = ["sketch0", "sketch1", "sketch2"]
+SKETCH = ["sketch0", "sketch1"]
+PARTS = BANDS // len(SKETCH)  # of each column
 LEAST = 36  # smallest shingle hashes kept of a line; of two lines at similarity 0.8, nine tenths of them are the same
 BLOCK = 1024  # lines of a bucket that meet another block in one step
 BLANKS = " \t\r\x0b\x0c\u0085\u00a0\u2028\u2029\u3000"  # trimmed off both ends of a line
@@ -32,37 +33,40 @@ def shingles(line: Column) -> Column:
 
 
 def with_signature(lines: DataFrame) -> DataFrame:
-    """Add what lines meet on: ``buckets``, a hash per band of the MinHash signature, ``sketch0`` to ``sketch2`` and ``least``.
-
-    The signature takes one permutation: the hash range is cut in equal bins and each gives its
-    least hash.  Bin edges are sorted in among the hashes, so that the value after an edge is the least of its bin.
-    A sketch holds seven parts of the signature, nine bits of each, enough to count equal parts.
-    ``least`` holds the line's smallest hashes, for a closer look at pairs.
-    A band with empty bins only has no bucket.
+    """Add what lines meet on: ``buckets``, a hash per band of the MinHash signature, ``sketch0``, ``sketch1`` and ``least``.
+
+    The signature takes one permutation: the hash range is cut in equal bins, one per band, and the ``ROWS`` least
+    hashes of a bin make its bucket.  Two lines share it if all of these are common to both, as they would with that many
+    permutations.  Bin edges are sorted in among the hashes, so that the values after an edge are the least of its bin.
+    A sketch holds nine bits of the least hash of seven bins, enough to count equal ones.
+    ``least`` holds 16 bits of each of the line's smallest hashes, for a closer look at pairs.
+    An empty bin has no bucket.
     """
-    bins = BANDS * ROWS
-    edges = [-(1 << 63) + i * ((1 << 64) // bins) for i in range(bins)]
-    at = F.array(*[F.array_position("_ordered", F.lit(e)).cast("int") for e in edges], F.size("_ordered") + 1)
-    parts = F.array(*[F.when(F.col("_at")[b + 1] > F.col("_at")[b] + 1, F.get("_ordered", F.col("_at")[b])) for b in range(bins)])
-    bands = [[F.col("_parts")[b * ROWS + r] for r in range(ROWS)] for b in range(BANDS)]
-    buckets = F.array_compact(F.array(*[F.when(F.coalesce(*band).isNotNull(), F.xxhash64(F.lit(b), *band))
-                                        for b, band in enumerate(bands)]))
+    edges = [F.lit(-(1 << 63) + i * ((1 << 64) // BANDS)) for i in range(BANDS)]
+    at = F.array(*[F.array_position("_ordered", e).cast("int") for e in edges], F.size("_ordered") + 1)
+
+    def held(b: int) -> Column:
+        return F.col("_at")[b + 1] - F.col("_at")[b] - 1
+    buckets = F.array_compact(F.array(*[
+        F.when(held(b) > 0, F.xxhash64(F.lit(b), F.slice("_ordered", F.col("_at")[b] + 1, F.least(held(b), F.lit(ROWS))))) for b in range(BANDS)]))
 
     def sketch(k: int) -> Column:
-        short = [F.coalesce(F.col("_parts")[k * BANDS + i].bitwiseAND(F.lit(PART)), F.lit(PART)) for i in range(BANDS)]
+        short = [F.when(held(b) > 0, F.get("_ordered", F.col("_at")[b]).bitwiseAND(F.lit(PART))).otherwise(F.lit(PART))
+                 for b in range(k * PARTS, (k + 1) * PARTS)]
         return sum((F.shiftleft(v, PART_BITS * i) for i, v in enumerate(short[1:], 1)), short[0])
+    least = F.array_distinct(F.transform(F.slice("_ordered", 2, LEAST), lambda h: (h.bitwiseAND(F.lit(0xFFFF)) - 0x8000).cast("short")))
 
     # Column by column: each step is used many times by the next and must not be repeated for every use.
-    return (lines.withColumn("_ordered", F.sort_array(F.concat(_shingle_hashes(F.col("line")), F.array(*[F.lit(e) for e in edges]))))
-            .withColumn("_at", at).withColumn("_parts", parts)
-            .withColumns({"buckets": buckets, "least": F.array_distinct(F.slice("_ordered", 2, LEAST)).cast("array<long>")} | {name: sketch(k) for k, name in enumerate(SKETCH)})
-            .drop("_ordered", "_at", "_parts"))
+    return (lines.withColumn("_ordered", F.sort_array(F.array_distinct(F.concat(_shingle_hashes(F.col("line")), F.array(*edges)))))
+            .withColumn("_at", at)
+            .withColumns({"buckets": buckets, "least": least} | {name: sketch(k) for k, name in enumerate(SKETCH)})
+            .drop("_ordered", "_at"))
 
 
 def _agree(x: str, y: str) -> Column:
     """Whether the sketches of two lines, in columns that end in ``x`` and ``y``, have enough in common for an exact comparison."""
     same = [(F.col(name + x).bitwiseXOR(F.col(name + y)).bitwiseAND(F.lit(PART << (PART_BITS * i))) == 0).cast("int")
-            for name in SKETCH for i in range(BANDS)]
+            for name in SKETCH for i in range(PARTS)]
     return sum(same[1:], same[0]) >= AGREE
 
 
@@ -102,15 +106,15 @@ def _crowded(signed: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _meetings(crowded: DataFrame, signed: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)``: each line of a bucket with the bucket's two leaders.
+    """Pairs ``(a, b)``: each line of a bucket with the bucket's leader.
 
-    One leader is the line that shares most buckets with most others: in a family of edited copies that is the original,
+    That is the line that shares most buckets with most others: in a family of edited copies it is the original,
     which is closer to each copy than the copies are to each other.
     """
     degree = crowded.groupBy("key").agg(F.sum("n").alias("degree"))
     leaders = (crowded.join(degree, "key").groupBy("bucket")
-               .agg(F.array(F.max(F.struct("degree", "key"))["key"], F.min("key")).alias("leaders")))
-    pairs = (crowded.join(leaders, "bucket").select("key", F.explode("leaders").alias("leader")).where("key != leader")
+               .agg(F.max(F.struct("degree", "key"))["key"].alias("leader")))
+    pairs = (crowded.join(leaders, "bucket").where("key != leader")
              .select(F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b")).distinct())
     return pairs.join(_sketches(signed, "a"), "a").join(_sketches(signed, "b"), "b").where(_agree("a", "b")).select("a", "b")
 
@@ -148,8 +152,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     shingles is ``similarity`` or more.  Of all lines linked directly or over others, the first
     one stays: that of the smallest id and lowest line number.
 
-    Candidates come from bands of a MinHash signature.  In each bucket every line is first compared with two
-    leaders; afterwards only lines that are not yet in one group are compared with each other, so a large family of
+    Candidates come from bands of a MinHash signature.  In each bucket every line is first compared with a
+    leader; afterwards only lines that are not yet in one group are compared with each other, so a large family of
     copies never expands into all its pairs.  Each comparison is exact.
     Lines from rows with a null id are compared with nothing.  Repeated rows, equal in id and text, all keep and lose the same lines.
     """
