@@ -40,3 +40,10 @@ def test_few_postings_are_read(index):
     sure = se.sure_scores(queries, "q", postings.withColumn("level", se.weight_level(F.col("weight"))), blocks, ["doc"], 6)
     read = se.blocks_to_read(queries, "q", blocks, sure).agg(F.sum("n")).first()[0]
     assert read < 0.4 * asked.join(postings, "term").count()
+
+
+def test_a_fitted_vocabulary_is_not_counted_again(spark, capsys):
+    docs = spark.createDataFrame([(1, "dolor de cabeza"), (2, "dolor de espalda")], "doc_id long, text string")
+    vocab, _ = tx.tfidf_fit(docs, ["doc_id"], "text")
+    vocab.explain()
+    assert "Aggregate" not in capsys.readouterr().out
