@@ -105,8 +105,9 @@ def _long(section: str, df: DataFrame, item_cols: list[str]) -> DataFrame:
 def profile_sources(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Profile every raw and cleaned source; write each metric table; return them all, long."""
     visits, deaths = raw(spark, data_dir, "urgencias_raw"), raw(spark, data_dir, "defunciones_raw")
-    f = facts(spark, data_dir)
-    cat = catalog(spark, data_dir)
+    # Several metric tables read the facts and the codes of the catalog: build them once.
+    f = cut_lineage(facts(spark, data_dir))
+    cat = cut_lineage(catalog(spark, data_dir).select("cie10_code"))
     tagged = tx.tag_mentions(tx.split_sentences(raw(spark, data_dir, "corpus_docs")), raw(spark, data_dir, "lexico"))
     used = (cat.select(F.lit("texto").alias("source"), "cie10_code")
             .unionByName(f.select(F.col("fuente").alias("source"), "cie10_code")))
