@@ -199,10 +199,9 @@ def mining_report(spark: SparkSession, data_dir: str, out_dir: str | None = None
     Each step is written as a table; the returned report has one row per step with
     its row count and its first row as JSON.
     """
-    f = facts(spark, data_dir)
-    k = kept(spark, data_dir)
+    # Several steps read each of these: build them once.
+    f, k, cat = (cut_lineage(source(spark, data_dir)) for source in (facts, kept, catalog))
     und, ends = gr.undirected_edges(k), gr.edge_ends(k)
-    cat = catalog(spark, data_dir)
     steps = {
         "tendencias": an.trend(f, 2011, 2016),
         "correlaciones": an.source_correlation(f),

@@ -5,7 +5,7 @@ import pytest
 from codeweave.plans import reports
 
 
-@pytest.mark.parametrize("report", [reports.profile_sources])
+@pytest.mark.parametrize("report", [reports.profile_sources, reports.mining_report])
 def test_shared_sources_are_stored_before_they_are_used(spark, odd, tmp_path, monkeypatch, report):
     plans = {}
 
