@@ -47,3 +47,14 @@ def test_a_fitted_vocabulary_is_not_counted_again(spark, capsys):
     vocab, _ = tx.tfidf_fit(docs, ["doc_id"], "text")
     vocab.explain()
     assert "Aggregate" not in capsys.readouterr().out
+
+
+def test_stop_words_part_no_bigrams(spark):
+    docs = spark.createDataFrame([(1, "Dolor de cabeza, dolor"), (2, None), (3, "de")], "doc_id long, text string")
+    assert dict(tx.with_terms(docs, "text", ["de"]).collect()) == {1: ["dolor", "cabeza", "dolor", "dolor cabeza", "cabeza dolor"], 2: None, 3: []}
+
+
+def test_words_are_found_once_per_text(spark, capsys):
+    docs = spark.createDataFrame([(1, "dolor de cabeza")], "doc_id long, text string")
+    tx.with_terms(docs, "text", ["de"]).explain()
+    assert capsys.readouterr().out.count("regexp_extract_all") == 1
