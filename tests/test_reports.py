@@ -2,7 +2,7 @@
 
 import pytest
 
-from codeweave.plans import reports
+from codeweave.plans import questions, reports
 
 
 @pytest.mark.parametrize("report", [reports.profile_sources, reports.mining_report])
@@ -17,3 +17,10 @@ def test_shared_sources_are_stored_before_they_are_used(spark, odd, tmp_path, mo
         report(spark, odd, str(tmp_path))
     for name in {"year_range", "source_totals", "code_coverage", "tendencias", "correlaciones", "terminos_por_codigo"} & set(plans):
         assert "cargado_en" not in plans[name] and "archivo" not in plans[name]  # columns of the raw tables
+
+
+def test_prompts_build_the_facts_once(spark, odd, monkeypatch):
+    built = []
+    monkeypatch.setattr(questions, "cut_lineage", lambda df: built.append(df) or df.localCheckpoint())
+    prompts = questions.assemble_prompts(spark, odd)
+    assert len(built) == 1 and "cargado_en" not in prompts._jdf.queryExecution().optimizedPlan().toString()
