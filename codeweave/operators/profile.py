@@ -70,9 +70,12 @@ def out_of_domain(df: DataFrame, col: str = "cie10", pattern: str = CODE_PATTERN
             .groupBy("cie10_code").agg(F.count(F.lit(1)).alias("n_rows")))
 
 
-def duplicate_stats(df: DataFrame, keys: list[str]) -> DataFrame:
-    """All rows in key groups larger than one, the number of such groups, and all rows."""
-    g = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+def duplicate_stats(df: DataFrame, keys: list[str], count_col: str | None = None) -> DataFrame:
+    """All rows in key groups larger than one, the number of such groups, and all rows.
+
+    ``count_col`` names the column with the number of rows that each row stands for, if ``df`` is already counted.
+    """
+    g = df.groupBy(*keys).agg((F.sum(count_col) if count_col else F.count(F.lit(1))).alias("n"))
     return g.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total_rows"),
                  F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).cast("bigint").alias("dup_rows"),
                  F.count_if(F.col("n") > 1).cast("bigint").alias("dup_groups"))

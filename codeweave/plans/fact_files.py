@@ -14,7 +14,7 @@ from ..operators import profile as pf
 from ..session import new_run_dir
 from ..sources import warehouse as wh
 from ..sources.files import conform_schema, normalize_headers, read_delimited
-from ..sources.sinks import output_root
+from ..sources.sinks import output_root, write_table
 
 # Other headers under which a column may arrive, in normalized form.
 HEADERS = {
@@ -57,7 +57,10 @@ def long_rows(table: DataFrame, headers: dict[str, list[str]] | None = None) ->
         "registro_id", year.alias("anio"), *[_text(c).alias(c) for c in ("entidad", "edad_quinquenal", "sexo", "cie10")],
         fx.parse_count(F.col("valor")).alias("valor"), fx.parse_iso_date(F.col("fecha")).alias("fecha_atencion"), none.alias("cargado_en"))
     has_id = {"registro_id", *names["registro_id"]} & set(table.columns)
-    return fx.visit_rows(fx.distinct_records(records) if has_id else records).select(*fx.FACT_COLUMNS)
+    if not has_id:
+        return fx.visit_rows(records).select(*fx.FACT_COLUMNS)
+    # Stored, so that no task holds both the distinct records and the sums that are taken of them.
+    return write_table(fx.visit_rows(fx.distinct_records(records)).select(*fx.FACT_COLUMNS), new_run_dir(table.sparkSession, "records"))
 
 
 def import_fact_files(spark: SparkSession, files: dict[str, str], out_dir: str | None = None,
@@ -69,17 +72,25 @@ def import_fact_files(spark: SparkSession, files: dict[str, str], out_dir: str |
     Writes one table of facts per file and ``informe``, the rows and repeated keys of each file before and after; returns
     the facts of all files, told apart by ``archivo``.
     """
-    tables, report = {}, []
+    counted, facts = {}, {}
     folder = new_run_dir(spark, "parsed-files")
+    kept = F.col("anio").isNotNull() & is_valid_code(clean_code(F.col("cie10_code")))
     for name, path in files.items():
-        parsed = long_rows(read_delimited(spark, path), headers)
-        # Facts and report all read these rows: stored, each file is parsed once.
-        parsed.write.parquet(f"{folder}/{name}")
-        rows = spark.read.schema(parsed.schema).parquet(f"{folder}/{name}")
-        found = fx.aggregate_facts(rows.where(is_valid_code(clean_code(F.col("cie10_code")))))
-        tables[name] = found.select(F.lit(name).alias("archivo"), *fx.DIMENSIONS, "valor")
-        for moment, df in (("antes", rows), ("despues", found)):
-            report.append(pf.duplicate_stats(df, fx.DIMENSIONS).select(F.lit(name).alias("archivo"), F.lit(moment).alias("momento"), "*"))
+        # Facts and report need no more than the sum and the number of rows of each key: stored, they take one pass over the file.
+        keys = long_rows(read_delimited(spark, path), headers).groupBy(*fx.FACT_KEY).agg(
+            F.sum(F.when(kept, F.col("valor"))).alias("valor"), F.count("*").alias("filas"))
+        keys.write.parquet(f"{folder}/{name}")
+        counted[name] = spark.read.schema(keys.schema).parquet(f"{folder}/{name}")
+        facts[name] = fx.aggregate_facts(counted[name].where(kept)).select(F.lit(name).alias("archivo"), *fx.DIMENSIONS, "valor")
+
+    def write_report(version: str) -> None:
+        parts = []
+        for name in files:
+            stats = {"antes": pf.duplicate_stats(counted[name], fx.DIMENSIONS, "filas"),
+                     "despues": pf.duplicate_stats(wh.read(spark, version, f"hechos_{name}"), fx.DIMENSIONS)}
+            parts += [df.select(F.lit(name).alias("archivo"), F.lit(moment).alias("momento"), "*") for moment, df in stats.items()]
+        write_table(reduce(DataFrame.unionByName, parts), f"{version}/informe")
+    # The report reads the written facts, so it follows them into the version before that is complete.
     version = wh.publish(spark, output_root(spark, out_dir, "archivos_importados"),
-                         {**{f"hechos_{n}": df for n, df in tables.items()}, "informe": reduce(DataFrame.unionByName, report)})
-    return reduce(DataFrame.unionByName, [wh.read(spark, version, f"hechos_{n}") for n in tables])
+                         {f"hechos_{n}": df for n, df in facts.items()}, check=write_report)
+    return reduce(DataFrame.unionByName, [wh.read(spark, version, f"hechos_{n}") for n in files])
