@@ -15,6 +15,7 @@ from ..sources.sinks import output_root
 from .inputs import catalog, mentions, raw, sentences, stop_list
 
 ALARM_STEMS = ("alarma", "sobredosis", "convuls", "intoxic", "abstinen")
+CHARS_PER_TASK = 1 << 21  # sentences whose terms one task of the index counts and sorts
 
 
 def split_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +104,7 @@ def profile_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 def _sentence_index(spark: SparkSession, data_dir: str):
     stop = tx._word_list(stop_list(spark, data_dir, "indice"))
     vocab, postings = tx.tfidf_fit(sentences(spark, data_dir), ["doc_id", "sent_id"], "sentence",
-                                   stop=stop, min_df=2, max_df=0.8)
+                                   stop=stop, min_df=2, max_df=0.8, chars_per_task=CHARS_PER_TASK)
     return vocab, postings, stop
 
 

@@ -58,3 +58,16 @@ def test_words_are_found_once_per_text(spark, capsys):
     docs = spark.createDataFrame([(1, "dolor de cabeza")], "doc_id long, text string")
     tx.with_terms(docs, "text", ["de"]).explain()
     assert capsys.readouterr().out.count("regexp_extract_all") == 1
+
+
+def test_small_tasks_fit_the_same_index(spark):
+    # Texts made up for the test, with repeated ids, a null id and texts without terms.
+    rows = [(i % 50, f"dolor {i % 7} fuerte tos {i} tos seca") for i in range(80)] + [(None, "tos seca"), (90, None), (91, ""), (92, "y")]
+    docs = spark.createDataFrame(rows, "doc int, text string")
+    whole, small = (tx.tfidf_fit(docs, ["doc"], "text", min_df=2, chars_per_task=n) for n in (None, 100))
+
+    def rounded(df):
+        return sorted((tuple(round(x, 9) if isinstance(x, float) else x for x in r) for r in df.collect()), key=str)
+    assert [rounded(df) for df in whole] == [rounded(df) for df in small]
+    assert small[1].rdd.getNumPartitions() == sum(len(t or "") for _, t in rows) // 100 + 1
+    assert tx.tfidf_fit(docs.limit(0), ["doc"], "text", chars_per_task=100)[1].count() == 0
