code_hotspots: the facts are built once

Symptom: code_hotspots built all facts twice, once for the cases and rates and once more only to list which substances occur.
Evidence: the plan scanned both fact sources twice, because the second use needs no counts and so could not share the first one's shuffles. the profiler counted 410 MB shuffled and 8,035,349 rows read at 0.07 GB of input.
Fix: the cases located in a state with people in their group are stored once; cases, rates and the list of substances start from them.
Effect: at 1 GB of input CPU 1438 -> 974 s, shuffle 2.88 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.65 GB, longest task 30 -> 33 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 6618 -> 4015 s, shuffle 15.88 -> 13.72 GB, spill 0.00 -> 0.00 GB, read 4.96 -> 3.88 GB, longest task 90 -> 84 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1308 -> 917 s, shuffle 2.83 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.65 GB, longest task 24 -> 32 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import clean_code, is_valid_code, trim_ws
+from ..session import cut_lineage
 from .facts import distinct_records
 from .states import with_state
 
@@ -58,7 +59,9 @@ def code_hotspots(facts: DataFrame, states: DataFrame, population: DataFrame) ->
     people = population.groupBy("cve_entidad", *stratum).agg(F.sum("habitantes").alias("habitantes")).where("habitantes > 0")
     per_name = (facts.groupBy("fuente", F.substring("cie10_code", 1, 3).alias("raiz"), "entidad_norm", *stratum)
                 .agg(F.sum("valor").alias("valor")))
-    counted = with_state(per_name, states).join(people, ["cve_entidad", *STRATUM])
+    # Cases, rates and the list of substances all start here: stored, the facts are built once.
+    counted = cut_lineage(with_state(per_name, states).join(people, ["cve_entidad", *STRATUM])
+                          .select("fuente", "raiz", "cve_entidad", *STRATUM, "valor"))
     national = (counted.groupBy("fuente", "raiz", *STRATUM).agg(F.sum("valor").alias("cases"))
                 .join(people.groupBy(*STRATUM).agg(F.sum("habitantes").alias("everyone")), STRATUM)
                 .withColumn("rate", F.col("cases") / F.col("everyone")))
